@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.functions import replies as rp
+from claimscope.functions.frames import null_safe_join
 from claimscope.functions.text import sanitise
 from claimscope.operators.claims import JSON_OPTIONS, _ts
 
@@ -275,13 +276,8 @@ def triage_dashboard(triage: DataFrame) -> DataFrame:
         F.coalesce(F.sum("output_tokens"), F.lit(0)).cast("long").alias("output_tokens"),
         F.avg("latency_ms").alias("mean_latency_ms"),
         F.count_if(F.col("reason") == BREAKER_REASON).alias("breaker_trips"))
-    p95 = discrete_percentile(t, keys, "latency_ms", 0.95, "p95_latency_ms").select(
-        *[F.col(k).alias(f"_p_{k}") for k in keys], "p95_latency_ms")
-    same_group = None
-    for k in keys:
-        cond = agg[k].eqNullSafe(p95[f"_p_{k}"])
-        same_group = cond if same_group is None else same_group & cond
-    return (agg.join(p95, same_group, "left")
+    p95 = discrete_percentile(t, keys, "latency_ms", 0.95, "p95_latency_ms")
+    return (null_safe_join(agg, p95, keys)
             .select(*keys, "claims", "input_tokens", "output_tokens",
                     token_cost(F.col("input_tokens"), F.col("output_tokens")).alias("cost_usd"),
                     "mean_latency_ms", "p95_latency_ms", "breaker_trips"))
