@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimscope.operators import triage as ops
 from claimscope.sources.tables import read_table
@@ -163,5 +162,3 @@ SELECT date_trunc('hour', created_at) AS hour_start, count(*) AS decisions,
        count(*) FILTER (WHERE decision = 'review') / count(*) > 0.25 AS high_review
 FROM claim_triage WHERE created_at IS NOT NULL GROUP BY 1
 """
-
-_ = F
