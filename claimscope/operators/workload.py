@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 # Statement shape: single-quoted strings (with doubled quotes inside), then
 # numbers that stand alone as words, each become '?'.
-STRING_LITERAL = r"'(?:[^']|'')*'"
+# Unrolled with possessive loops so long literals do not recurse per character.
+STRING_LITERAL = r"'[^']*+(?:''[^']*+)*+'"
 NUMERIC_LITERAL = r"\b[0-9]+(?:\.[0-9]+)?\b"
 MONITORING_MARKER = "pg_stat_statements"
 

@@ -118,10 +118,18 @@ def slo_report(spark: SparkSession, tables_dir: str, as_of=REPORT_AT, objective:
         ((F.lit(budget) - e30) * F.lit(43200.0)).alias("budget_minutes_left"))
 
 
-def cache_hit_rate(spark: SparkSession, tables_dir: str, as_of=REPORT_AT) -> DataFrame:
-    """Hit rate per cache instance at ``as_of``; low below 80%."""
-    at = Grid.of(as_of)
-    v = ts.instant_values(samples_of(spark, tables_dir, "redis_keyspace_hits_total", "redis_keyspace_misses_total"), at)
+def latest_sample_time(samples: DataFrame):
+    """Time of the newest sample in epoch microseconds (one scalar
+    aggregate), for reports "as of now"."""
+    return samples.agg(F.max(F.unix_micros("ts")).alias("ts")).first()["ts"]
+
+
+def cache_hit_rate(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Hit rate per cache instance at ``as_of`` (default: the newest scrape
+    of the cache metrics); low below 80%."""
+    s = samples_of(spark, tables_dir, "redis_keyspace_hits_total", "redis_keyspace_misses_total")
+    at = Grid.of(as_of if as_of is not None else latest_sample_time(s))
+    v = ts.instant_values(s, at)
     agg = v.groupBy(label("instance").alias("instance")).agg(
         F.coalesce(F.sum(F.when(F.col("metric") == "redis_keyspace_hits_total", F.col("value"))), F.lit(0.0)).alias("hits"),
         F.coalesce(F.sum(F.when(F.col("metric") == "redis_keyspace_misses_total", F.col("value"))), F.lit(0.0))
@@ -132,12 +140,17 @@ def cache_hit_rate(spark: SparkSession, tables_dir: str, as_of=REPORT_AT) -> Dat
             .withColumn("low", F.col("hit_rate") < 80))
 
 
-def canary_verdict(spark: SparkSession, tables_dir: str, start=REPORT_AT, interval: int = 30, count: int = 3) -> DataFrame:
-    """Three readiness measurements of the backend pods per cluster."""
-    grid = Grid.of(start, None, interval)
-    grid = Grid(grid.start_us, grid.start_us + (count - 1) * grid.step_us, grid.step_us)
+def canary_verdict(spark: SparkSession, tables_dir: str, start=None, interval: int = 30, count: int = 3) -> DataFrame:
+    """Three readiness measurements of the backend pods per cluster.
+
+    By default the last measurement is taken at the newest readiness scrape.
+    """
     s = ts.select_series(samples_of(spark, tables_dir, "kube_pod_status_ready"),
                          equal={"namespace": "default", "condition": "true"}, regex={"pod": "claims-backend.*"})
+    if start is None:
+        start = Grid.of(latest_sample_time(s)).start_us - (count - 1) * interval * 1_000_000
+    grid = Grid.of(start, None, interval)
+    grid = Grid(grid.start_us, grid.start_us + (count - 1) * grid.step_us, grid.step_us)
     v = ts.instant_values(s, grid)
     k = ((F.unix_micros("t") - F.lit(grid.start_us)) / F.lit(grid.step_us)).cast("int")
     mins = v.groupBy(label("cluster").alias("cluster")).agg(
