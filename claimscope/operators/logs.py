@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from claimscope.functions import replies as rp
 from claimscope.functions.frames import null_safe_join
+from claimscope.functions.stats import exact_percentiles
 from claimscope.operators.claims import _ts
 from claimscope.operators.series import Grid, duration_micros, label
-from claimscope.operators.triage import discrete_percentile
 
 
 def _in_window(start=None, end=None) -> Column:
@@ -46,10 +46,11 @@ def filter_logs(logs: DataFrame, labels: dict | None = None, any_of: Sequence[st
     return logs.where(cond).select("ts", "labels", "line")
 
 
-def _json_line() -> tuple[Column, Column]:
-    line = F.col("line")
-    ok = rp.is_single_object(line)
-    return ok, F.when(ok, F.try_parse_json(line))
+def _json_lines(df: DataFrame) -> DataFrame:
+    """Add ``_ok`` and ``_v``: whether the line is one JSON object, and its
+    parse; both computed once per line in their own projection."""
+    parsed = rp.with_json_object(df, F.col("line"), "_j")
+    return parsed.withColumnRenamed("_j_ok", "_ok").withColumnRenamed("_j_v", "_v").drop("_j_text")
 
 
 def _field_text(v: Column, field: str) -> Column:
@@ -70,9 +71,8 @@ def _is_number(kind: Column) -> Column:
 
 def parse_json_logs(logs: DataFrame, namespace: str = "default", min_status: int = 500) -> DataFrame:
     """JSON lines of a namespace with a numeric status of at least ``min_status``."""
-    ok, v = _json_line()
     scoped = logs.where(label("namespace") == F.lit(namespace))
-    parsed = scoped.select("ts", label("pod").alias("pod"), ok.alias("_ok"), v.alias("_v"))
+    parsed = _json_lines(scoped.select("ts", label("pod").alias("pod"), "line"))
     status_kind = rp.field_type(F.col("_v"), "status")
     status = F.try_variant_get("_v", "$.status", "double")
     return (parsed.where(F.col("_ok") & _is_number(status_kind) & (status >= min_status))
@@ -102,17 +102,16 @@ def log_rate(logs: DataFrame, grid: Grid, namespace: str = "default", needle: st
 
 def log_timeline(logs: DataFrame, start, end, namespace: str = "default", app: str = "claims-backend") -> DataFrame:
     """``time [level] message`` entries of one app's lines, in time order."""
-    ok, v = _json_line()
     scoped = logs.where((label("namespace") == F.lit(namespace)) & (label("app") == F.lit(app))
                         & _in_window(start, end))
-    part = [F.coalesce(_field_text(v, f), F.lit("")) for f in ("time", "level", "message")]
+    parsed = _json_lines(scoped.select("ts", label("pod").alias("pod"), "line"))
+    part = [F.coalesce(_field_text(F.col("_v"), f), F.lit("")) for f in ("time", "level", "message")]
     entry = F.concat(part[0], F.lit(" ["), part[1], F.lit("] "), part[2])
-    return scoped.select("ts", label("pod").alias("pod"), entry.alias("entry")).orderBy("ts")
+    return parsed.select("ts", "pod", entry.alias("entry")).orderBy("ts")
 
 
 def _requests(logs: DataFrame, start, end) -> DataFrame:
-    ok, v = _json_line()
-    lines = logs.where(_in_window(start, end)).select(label("app").alias("app"), ok.alias("_ok"), v.alias("_v"))
+    lines = _json_lines(logs.where(_in_window(start, end)).select(label("app").alias("app"), "line"))
     method_kind = rp.field_type(F.col("_v"), "method")
     status_kind = rp.field_type(F.col("_v"), "status")
     dur_kind = rp.field_type(F.col("_v"), "duration_ms")
@@ -132,7 +131,7 @@ def _summary(req: DataFrame, window_seconds: float) -> DataFrame:
 
 
 def _window_seconds(start, end) -> float:
-    return (duration_micros(0) + (_as_us(end) - _as_us(start))) / 1_000_000
+    return (_as_us(end) - _as_us(start)) / 1_000_000
 
 
 def _as_us(value) -> int:
@@ -151,9 +150,8 @@ def request_summary(logs: DataFrame, start, end) -> DataFrame:
     """
     req = _requests(logs, start, end)
     summary = _summary(req, _window_seconds(start, end))
-    p95 = discrete_percentile(req, ["app"], "duration_ms", 0.95, "p95_ms")
-    p99 = discrete_percentile(req, ["app"], "duration_ms", 0.99, "p99_ms")
-    joined = null_safe_join(null_safe_join(summary, p95, ["app"]), p99, ["app"])
+    tails = exact_percentiles(req, ["app"], "duration_ms", {"p95_ms": 0.95, "p99_ms": 0.99})
+    joined = null_safe_join(summary, tails, ["app"])
     return _passed(joined).select(
         "app", "requests", "rps", "error_rate", "p95_ms", "p99_ms", "passed")
 

@@ -119,7 +119,16 @@ def select_series(samples: DataFrame, metric: str | None = None, equal: dict | N
     return samples.where(cond)
 
 
-def _with_neighbours(samples: DataFrame) -> DataFrame:
+def with_neighbours(samples: DataFrame) -> DataFrame:
+    """De-duplicated samples with their series' previous and next sample.
+
+    Every later step (instant values, range functions) starts from this one
+    window over the series key. Label matchers select whole series, so they
+    may be applied before or after it; jobs that evaluate many expressions
+    over the same samples prepare them once and filter afterwards.
+    """
+    if "next_us" in samples.columns:
+        return samples
     w = Window.partitionBy(*SERIES).orderBy("ts_us")
     return (distinct_samples(samples)
             .withColumn("ts_us", F.unix_micros("ts"))
@@ -134,7 +143,7 @@ def instant_values(samples: DataFrame, grid: Grid, lookback=300) -> DataFrame:
     Output ``(metric, labels, t, value, sample_ts)``.
     """
     lb = duration_micros(lookback)
-    s = _with_neighbours(samples)
+    s = with_neighbours(samples)
     upper = F.least(F.coalesce(F.col("next_us"), F.lit(2 ** 62)), F.col("ts_us") + F.lit(lb)) - F.lit(1)
     return (s.select(*SERIES, "value", F.col("ts").alias("sample_ts"),
                      F.explode(grid.k_range(F.col("ts_us"), upper)).alias("k"))
@@ -144,7 +153,7 @@ def instant_values(samples: DataFrame, grid: Grid, lookback=300) -> DataFrame:
 def _in_range_rows(samples: DataFrame, grid: Grid, range_us: int) -> DataFrame:
     """Each sample once per grid point whose range ``(t - r, t]`` holds it,
     with a flag telling whether its predecessor is in the same range."""
-    s = _with_neighbours(samples)
+    s = with_neighbours(samples)
     exploded = s.select(*SERIES, "ts_us", "value", "prev_us", "prev_value",
                         F.explode(grid.k_range(F.col("ts_us"), F.col("ts_us") + F.lit(range_us - 1))).alias("k"))
     t_us = grid.t_us(F.col("k"))
@@ -291,19 +300,21 @@ def ieee_greater(a: Column, threshold: float) -> Column:
     return ~F.isnan(a) & (a > F.lit(float(threshold)))
 
 
-def alert_states(active: DataFrame, grid: Grid, for_, key=("labels",)) -> DataFrame:
+def alert_states(active: DataFrame, grid: Grid, for_=None, key=("labels",), for_col: str | None = None) -> DataFrame:
     """``pending`` from the first active evaluation, ``firing`` once active
     without a gap for at least ``for_``; one inactive evaluation restarts it.
 
     ``active`` holds one row per active series and t. Runs of consecutive grid
     indexes are found with the row-number difference, within one series.
+    ``for_col`` names a column of per-row hold times in microseconds, so
+    several rules are evaluated in one pass keyed by rule and series.
     """
-    for_us = duration_micros(for_)
+    for_us = F.col(for_col) if for_col else F.lit(duration_micros(for_))
     k = ((F.unix_micros("t") - F.lit(grid.start_us)) / F.lit(grid.step_us)).cast("long")
     w = Window.partitionBy(*key).orderBy("_k")
     a = (active.withColumn("_k", k)
          .withColumn("_run", F.col("_k") - F.row_number().over(w)))
     run_w = Window.partitionBy(*key, "_run")
     a = a.withColumn("_k0", F.min("_k").over(run_w))
-    state = F.when((F.col("_k") - F.col("_k0")) * F.lit(grid.step_us) >= F.lit(for_us), "firing").otherwise("pending")
+    state = F.when((F.col("_k") - F.col("_k0")) * F.lit(grid.step_us) >= for_us, "firing").otherwise("pending")
     return a.withColumn("state", state).drop("_k", "_run", "_k0")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from claimscope.functions import replies as rp
 from claimscope.functions.frames import null_safe_join
+from claimscope.functions.stats import exact_percentiles
 from claimscope.functions.text import sanitise
 from claimscope.operators.claims import JSON_OPTIONS, _ts
 
@@ -146,23 +147,24 @@ def rule_triage(context: DataFrame, high_amount: float = 5000.0) -> DataFrame:
                           reason.alias("reason"))
 
 
-def validate_decision(text: Column) -> tuple[Column, Column, Column, Column]:
-    """(decision, confidence, reason, error) of a triage reply; invalid
-    replies get NULL fields and an error."""
-    candidate = rp.first_flat_object(rp.unfence(text))
-    single = rp.is_single_object(candidate)
-    v = F.try_parse_json(candidate)
-    decision = rp.string_field(v, "decision")
-    confidence = rp.number_field(v, "confidence")
-    reason = rp.string_field(v, "reason")
-    error = (F.when(text.isNull() | (F.trim(text) == ""), "empty response")
-             .when(~single, "response is not a single JSON object")
-             .when(decision.isNull() | ~decision.isin(*DECISIONS), "decision must be approve, review or reject")
-             .when(confidence.isNull() | F.isnan(confidence) | (confidence < 0) | (confidence > 1),
-                   "confidence must be a number in [0, 1]")
-             .when(reason.isNull(), "reason must be a string"))
-    ok = error.isNull()
-    return F.when(ok, decision), F.when(ok, confidence), F.when(ok, reason), error
+def with_decision(df: DataFrame, text: str = "text") -> DataFrame:
+    """Add ``d``, ``c``, ``r`` (decision, confidence, reason) and ``error``
+    for the triage reply in column ``text``; invalid replies get NULL fields
+    and an error. Each reply is extracted and parsed once."""
+    parsed = rp.with_json_object(df, F.col(text), "_j", lambda t: rp.first_flat_object(rp.unfence(t)))
+    fields = (parsed.withColumn("_d", rp.string_field(F.col("_j_v"), "decision"))
+              .withColumn("_c", rp.number_field(F.col("_j_v"), "confidence"))
+              .withColumn("_r", rp.string_field(F.col("_j_v"), "reason")))
+    d, c, r, t = F.col("_d"), F.col("_c"), F.col("_r"), F.col(text)
+    error = (F.when(t.isNull() | (F.trim(t) == ""), "empty response")
+             .when(~F.col("_j_ok"), "response is not a single JSON object")
+             .when(d.isNull() | ~d.isin(*DECISIONS), "decision must be approve, review or reject")
+             .when(c.isNull() | F.isnan(c) | (c < 0) | (c > 1), "confidence must be a number in [0, 1]")
+             .when(r.isNull(), "reason must be a string"))
+    checked = fields.withColumn("error", error)
+    ok = F.col("error").isNull()
+    return (checked.withColumn("d", F.when(ok, d)).withColumn("c", F.when(ok, c)).withColumn("r", F.when(ok, r))
+            .drop("_j_text", "_j_ok", "_j_v", "_d", "_c", "_r"))
 
 
 def confidence_gate(decision: Column, confidence: Column, reason: Column,
@@ -177,11 +179,9 @@ def confidence_gate(decision: Column, confidence: Column, reason: Column,
 
 def parse_triage_replies(replies: DataFrame, threshold: float = GATE_THRESHOLD) -> DataFrame:
     """Validated, gated decisions per triage reply; failures carry an error."""
-    r = replies.where(F.col("agent") == "triage")
-    decision, confidence, reason, error = validate_decision(F.col("text"))
-    staged = r.select("reply_id", "claim_id", "model", "input_tokens", "output_tokens", "latency_ms",
-                      "created_at", decision.alias("d"), confidence.alias("confidence"), reason.alias("r"),
-                      error.alias("error"))
+    r = replies.where(F.col("agent") == "triage").select(
+        "reply_id", "claim_id", "model", "input_tokens", "output_tokens", "latency_ms", "created_at", "text")
+    staged = with_decision(r).withColumnRenamed("c", "confidence")
     gated_decision, gated_reason = confidence_gate(F.col("d"), F.col("confidence"), F.col("r"), threshold)
     return staged.select("reply_id", "claim_id", F.col("error").isNull().alias("valid"),
                          gated_decision.alias("decision"), "confidence", gated_reason.alias("reason"), "error",
@@ -195,11 +195,11 @@ FALLBACK_ACTIONS = ("Review raw model output", "Investigate manually")
 def parse_oncall_hypotheses(replies: DataFrame) -> DataFrame:
     """Incident hypotheses from the on-call assistant's replies, with a prose
     fallback when a reply is not one JSON object."""
-    r = replies.where(F.col("agent") == "oncall")
-    extracted = rp.outer_braces(rp.unfence(F.col("text")))
-    r = r.withColumn("_x", extracted)
-    single = rp.is_single_object(F.col("_x"))
-    v = F.try_parse_json(F.col("_x"))
+    r = rp.with_json_object(replies.where(F.col("agent") == "oncall").select("reply_id", "alert_name", "text"),
+                            F.col("text"), "_j", lambda t: rp.outer_braces(rp.unfence(t)))
+    r = r.withColumnRenamed("_j_text", "_x")
+    single = F.col("_j_ok")
+    v = F.col("_j_v")
     empty = F.array().cast("array<string>")
     no_text = F.col("text").isNull()
     parsed = ~no_text & single
@@ -244,28 +244,6 @@ def decision_metrics(triage: DataFrame) -> DataFrame:
     return (metrics.select("claim_id", "decision", "m.metric", "m.value").where(F.col("value").isNotNull()))
 
 
-def discrete_percentile(df: DataFrame, keys: list[str], value: str, q: float, name: str) -> DataFrame:
-    """Exact percentile with linear interpolation (position ``q * (n - 1)``)
-    of an integer-valued column, per group.
-
-    Values are first counted per distinct value, so the window that ranks
-    them holds one row per distinct value of a group rather than every
-    observation.
-    """
-    freq = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys).orderBy(value)
-    ranked = (freq.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys))))
-    pos = F.lit(float(q)) * (F.col("_n") - 1)
-    lo, hi = F.floor(pos), F.ceil(pos)
-    picked = ranked.groupBy(*keys).agg(
-        F.min(F.when(F.col("_cum") > lo, F.col(value))).alias("_lo"),
-        F.min(F.when(F.col("_cum") > hi, F.col(value))).alias("_hi"),
-        F.max(pos).alias("_pos"))
-    frac = F.col("_pos") - F.floor("_pos")
-    return picked.select(*keys, (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac).cast("double").alias(name))
-
-
 def triage_dashboard(triage: DataFrame) -> DataFrame:
     """Daily figures per decision: volume, tokens, cost, latency, breaker trips."""
     t = triage.withColumn("day", F.to_date("created_at"))
@@ -276,7 +254,7 @@ def triage_dashboard(triage: DataFrame) -> DataFrame:
         F.coalesce(F.sum("output_tokens"), F.lit(0)).cast("long").alias("output_tokens"),
         F.avg("latency_ms").alias("mean_latency_ms"),
         F.count_if(F.col("reason") == BREAKER_REASON).alias("breaker_trips"))
-    p95 = discrete_percentile(t, keys, "latency_ms", 0.95, "p95_latency_ms")
+    p95 = exact_percentiles(t, keys, "latency_ms", {"p95_latency_ms": 0.95})
     return (null_safe_join(agg, p95, keys)
             .select(*keys, "claims", "input_tokens", "output_tokens",
                     token_cost(F.col("input_tokens"), F.col("output_tokens")).alias("cost_usd"),
@@ -345,11 +323,10 @@ def replay_conversations(context: DataFrame, replies: DataFrame, max_turns: int
         F.max(tripped.cast("int")).alias("_tripped"),
         F.sum("input_tokens").alias("input_tokens"), F.sum("output_tokens").alias("output_tokens"),
         F.sum("latency_ms").alias("latency_ms"))
-    decision, confidence, reason, error = validate_decision(F.col("last.text"))
-    staged = per_claim.select("claim_id", "_tripped", "input_tokens", "output_tokens", "latency_ms",
-                              F.col("last.model").alias("model"), F.col("last.created_at").alias("created_at"),
-                              F.col("last.reply_id").alias("reply_id"),
-                              decision.alias("d"), confidence.alias("c"), reason.alias("r"), error.alias("error"))
+    staged = with_decision(per_claim.select(
+        "claim_id", "_tripped", "input_tokens", "output_tokens", "latency_ms", F.col("last.text").alias("text"),
+        F.col("last.model").alias("model"), F.col("last.created_at").alias("created_at"),
+        F.col("last.reply_id").alias("reply_id")))
     gd, gr = confidence_gate(F.col("d"), F.col("c"), F.col("r"))
     trip = F.col("_tripped") == 1
     return staged.select(
@@ -406,9 +383,7 @@ def model_triage(context: DataFrame, scorer_factory: Callable[[], Callable[[dict
             yield pd.DataFrame(out, columns=["claim_id", "text", "calls", "input_tokens", "output_tokens",
                                              "latency_ms", "tripped"])
 
-    raw = context.mapInPandas(run, MODEL_RESULT_SCHEMA)
-    decision, confidence, reason, error = validate_decision(F.col("text"))
-    staged = raw.select("*", decision.alias("d"), confidence.alias("c"), reason.alias("r"), error.alias("error"))
+    staged = with_decision(context.mapInPandas(run, MODEL_RESULT_SCHEMA))
     gd, gr = confidence_gate(F.col("d"), F.col("c"), F.col("r"))
     trip = F.col("tripped")
     return staged.select(

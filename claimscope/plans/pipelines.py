@@ -181,7 +181,9 @@ def claims_triage_daily(spark: SparkSession, tables_dir: str, out: str | None =
     new decisions are written beside it. Returns the recorded decisions.
     """
     raw = read_table(spark, tables_dir, "raw_claims")
-    context = triage.triage_context(raw, read_table(spark, tables_dir, "policies"))
+    # The context feeds both the model and the rules branch; keep it rather
+    # than rebuilding the joins and history windows twice.
+    context = triage.triage_context(raw, read_table(spark, tables_dir, "policies")).persist()
     replayed = triage.replay_conversations(context, read_table(spark, tables_dir, "model_replies"))
     by_model = replayed.where(F.col("error").isNull()).select(
         "claim_id", "decision", "confidence", "reason", "model", "input_tokens", "output_tokens", "latency_ms")
@@ -193,7 +195,8 @@ def claims_triage_daily(spark: SparkSession, tables_dir: str, out: str | None =
                  .withColumn("created_at", F.current_timestamp()))
     target = _out(spark, out, "triage")
     audit = claims_io.append_new(decisions.withColumn("run_date", F.current_date()), f"{target}/claim_triage",
-                                 "claim_id")
+                                 ["claim_id", "run_date"])
+    context.unpersist()
     triage.decision_metrics(audit.withColumn("triage_id", F.col("claim_id"))).write.mode("overwrite").parquet(
         f"{target}/usage_metrics")
     return audit.drop("run_date")

@@ -57,7 +57,9 @@ def duck_rows(con, sql, places=6):
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, f"{v:.5g}" if isinstance(v, float) else str(v)) for v in row)
+    # Floats sort by ten significant digits: enough to separate ids and
+    # amounts, coarse enough that last-bit differences keep rows aligned.
+    return tuple((0, "") if v is None else (1, f"{v:.10g}" if isinstance(v, float) else str(v)) for v in row)
 
 
 def _close(a, b, places):

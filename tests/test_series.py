@@ -81,3 +81,21 @@ def test_ieee_division(spark):
     df = spark.createDataFrame([(1.0, 0.0), (0.0, 0.0), (-2.0, 0.0), (3.0, 2.0)], "a double, b double")
     got = [r[0] for r in df.select(ts.ieee_divide(F.col("a"), F.col("b"))).collect()]
     assert got[0] == float("inf") and math.isnan(got[1]) and got[2] == float("-inf") and got[3] == 1.5
+
+
+def test_rule_pack_equals_rules_one_by_one(spark, tables):
+    from claimscope.operators import alerts
+    from claimscope.sources.tables import read_table
+
+    samples = read_table(spark, tables, "samples")
+    grid = Grid.of("2026-06-30T00:00:00+00:00", "2026-07-01T00:00:00+00:00", 60)
+    pack = alerts.evaluate_alerts(samples, grid)
+    assert {r.alert for r in pack.select("alert").distinct().collect()} >= {"BackendDown", "VaultDown"}
+    for rule in alerts.RULES:
+        one = alerts.evaluate_rule(samples, grid, rule)
+        got = sorted(tuple(r) for r in pack.where(F.col("alert") == rule.name).collect())
+        want = sorted(tuple(r) for r in one.collect())
+        assert len(got) == len(want), rule.name
+        for a, b in zip(got, want):
+            assert a[:3] == b[:3] and a[4:] == b[4:], rule.name
+            assert a[3] == b[3] or math.isclose(a[3], b[3], rel_tol=1e-9), rule.name
