@@ -136,15 +136,15 @@ def apply_retention(spark: SparkSession, tables_dir: str, as_of: str = RETENTION
                     out: str | None = None) -> DataFrame:
     """Rewrite each store without expired rows and report kept and dropped.
 
-    Rewrites go to a new folder, never over the input; applying the same
-    ``as_of`` to a rewritten store keeps every row.
+    Rewrites go to a new tables folder, never over the input; applying the
+    same ``as_of`` to that folder keeps every row.
     """
     target = _out(spark, out, "retention")
     reports = None
     for name, cls, days, col in RETENTION:
         df = read_table(spark, tables_dir, name)
         keep = F.col(col) >= claim_ops._ts(as_of) - F.expr(f"INTERVAL {days} DAYS")
-        df.where(keep).write.mode("overwrite").parquet(f"{target}/{name}")
+        df.where(keep).write.mode("overwrite").parquet(f"{target}/{name}.parquet")
         rep = df.agg(F.count_if(keep).alias("kept"), F.count_if(~keep).alias("dropped")).select(
             F.lit(name).alias("table_name"), F.lit(cls).alias("class"), "kept", "dropped")
         reports = rep if reports is None else reports.unionByName(rep)
