@@ -114,6 +114,19 @@ def fraud_signals(clean: DataFrame, as_of, days: int = 30, max_claims: int = 10,
     )
 
 
+def recent_raw_claims(raw: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """Raw rows that can still matter for :func:`fraud_signals`.
+
+    De-duplication keeps the latest row of a claim, so a row created before
+    the window's first UTC day can never be the kept row of a claim dated
+    inside the window (a NULL time loses to any time). Filtering on the raw
+    timestamp first is therefore exact, and the range reaches the Parquet
+    scan, shrinking the de-duplication shuffle to the window's rows.
+    """
+    start = F.to_timestamp(F.date_sub(_date(as_of), days))
+    return raw.where(F.col("created_at") >= start)
+
+
 def flagged_members(signals: DataFrame, n: int = 10) -> DataFrame:
     """Up to ``n`` flagged members, in member order."""
     return (signals.where("is_flagged")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.operators.claims import _ts
+from claimscope.session import checkpoint_root
 
 REQUIRED_REASON = "member_id and amount are required"
 PARTITION_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
@@ -21,6 +22,7 @@ PARTITION_BITS = 33  # monotonically_increasing_id keeps the partition index abo
 
 def dense_index(df: DataFrame, name: str = "row_index") -> DataFrame:
     """Attach a 0-based dense index, unique across the DataFrame."""
+    checkpoint_root(df.sparkSession)
     tagged = (df.withColumn("_pid", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("long"), PARTITION_BITS))

@@ -40,8 +40,13 @@ def claims_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fraud_signals(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_DATE, days: int = 30) -> DataFrame:
-    """Per-member 30-day fraud signals with the suspicion flag."""
-    return ops.fraud_signals(cleaned_claims(spark, tables_dir), as_of, days)
+    """Per-member 30-day fraud signals with the suspicion flag.
+
+    Only raw rows from the window's first day on are read (an exact
+    pre-filter, see :func:`claimscope.operators.claims.recent_raw_claims`).
+    """
+    recent = ops.recent_raw_claims(_raw(spark, tables_dir), as_of, days)
+    return ops.fraud_signals(ops.claims_clean(ops.stg_claims(recent)), as_of, days)
 
 
 def flagged_members(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_DATE, n: int = 10) -> DataFrame:
