@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimscope.operators import alerts as ops
-from claimscope.plans.metrics import GRID_END, GRID_START, GRID_STEP, default_grid
+from claimscope.plans.metrics import (
+    GRID_END, GRID_START, GRID_STEP, _grid_sql, counter_rates_sql, default_grid, instant_values_sql, label_sql,
+    value_changes_sql,
+)
 from claimscope.sources.tables import read_table
 
 
@@ -75,3 +78,82 @@ def route_alerts(spark: SparkSession, tables_dir: str, start=GRID_START, end=GRI
     pack = [ops.RULES_BY_NAME[r] for r in rules]
     alerts = ops.evaluate_alerts(read_table(spark, tables_dir, "samples"), default_grid(start, end, step), pack)
     return ops.route_alerts(alerts)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL: active rows per rule, then runs of consecutive evaluations.
+
+def _ieee_ratio(num: str, den: str) -> str:
+    return (f"CASE WHEN {den} <> 0 THEN {num} / {den} "
+            f"WHEN isnan({num}) OR isnan({den}) OR {num} = 0 THEN CAST('NaN' AS DOUBLE) "
+            f"WHEN {num} > 0 THEN CAST('Infinity' AS DOUBLE) ELSE CAST('-Infinity' AS DOUBLE) END")
+
+
+def _states_sql(active_sql: str, alert: str, for_s: int, severity: str) -> str:
+    step_us = GRID_STEP * 1_000_000
+    return f"""
+WITH act AS ({active_sql}),
+k AS (SELECT *, (epoch_us(t) - epoch_us(TIMESTAMPTZ '{GRID_START}')) // {step_us} AS k FROM act),
+r AS (SELECT *, k - row_number() OVER (PARTITION BY labels ORDER BY k) AS run FROM k),
+s AS (SELECT *, min(k) OVER (PARTITION BY labels, run) AS k0 FROM r)
+SELECT '{alert}' AS alert, labels, t, CAST(value AS DOUBLE) AS value,
+       CASE WHEN (k - k0) * {step_us} >= {for_s * 1_000_000} THEN 'firing' ELSE 'pending' END AS state,
+       '{severity}' AS severity
+FROM s"""
+
+
+_DEFAULT_NS = f"{label_sql('namespace')} = 'default'"
+
+POD_CRASH_LOOPING_ALERTS_SQL = _states_sql(f"""
+SELECT labels, t, rate * 60 AS value
+FROM ({counter_rates_sql('kube_pod_container_status_restarts_total', 300, _DEFAULT_NS)})
+WHERE NOT isnan(rate * 60) AND rate * 60 > 0""", "PodCrashLooping", 300, "critical")
+
+_NAMED = f"{_DEFAULT_NS} AND {label_sql('container')} <> ''"
+HIGH_MEMORY_ALERTS_SQL = _states_sql(f"""
+SELECT labels, t, ratio AS value FROM (
+  SELECT u.labels, u.t, {_ieee_ratio('u.value', 'l.value')} AS ratio
+  FROM ({instant_values_sql('container_memory_working_set_bytes', _NAMED)}) u
+  JOIN ({instant_values_sql('container_spec_memory_limit_bytes', _NAMED)}) l ON l.labels = u.labels AND l.t = u.t)
+WHERE NOT isnan(ratio) AND ratio > 0.8""", "HighMemoryUsage", 300, "warning")
+
+BACKEND_DOWN_ALERTS_SQL = _states_sql(f"""
+SELECT labels, t, 0.0 AS value
+FROM ({instant_values_sql('kube_deployment_status_replicas_available',
+                          _DEFAULT_NS + " AND contains(" + label_sql('deployment') + ", 'backend')")})
+WHERE value = 0""", "BackendDown", 60, "critical")
+
+VAULT_DOWN_ALERTS_SQL = _states_sql(f"""
+SELECT '{{}}' AS labels, g.t, 1.0 AS value FROM ({_grid_sql()}) g
+WHERE NOT EXISTS (SELECT 1 FROM ({instant_values_sql('vault_core_unsealed')}) v WHERE v.t = g.t)""",
+                                    "VaultDown", 120, "critical")
+
+REPLICATION_LAG_ALERTS_SQL = _states_sql(f"""
+SELECT labels, t, value FROM ({instant_values_sql('pg_replication_lag_seconds')})
+WHERE NOT isnan(value) AND value > 5""", "PostgreSQLReplicationLagHigh", 120, "warning")
+
+DAG_FAILED_ALERTS_SQL = _states_sql(f"""
+SELECT s.labels, s.t, 0.0 AS value FROM ({instant_values_sql('airflow_dag_run_duration_success')}) s
+WHERE s.value = 0 AND EXISTS (
+  SELECT 1 FROM ({value_changes_sql('airflow_dag_run_duration_failed', 600)}) c
+  WHERE c.changes > 0 AND c.t = s.t
+    AND json_extract_string(c.labels, '$."dag_id"') = json_extract_string(s.labels, '$."dag_id"'))""",
+                                    "AirflowDAGFailed", 60, "critical")
+
+BACKUP_FAILED_ALERTS_SQL = _states_sql(f"""
+SELECT labels, t, value
+FROM ({instant_values_sql('kube_job_status_failed', label_sql('namespace') + " = 'claims-app' AND "
+                          "regexp_full_match(" + label_sql('job_name') + ", 'pg-backup-.*')")})
+WHERE NOT isnan(value) AND value > 0""", "PostgresBackupFailed", 300, "critical")
+
+POLICY_VIOLATION_ALERTS_SQL = _states_sql(f"""
+SELECT labels, t, increase AS value
+FROM ({counter_rates_sql('kyverno_policy_results_total', 600, label_sql('policy_result') + " = 'fail'")})
+WHERE NOT isnan(increase) AND increase > 0""", "KyvernoViolationsIncreasing", 300, "warning")
+
+ROUTE_ALERTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT alert, labels, t, severity, CASE WHEN severity = 'critical' THEN 'pagerduty-oncall' "
+    f"ELSE 'slack-warnings' END AS receiver FROM ({sql}) WHERE state = 'firing'"
+    for sql in (POD_CRASH_LOOPING_ALERTS_SQL, HIGH_MEMORY_ALERTS_SQL, BACKEND_DOWN_ALERTS_SQL, VAULT_DOWN_ALERTS_SQL,
+                REPLICATION_LAG_ALERTS_SQL, DAG_FAILED_ALERTS_SQL, BACKUP_FAILED_ALERTS_SQL,
+                POLICY_VIOLATION_ALERTS_SQL))

@@ -213,31 +213,47 @@ def _grid_sql(start=GRID_START, end=GRID_END, step=GRID_STEP) -> str:
             f"INTERVAL {int(step)} SECOND)) AS t")
 
 
-def _series_sql(metric: str) -> str:
+def label_sql(key: str) -> str:
+    """A label's value, '' when absent."""
+    return f"coalesce(json_extract_string(labels, '$.\"{key}\"'), '')"
+
+
+def _series_sql(metric: str, where: str = "TRUE") -> str:
     return f"""SELECT *, lag(ts) OVER w AS prev_ts, lag(value) OVER w AS prev_value
-      FROM (SELECT DISTINCT ON (metric, labels, ts) metric, labels, ts, value FROM samples WHERE metric = '{metric}')
+      FROM (SELECT DISTINCT ON (metric, labels, ts) metric, labels, ts, value FROM samples
+            WHERE metric = '{metric}' AND ({where}))
       WINDOW w AS (PARTITION BY metric, labels ORDER BY ts)"""
 
 
-def _in_range_sql(metric: str, range_s: int) -> str:
-    return f"""SELECT l.*, g.t FROM ({_series_sql(metric)}) l JOIN ({_grid_sql()}) g
+def _in_range_sql(metric: str, range_s: int, where: str = "TRUE") -> str:
+    return f"""SELECT l.*, g.t FROM ({_series_sql(metric, where)}) l JOIN ({_grid_sql()}) g
       ON l.ts > g.t - INTERVAL {range_s} SECOND AND l.ts <= g.t"""
 
 
-INSTANT_VALUES_SQL = f"""
+def instant_values_sql(metric: str, where: str = "TRUE", lookback_s: int = 300) -> str:
+    return f"""
 SELECT metric, labels, t, arg_max(value, ts) AS value, max(ts) AS sample_ts
-FROM ({_in_range_sql('kube_deployment_status_replicas_available', 300)}) GROUP BY metric, labels, t
-"""
+FROM ({_in_range_sql(metric, lookback_s, where)}) GROUP BY metric, labels, t"""
+
+
+INSTANT_VALUES_SQL = instant_values_sql("kube_deployment_status_replicas_available")
 
 
-def counter_rates_sql(metric: str, range_s: int) -> str:
+def value_changes_sql(metric: str, range_s: int, where: str = "TRUE") -> str:
+    return f"""
+SELECT metric, labels, t,
+       count(*) FILTER (WHERE prev_ts > t - INTERVAL {range_s} SECOND AND value <> prev_value) AS changes
+FROM ({_in_range_sql(metric, range_s, where)}) GROUP BY metric, labels, t"""
+
+
+def counter_rates_sql(metric: str, range_s: int, where: str = "TRUE") -> str:
     return f"""
 WITH a AS (
   SELECT metric, labels, t, count(*) AS n, epoch_us(min(ts)) AS first_us, epoch_us(max(ts)) AS last_us,
          arg_min(value, ts) AS first, arg_max(value, ts) AS last,
          coalesce(sum(CASE WHEN prev_ts > t - INTERVAL {range_s} SECOND AND NOT isnan(value)
                             AND NOT isnan(prev_value) AND value < prev_value THEN prev_value END), 0) AS resets
-  FROM ({_in_range_sql(metric, range_s)}) GROUP BY metric, labels, t HAVING count(*) >= 2),
+  FROM ({_in_range_sql(metric, range_s, where)}) GROUP BY metric, labels, t HAVING count(*) >= 2),
 b AS (SELECT *, last - first + resets AS delta, (last_us - first_us) / 1e6 AS span,
              (first_us - (epoch_us(t) - {range_s} * 1000000)) / 1e6 AS head0, (epoch_us(t) - last_us) / 1e6 AS tail0
       FROM a),
@@ -253,8 +269,4 @@ FROM e"""
 
 COUNTER_RATES_SQL = counter_rates_sql("flask_http_request_total", 300)
 
-VALUE_CHANGES_SQL = f"""
-SELECT metric, labels, t,
-       count(*) FILTER (WHERE prev_ts > t - INTERVAL 600 SECOND AND value <> prev_value) AS changes
-FROM ({_in_range_sql('airflow_dag_run_duration_failed', 600)}) GROUP BY metric, labels, t
-"""
+VALUE_CHANGES_SQL = value_changes_sql("airflow_dag_run_duration_failed", 600)
