@@ -94,18 +94,21 @@ _RAW_TIE_BREAK = "id DESC NULLS LAST, status DESC NULLS LAST, amount DESC NULLS
 
 _WS = r"[\t\n\x{0B}\f\r\x{85}\pZ]"
 
-STG_CLAIMS_SQL = f"""
+def stg_claims_sql(source: str = "raw_claims") -> str:
+    return f"""
 SELECT id AS claim_id, member_id, amount AS claim_amount,
        regexp_replace(lower(description), '^{_WS}+|{_WS}+$', '', 'g') AS description,
        lower(status) AS status,
        CAST(timezone('UTC', created_at) AS DATE) AS claim_date,
        created_at AS created_at_ts
-FROM raw_claims
+FROM {source}
 WHERE id IS NOT NULL AND amount > 0
 """
 
-CLAIMS_CLEAN_SQL = f"""
-WITH stg AS ({STG_CLAIMS_SQL}),
+
+def claims_clean_sql(source: str = "raw_claims") -> str:
+    return f"""
+WITH stg AS ({stg_claims_sql(source)}),
 ranked AS (
   SELECT *, row_number() OVER (
       PARTITION BY claim_id
@@ -117,8 +120,10 @@ SELECT claim_id, member_id, claim_amount, description, status, claim_date, creat
 FROM ranked WHERE rn = 1
 """
 
-FRAUD_SIGNALS_SQL = f"""
-WITH clean AS ({CLAIMS_CLEAN_SQL})
+
+def fraud_signals_sql(source: str = "raw_claims", as_of: str = AS_OF_DATE) -> str:
+    return f"""
+WITH clean AS ({claims_clean_sql(source)})
 SELECT member_id,
        count(*) AS total_claims_30d,
        sum(claim_amount) AS total_amount_30d,
@@ -126,10 +131,15 @@ SELECT member_id,
        count(*) FILTER (WHERE status = 'pending') AS pending_count,
        (count(*) > 10 OR sum(claim_amount) > 20000 OR count(*) FILTER (WHERE status = 'pending') > 5) AS is_flagged
 FROM clean
-WHERE claim_date >= CAST(DATE '{AS_OF_DATE}' - INTERVAL 30 DAY AS DATE)
+WHERE claim_date >= CAST(DATE '{as_of}' - INTERVAL 30 DAY AS DATE)
 GROUP BY member_id
 """
 
+
+STG_CLAIMS_SQL = stg_claims_sql()
+CLAIMS_CLEAN_SQL = claims_clean_sql()
+FRAUD_SIGNALS_SQL = fraud_signals_sql()
+
 FLAGGED_MEMBERS_SQL = f"""
 SELECT member_id, total_claims_30d, is_flagged FROM ({FRAUD_SIGNALS_SQL})
 WHERE is_flagged ORDER BY member_id NULLS FIRST LIMIT 10

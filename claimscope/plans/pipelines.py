@@ -17,6 +17,7 @@ from claimscope.operators import claims as claim_ops
 from claimscope.operators import quality, search, triage
 from claimscope.operators.intake import ingest_claims
 from claimscope.operators.series import Grid, label
+from claimscope.plans.claims import claims_clean_sql, fraud_signals_sql, stg_claims_sql
 from claimscope.session import new_work_dir
 from claimscope.sources import claims_io
 from claimscope.sources.tables import PLATFORM_TABLES, read_table
@@ -269,3 +270,54 @@ def incident_evidence(spark: SparkSession, tables_dir: str, start="2026-06-30T00
             .withColumn("log_lines", F.coalesce("log_lines", F.array().cast(
                 "array<struct<ts:timestamp,labels:string,line:string>>"))))
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL
+
+def _etl_report_sql(ds: str = RUN_DATE) -> str:
+    day = (f"(SELECT * FROM raw_claims WHERE created_at >= TIMESTAMPTZ '{ds} 00:00:00+00' "
+           f"AND created_at < TIMESTAMPTZ '{ds} 00:00:00+00' + INTERVAL 1 DAY)")
+    stg, clean = stg_claims_sql(day), claims_clean_sql(day)
+    signals = fraud_signals_sql(day, ds)
+    allowed = ", ".join(f"'{s}'" for s in claim_ops.VALID_STATUSES)
+    tests = [
+        ("unique_claims_clean_claim_id",
+         f"SELECT count(*) FROM (SELECT claim_id FROM ({clean}) WHERE claim_id IS NOT NULL "
+         f"GROUP BY 1 HAVING count(*) > 1)"),
+        ("not_null_claims_clean_claim_id", f"SELECT count(*) FROM ({clean}) WHERE claim_id IS NULL"),
+        ("not_null_claims_clean_member_id", f"SELECT count(*) FROM ({clean}) WHERE member_id IS NULL"),
+        ("not_null_claims_clean_claim_amount", f"SELECT count(*) FROM ({clean}) WHERE claim_amount IS NULL"),
+        ("accepted_values_claims_clean_status",
+         f"SELECT count(DISTINCT status) FROM ({clean}) WHERE status IS NOT NULL AND status NOT IN ({allowed})"),
+        ("unique_fraud_signals_member_id",
+         f"SELECT count(*) FROM (SELECT member_id FROM ({signals}) WHERE member_id IS NOT NULL "
+         f"GROUP BY 1 HAVING count(*) > 1)"),
+        ("not_null_fraud_signals_member_id", f"SELECT count(*) FROM ({signals}) WHERE member_id IS NULL"),
+        ("assert_no_duplicate_claims",
+         f"SELECT count(*) FROM (SELECT claim_id FROM ({stg}) GROUP BY 1 HAVING count(*) > 1)"),
+    ]
+    parts = [f"SELECT '{name}' AS test, ({q}) AS failures" for name, q in tests]
+    union = "\nUNION ALL\n".join(parts)
+    return f"SELECT test, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM ({union})"
+
+
+CLAIMS_ETL_DAILY_SQL = _etl_report_sql()
+
+RECONCILE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in PLATFORM_TABLES)
+
+APPLY_RETENTION_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, '{cls}' AS class, "
+    f"count(*) FILTER (WHERE {col} >= TIMESTAMPTZ '{RETENTION_AS_OF}+00' - INTERVAL {days} DAY) AS kept, "
+    f"count(*) FILTER (WHERE NOT ({col} >= TIMESTAMPTZ '{RETENTION_AS_OF}+00' - INTERVAL {days} DAY)) AS dropped "
+    f"FROM {name}" for name, cls, days, col in RETENTION)
+
+REPARTITION_CLAIMS_BY_QUARTER_SQL = """
+SELECT id, member_id, amount, description, status, created_at, claim_type,
+       CASE WHEN created_at >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND created_at < TIMESTAMPTZ '2026-07-01 00:00:00+00'
+            THEN CAST(year(timezone('UTC', created_at)) AS VARCHAR) || '_q'
+                 || CAST(quarter(timezone('UTC', created_at)) AS VARCHAR)
+            ELSE 'default' END AS partition
+FROM raw_claims
+"""

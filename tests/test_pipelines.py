@@ -138,3 +138,20 @@ def test_warm_cache_holds_top_members_documents(spark, tables):
     top = {r.member_id for r in claim_plans.top_active_members(spark, tables).collect() if r.member_id is not None}
     got = {r.member_id: r.claims_json for r in cache.collect()}
     assert set(got) == top and all(got[m] == docs[m] for m in got)
+
+
+REFERENCE = [
+    ("claims_etl_daily", pipelines.claims_etl_daily, pipelines.CLAIMS_ETL_DAILY_SQL),
+    ("reconcile_counts", pipelines.reconcile_counts, pipelines.RECONCILE_COUNTS_SQL),
+    ("apply_retention", pipelines.apply_retention, pipelines.APPLY_RETENTION_SQL),
+    ("repartition_claims_by_quarter", pipelines.repartition_claims_by_quarter,
+     pipelines.REPARTITION_CLAIMS_BY_QUARTER_SQL),
+]
+
+
+def test_jobs_match_reference_sql(spark, tables, odd_tables):
+    from oracle import assert_same, duck
+
+    for folder in (tables, odd_tables):
+        for name, job, sql in REFERENCE:
+            assert assert_same(job(spark, folder), duck(folder), sql) > 0, name
