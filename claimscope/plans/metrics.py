@@ -270,3 +270,68 @@ FROM e"""
 COUNTER_RATES_SQL = counter_rates_sql("flask_http_request_total", 300)
 
 VALUE_CHANGES_SQL = value_changes_sql("airflow_dag_run_duration_failed", 600)
+
+
+def _ieee_ratio_sql(num: str, den: str) -> str:
+    return (f"CASE WHEN {den} <> 0 THEN {num} / {den} "
+            f"WHEN isnan({num}) OR isnan({den}) OR {num} = 0 THEN CAST('NaN' AS DOUBLE) "
+            f"WHEN {num} > 0 THEN CAST('Infinity' AS DOUBLE) ELSE CAST('-Infinity' AS DOUBLE) END")
+
+
+def latency_quantile_sql(q: float = 0.95) -> str:
+    """(service, t, quantile) from the 5-minute bucket rates."""
+    rates = counter_rates_sql("flask_http_request_duration_seconds_bucket", 300)
+    return f"""
+WITH b AS (SELECT {label_sql('service')} AS service, json_extract_string(labels, '$."le"') AS le, t,
+                  sum(rate) AS value FROM ({rates}) GROUP BY 1, 2, 3),
+n AS (SELECT *, CASE WHEN le = '+Inf' THEN CAST('Infinity' AS DOUBLE) ELSE TRY_CAST(le AS DOUBLE) END AS le_num FROM b),
+c AS (SELECT *, max(value) OVER (PARTITION BY service, t ORDER BY le_num ROWS UNBOUNDED PRECEDING) AS cm
+      FROM n WHERE le_num IS NOT NULL),
+d AS (SELECT *, coalesce(lag(le_num) OVER w, 0) AS prev_le, coalesce(lag(cm) OVER w, 0) AS prev_cm,
+             max(CASE WHEN le_num = CAST('Infinity' AS DOUBLE) THEN cm END) OVER (PARTITION BY service, t) AS total,
+             max(CASE WHEN le_num <> CAST('Infinity' AS DOUBLE) THEN le_num END)
+                 OVER (PARTITION BY service, t) AS max_finite
+      FROM c WINDOW w AS (PARTITION BY service, t ORDER BY le_num)),
+e AS (SELECT *, total * {q} AS rnk FROM d),
+hit AS (SELECT service, t, min(le_num) AS le_hit FROM e WHERE cm >= rnk GROUP BY 1, 2),
+grp AS (SELECT service, t, max(total) AS total FROM e GROUP BY 1, 2)
+SELECT g.service, g.t,
+       CASE WHEN g.total IS NOT NULL AND g.total > 0 AND NOT isnan(g.total) THEN
+            CASE WHEN e.le_num = CAST('Infinity' AS DOUBLE) THEN e.max_finite
+                 ELSE e.prev_le + (e.le_num - e.prev_le) * (e.rnk - e.prev_cm) / (e.cm - e.prev_cm) END
+       END AS quantile
+FROM grp g LEFT JOIN hit h ON h.service = g.service AND h.t = g.t
+LEFT JOIN e ON e.service = h.service AND e.t = h.t AND e.le_num = h.le_hit"""
+
+
+LATENCY_QUANTILES_SQL = f"SELECT service, t, quantile * 1000 AS p95_ms FROM ({latency_quantile_sql()})"
+
+SERVICE_RED_METRICS_SQL = f"""
+WITH red AS (
+  SELECT {label_sql('service')} AS service, t, sum(rate) AS request_rate,
+         sum(CASE WHEN regexp_full_match({label_sql('status')}, '5..') THEN rate END) AS err
+  FROM ({counter_rates_sql('flask_http_request_total', 120)}) GROUP BY 1, 2),
+p AS ({latency_quantile_sql()})
+SELECT red.service, red.t, request_rate,
+       CASE WHEN err IS NOT NULL THEN {_ieee_ratio_sql('err', 'request_rate')} END AS error_ratio,
+       p.quantile * 1000 AS p95_ms
+FROM red LEFT JOIN p ON p.service = red.service AND p.t = red.t
+"""
+
+_NAMED_CONTAINER = f"{label_sql('container')} <> ''"
+
+RESOURCE_UTILISATION_SQL = f"""
+SELECT 'node_cpu_percent' AS panel,
+       CASE WHEN node IS NULL THEN '{{}}' ELSE '{{"node":' || to_json(node) || '}}' END AS labels, t,
+       100.0 - 100.0 * idle AS value
+FROM (SELECT json_extract_string(labels, '$."node"') AS node, t, avg(rate) AS idle
+      FROM ({counter_rates_sql('node_cpu_seconds_total', 300, label_sql('mode') + " = 'idle'")}) GROUP BY 1, 2)
+UNION ALL
+SELECT 'node_memory_percent', a.labels, a.t, (1 - {_ieee_ratio_sql('a.value', 'm.value')}) * 100
+FROM ({instant_values_sql('node_memory_MemAvailable_bytes')}) a
+JOIN ({instant_values_sql('node_memory_MemTotal_bytes')}) m ON m.labels = a.labels AND m.t = a.t
+UNION ALL
+SELECT 'container_memory_ratio', u.labels, u.t, {_ieee_ratio_sql('u.value', 'l.value')}
+FROM ({instant_values_sql('container_memory_working_set_bytes', _NAMED_CONTAINER)}) u
+JOIN ({instant_values_sql('container_spec_memory_limit_bytes', _NAMED_CONTAINER)}) l ON l.labels = u.labels AND l.t = u.t
+"""

@@ -15,3 +15,17 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, name, job, sql):
     folder = request.getfixturevalue(which)
     assert assert_same(job(spark, folder), duck(folder), sql) > 0
+
+
+MORE = [
+    ("latency_quantiles", plans.latency_quantiles, plans.LATENCY_QUANTILES_SQL),
+    ("service_red_metrics", plans.service_red_metrics, plans.SERVICE_RED_METRICS_SQL),
+    ("resource_utilisation", plans.resource_utilisation, plans.RESOURCE_UTILISATION_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", MORE, ids=[c[0] for c in MORE])
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_panels_match_reference_sql(spark, request, which, name, job, sql):
+    folder = request.getfixturevalue(which)
+    assert assert_same(job(spark, folder), duck(folder), sql) > 0
