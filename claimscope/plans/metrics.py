@@ -225,15 +225,15 @@ def _series_sql(metric: str, where: str = "TRUE") -> str:
       WINDOW w AS (PARTITION BY metric, labels ORDER BY ts)"""
 
 
-def _in_range_sql(metric: str, range_s: int, where: str = "TRUE") -> str:
-    return f"""SELECT l.*, g.t FROM ({_series_sql(metric, where)}) l JOIN ({_grid_sql()}) g
+def _in_range_sql(metric: str, range_s: int, where: str = "TRUE", grid: str | None = None) -> str:
+    return f"""SELECT l.*, g.t FROM ({_series_sql(metric, where)}) l JOIN ({grid or _grid_sql()}) g
       ON l.ts > g.t - INTERVAL {range_s} SECOND AND l.ts <= g.t"""
 
 
-def instant_values_sql(metric: str, where: str = "TRUE", lookback_s: int = 300) -> str:
+def instant_values_sql(metric: str, where: str = "TRUE", lookback_s: int = 300, grid: str | None = None) -> str:
     return f"""
 SELECT metric, labels, t, arg_max(value, ts) AS value, max(ts) AS sample_ts
-FROM ({_in_range_sql(metric, lookback_s, where)}) GROUP BY metric, labels, t"""
+FROM ({_in_range_sql(metric, lookback_s, where, grid)}) GROUP BY metric, labels, t"""
 
 
 INSTANT_VALUES_SQL = instant_values_sql("kube_deployment_status_replicas_available")
@@ -246,16 +246,16 @@ SELECT metric, labels, t,
 FROM ({_in_range_sql(metric, range_s, where)}) GROUP BY metric, labels, t"""
 
 
-def counter_rates_sql(metric: str, range_s: int, where: str = "TRUE") -> str:
+def counter_rates_sql(metric: str, range_s: int, where: str = "TRUE", grid: str | None = None) -> str:
     return f"""
 WITH a AS (
   SELECT metric, labels, t, count(*) AS n, epoch_us(min(ts)) AS first_us, epoch_us(max(ts)) AS last_us,
          arg_min(value, ts) AS first, arg_max(value, ts) AS last,
          coalesce(sum(CASE WHEN prev_ts > t - INTERVAL {range_s} SECOND AND NOT isnan(value)
                             AND NOT isnan(prev_value) AND value < prev_value THEN prev_value END), 0) AS resets
-  FROM ({_in_range_sql(metric, range_s, where)}) GROUP BY metric, labels, t HAVING count(*) >= 2),
+  FROM ({_in_range_sql(metric, range_s, where, grid)}) GROUP BY metric, labels, t HAVING count(*) >= 2),
 b AS (SELECT *, last - first + resets AS delta, (last_us - first_us) / 1e6 AS span,
-             (first_us - (epoch_us(t) - {range_s} * 1000000)) / 1e6 AS head0, (epoch_us(t) - last_us) / 1e6 AS tail0
+             (first_us - (epoch_us(t) - {range_s * 1_000_000})) / 1e6 AS head0, (epoch_us(t) - last_us) / 1e6 AS tail0
       FROM a),
 c AS (SELECT *, span / (n - 1) AS gap FROM b),
 d AS (SELECT *, CASE WHEN head0 >= 1.1 * gap THEN gap / 2 ELSE head0 END AS head1,
@@ -335,3 +335,60 @@ SELECT 'container_memory_ratio', u.labels, u.t, {_ieee_ratio_sql('u.value', 'l.v
 FROM ({instant_values_sql('container_memory_working_set_bytes', _NAMED_CONTAINER)}) u
 JOIN ({instant_values_sql('container_spec_memory_limit_bytes', _NAMED_CONTAINER)}) l ON l.labels = u.labels AND l.t = u.t
 """
+
+
+_AT = f"SELECT TIMESTAMPTZ '{REPORT_AT}' AS t"
+_5XX = f"regexp_full_match({label_sql('status')}, '5..')"
+
+SLO_REPORT_SQL = f"""
+WITH l AS (SELECT sum(CASE WHEN {_5XX} THEN increase END) AS e_num, sum(increase) AS e_den
+           FROM ({counter_rates_sql('flask_http_request_total', 30 * 86400, grid=_AT)})),
+s AS (SELECT sum(CASE WHEN {_5XX} THEN rate END) AS h_num, sum(rate) AS h_den
+      FROM ({counter_rates_sql('flask_http_request_total', 3600, grid=_AT)}))
+SELECT TIMESTAMPTZ '{REPORT_AT}' AS as_of,
+       1 - {_ieee_ratio_sql('e_num', 'e_den')} AS availability,
+       {_ieee_ratio_sql('h_num', 'h_den')} / 0.001 AS burn_rate,
+       (0.001 - {_ieee_ratio_sql('e_num', 'e_den')}) * 43200 AS budget_minutes_left
+FROM l, s
+"""
+
+_CACHE = "metric IN ('redis_keyspace_hits_total', 'redis_keyspace_misses_total')"
+_CACHE_AT = f"SELECT max(ts) AS t FROM samples WHERE {_CACHE}"
+
+
+def _cache_values(metric: str) -> str:
+    return instant_values_sql(metric, grid=_CACHE_AT)
+
+
+CACHE_HIT_RATE_SQL = f"""
+WITH v AS (SELECT * FROM ({_cache_values('redis_keyspace_hits_total')})
+           UNION ALL SELECT * FROM ({_cache_values('redis_keyspace_misses_total')})),
+a AS (SELECT json_extract_string(labels, '$."instance"') AS instance,
+             coalesce(sum(CASE WHEN metric = 'redis_keyspace_hits_total' THEN value END), 0) AS hits,
+             coalesce(sum(CASE WHEN metric = 'redis_keyspace_misses_total' THEN value END), 0) AS misses
+      FROM v GROUP BY 1)
+SELECT instance, hits, misses,
+       CASE WHEN hits + misses <> 0 THEN CAST(round(CAST(hits * 100 / (hits + misses) AS DECIMAL(38,9)), 1) AS DOUBLE)
+       END AS hit_rate,
+       CASE WHEN hits + misses <> 0 THEN round(CAST(hits * 100 / (hits + misses) AS DECIMAL(38,9)), 1) < 80 END AS low
+FROM a
+"""
+
+_READY = (f"{label_sql('namespace')} = 'default' AND {label_sql('condition')} = 'true' "
+          f"AND regexp_full_match({label_sql('pod')}, 'claims-backend.*')")
+_READY_LAST = f"(SELECT max(ts) FROM samples WHERE metric = 'kube_pod_status_ready' AND {_READY})"
+_CANARY_AT = (f"SELECT {_READY_LAST} - INTERVAL 60 SECOND + INTERVAL (30 * i) SECOND AS t, i "
+              f"FROM range(3) r(i)")
+
+CANARY_VERDICT_SQL = f"""
+WITH g AS ({_CANARY_AT}),
+v AS ({instant_values_sql('kube_pod_status_ready', _READY, grid='SELECT t FROM g')}),
+m AS (SELECT json_extract_string(v.labels, '$."cluster"') AS cluster,
+             min(CASE WHEN g.i = 0 THEN value END) AS m1, min(CASE WHEN g.i = 1 THEN value END) AS m2,
+             min(CASE WHEN g.i = 2 THEN value END) AS m3
+      FROM v JOIN g ON g.t = v.t GROUP BY 1)
+SELECT cluster, m1, m2, m3,
+       CASE WHEN m1 < 1 OR m2 < 1 OR m3 < 1 THEN 'failed'
+            WHEN m1 >= 1 AND m2 >= 1 AND m3 >= 1 THEN 'successful' ELSE 'inconclusive' END AS verdict
+FROM m
+"""

@@ -29,3 +29,17 @@ MORE = [
 def test_panels_match_reference_sql(spark, request, which, name, job, sql):
     folder = request.getfixturevalue(which)
     assert assert_same(job(spark, folder), duck(folder), sql) > 0
+
+
+POINT = [
+    ("slo_report", plans.slo_report, plans.SLO_REPORT_SQL),
+    ("cache_hit_rate", plans.cache_hit_rate, plans.CACHE_HIT_RATE_SQL),
+    ("canary_verdict", plans.canary_verdict, plans.CANARY_VERDICT_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", POINT, ids=[c[0] for c in POINT])
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_point_reports_match_reference_sql(spark, request, which, name, job, sql):
+    folder = request.getfixturevalue(which)
+    assert assert_same(job(spark, folder), duck(folder), sql) > 0
