@@ -246,14 +246,17 @@ SELECT metric, labels, t,
 FROM ({_in_range_sql(metric, range_s, where)}) GROUP BY metric, labels, t"""
 
 
-def counter_rates_sql(metric: str, range_s: int, where: str = "TRUE", grid: str | None = None) -> str:
+def counter_rates_sql(metric: str, range_s: int, where: str = "TRUE", grid: str | None = None,
+                      rows: str | None = None) -> str:
+    """Counter increase and rate; ``rows`` may replace the grid join with any
+    relation of (metric, labels, t, ts, value, prev_ts, prev_value)."""
     return f"""
 WITH a AS (
   SELECT metric, labels, t, count(*) AS n, epoch_us(min(ts)) AS first_us, epoch_us(max(ts)) AS last_us,
          arg_min(value, ts) AS first, arg_max(value, ts) AS last,
          coalesce(sum(CASE WHEN prev_ts > t - INTERVAL {range_s} SECOND AND NOT isnan(value)
                             AND NOT isnan(prev_value) AND value < prev_value THEN prev_value END), 0) AS resets
-  FROM ({_in_range_sql(metric, range_s, where, grid)}) GROUP BY metric, labels, t HAVING count(*) >= 2),
+  FROM ({rows or _in_range_sql(metric, range_s, where, grid)}) GROUP BY metric, labels, t HAVING count(*) >= 2),
 b AS (SELECT *, last - first + resets AS delta, (last_us - first_us) / 1e6 AS span,
              (first_us - (epoch_us(t) - {range_s * 1_000_000})) / 1e6 AS head0, (epoch_us(t) - last_us) / 1e6 AS tail0
       FROM a),
@@ -392,3 +395,41 @@ SELECT cluster, m1, m2, m3,
             WHEN m1 >= 1 AND m2 >= 1 AND m3 >= 1 THEN 'successful' ELSE 'inconclusive' END AS verdict
 FROM m
 """
+
+
+def _is_nan(x: str) -> str:
+    """NaN test that also catches NaN bit patterns DuckDB's isnan misses."""
+    return f"(isnan({x}) OR CAST({x} AS VARCHAR) IN ('nan', '-nan'))"
+
+
+def _at_own_samples_sql(metric: str, range_s: int) -> str:
+    s = _series_sql(metric)
+    return f"""SELECT l.metric, l.labels, p.ts AS t, l.ts, l.value, l.prev_ts, l.prev_value
+      FROM ({s}) p JOIN ({s}) l ON l.metric = p.metric AND l.labels = p.labels
+       AND l.ts > p.ts - INTERVAL {range_s} SECOND AND l.ts <= p.ts"""
+
+
+_POD_KEYS = ", ".join(f"json_extract_string(labels, '$.\"{k}\"') AS {k}" for k in ("cluster", "namespace", "pod"))
+
+RIGHTSIZE_WORKLOADS_SQL = f"""
+WITH usage AS (
+  SELECT {_POD_KEYS}, 'memory' AS resource, value AS usage
+  FROM (SELECT DISTINCT ON (labels, ts) labels, ts, value FROM samples
+        WHERE metric = 'container_memory_working_set_bytes')
+  UNION ALL
+  SELECT {_POD_KEYS}, 'cpu', rate
+  FROM ({counter_rates_sql('container_cpu_usage_seconds_total', 300,
+                           rows=_at_own_samples_sql('container_cpu_usage_seconds_total', 300))})),
+req AS (
+  SELECT {_POD_KEYS}, json_extract_string(labels, '$."resource"') AS resource, avg(value) AS request
+  FROM (SELECT DISTINCT ON (labels, ts) labels, ts, value FROM samples
+        WHERE metric = 'kube_pod_container_resource_requests')
+  WHERE NOT {_is_nan("value")} GROUP BY ALL),
+agg AS (SELECT cluster, namespace, pod, resource, avg(usage) AS mean_usage, quantile_cont(usage, 0.95) AS p95
+        FROM usage WHERE NOT {_is_nan("usage")} GROUP BY ALL)
+SELECT a.cluster, a.namespace, a.pod, a.resource, {_ieee_ratio_sql('a.mean_usage', 'r.request')} AS efficiency,
+       {_ieee_ratio_sql('a.mean_usage', 'r.request')} < 0.2 AS low, a.p95, a.p95 * 1.5 AS suggested_request,
+       a.p95 * 3.0 AS limit_min, a.p95 * 4.5 AS limit_max
+FROM agg a JOIN req r ON r.cluster = a.cluster AND r.namespace = a.namespace AND r.pod = a.pod
+ AND r.resource = a.resource
+"""

@@ -43,3 +43,9 @@ POINT = [
 def test_point_reports_match_reference_sql(spark, request, which, name, job, sql):
     folder = request.getfixturevalue(which)
     assert assert_same(job(spark, folder), duck(folder), sql) > 0
+
+
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_rightsizing_matches_reference_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert assert_same(plans.rightsize_workloads(spark, folder), duck(folder), plans.RIGHTSIZE_WORKLOADS_SQL) > 0
