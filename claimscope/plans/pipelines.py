@@ -18,7 +18,7 @@ from claimscope.operators import quality, search, triage
 from claimscope.operators.intake import ingest_claims
 from claimscope.operators.series import Grid, label
 from claimscope.plans.claims import claims_clean_sql, fraud_signals_sql, stg_claims_sql
-from claimscope.session import new_work_dir
+from claimscope.session import checkpoint_root, new_work_dir
 from claimscope.sources import claims_io
 from claimscope.sources.tables import PLATFORM_TABLES, read_table
 
@@ -250,7 +250,10 @@ def incident_evidence(spark: SparkSession, tables_dir: str, start="2026-06-30T00
     """
     samples = read_table(spark, tables_dir, "samples")
     grid = Grid.of(start, end, step)
-    alerts = alert_ops.evaluate_alerts(samples, grid).where(F.col("state") == "firing")
+    # The firing rows feed two branches (latest time and the instances at
+    # it); checkpointing them evaluates the rule pack once.
+    checkpoint_root(spark)
+    alerts = alert_ops.evaluate_alerts(samples, grid).where(F.col("state") == "firing").checkpoint()
     last = alerts.groupBy("alert").agg(F.max("t").alias("t"))
     at_last = alerts.join(last, ["alert", "t"], "left_semi")
     w = Window.partitionBy("alert").orderBy(F.col("value").desc_nulls_last(), "labels")
