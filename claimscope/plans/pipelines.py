@@ -324,3 +324,32 @@ SELECT id, member_id, amount, description, status, created_at, claim_type,
             ELSE 'default' END AS partition
 FROM raw_claims
 """
+
+
+def quarter_of(ts: str) -> str:
+    """The ``YYYY_qN`` partition name of a UTC time."""
+    import datetime as _dt
+
+    t = _dt.datetime.fromisoformat(ts)
+    return f"{t.year}_q{(t.month - 1) // 3 + 1}"
+
+
+def pending_in_quarter(spark: SparkSession, tables_dir: str, start: str = "2026-04-01 00:00:00",
+                       end: str = "2026-07-01 00:00:00", out: str | None = None) -> DataFrame:
+    """Pending claims created in one quarter, read from the quarterly layout.
+
+    The claims are first laid out by quarter; the read then names the
+    quarter partition itself (Spark does not derive it from the time range),
+    so only that partition's files are listed and scanned, and the time
+    range prunes row groups inside it.
+    """
+    layout = repartition_claims_by_quarter(spark, tables_dir, out=out)
+    scoped = layout.where(F.col("partition") == quarter_of(start))
+    return claim_ops.pending_worklist(scoped, start, end)
+
+
+PENDING_IN_QUARTER_SQL = """
+SELECT id, member_id, claim_type, amount, created_at FROM raw_claims
+WHERE status = 'pending' AND id IS NOT NULL
+  AND created_at >= TIMESTAMPTZ '2026-04-01 00:00:00+00' AND created_at < TIMESTAMPTZ '2026-07-01 00:00:00+00'
+"""

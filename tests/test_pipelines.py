@@ -155,3 +155,13 @@ def test_jobs_match_reference_sql(spark, tables, odd_tables):
     for folder in (tables, odd_tables):
         for name, job, sql in REFERENCE:
             assert assert_same(job(spark, folder), duck(folder), sql) > 0, name
+
+
+def test_pending_in_quarter_reads_one_partition(spark, tables, odd_tables):
+    from oracle import assert_same, duck
+
+    for folder in (tables, odd_tables):
+        df = pipelines.pending_in_quarter(spark, folder, out=tempfile.mkdtemp(prefix="pq-"))
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(partition" in plan and "2026_q2" in plan
+        assert assert_same(df, duck(folder), pipelines.PENDING_IN_QUARTER_SQL) > 0
