@@ -16,6 +16,7 @@ from claimscope.operators import alerts as alert_ops
 from claimscope.operators import claims as claim_ops
 from claimscope.operators import quality, search, triage
 from claimscope.operators.intake import ingest_claims
+from claimscope.functions.terms import STOP_WORDS
 from claimscope.operators.series import Grid, label
 from claimscope.plans.claims import claims_clean_sql, fraud_signals_sql, stg_claims_sql
 from claimscope.session import checkpoint_root, new_work_dir
@@ -227,6 +228,7 @@ def claim_term_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_claims(spark: SparkSession, tables_dir: str, query: str = "follow-up consultations") -> DataFrame:
+    """Raw claims whose description holds every normalised term of ``query``."""
     raw = read_table(spark, tables_dir, "raw_claims")
     return search.search_claims(raw, query).select("id", "member_id", "claim_type", "amount", "description",
                                                    "status", "created_at")
@@ -353,3 +355,37 @@ SELECT id, member_id, claim_type, amount, created_at FROM raw_claims
 WHERE status = 'pending' AND id IS NOT NULL
   AND created_at >= TIMESTAMPTZ '2026-04-01 00:00:00+00' AND created_at < TIMESTAMPTZ '2026-07-01 00:00:00+00'
 """
+
+
+def _terms_sql(source: str) -> str:
+    """(rid, term) of a relation (rid, text): tokens, stop words, suffix rules."""
+    stop = ", ".join(f"'{w}'" for w in STOP_WORDS)
+    return f"""
+WITH tok AS (SELECT rid, unnest(regexp_extract_all(lower(coalesce(text, '')), '[\\p{{L}}\\p{{N}}]+')) AS w FROM ({source})),
+kept AS (SELECT rid, w FROM tok WHERE w NOT IN ({stop})),
+s1 AS (SELECT rid, CASE WHEN ends_with(w, 'sses') THEN regexp_replace(w, 'sses$', 'ss')
+                        WHEN ends_with(w, 'ies') THEN regexp_replace(w, 'ies$', 'i')
+                        WHEN ends_with(w, 'ss') THEN w
+                        WHEN ends_with(w, 's') AND length(w) > 3 THEN regexp_replace(w, 's$', '')
+                        ELSE w END AS p FROM kept),
+s2 AS (SELECT rid, CASE WHEN regexp_matches(p, '[aeiouy].*ing$') AND length(p) > 5 THEN regexp_replace(p, 'ing$', '')
+                        WHEN regexp_matches(p, '[aeiouy].*ed$') AND length(p) > 4 THEN regexp_replace(p, 'ed$', '')
+                        ELSE p END AS v FROM s1)
+SELECT DISTINCT rid, CASE WHEN regexp_matches(v, '[aeiou].*y$') THEN regexp_replace(v, 'y$', 'i') ELSE v END AS term
+FROM s2"""
+
+
+CLAIM_TERM_INDEX_SQL = f"""
+SELECT DISTINCT term, rid AS claim_id FROM ({_terms_sql("SELECT id AS rid, description AS text FROM raw_claims WHERE id IS NOT NULL")})
+"""
+
+SEARCH_QUERY = "follow-up consultations"
+
+SEARCH_CLAIMS_SQL = f"""
+WITH r AS (SELECT row_number() OVER () AS rid, * FROM raw_claims),
+t AS ({_terms_sql("SELECT rid, description AS text FROM r")}),
+q AS ({_terms_sql(f"SELECT 0 AS rid, '{SEARCH_QUERY}' AS text")}),
+hit AS (SELECT t.rid FROM t JOIN q ON q.term = t.term GROUP BY t.rid
+        HAVING count(*) = (SELECT count(*) FROM q) AND count(*) > 0)
+SELECT id, member_id, claim_type, amount, description, status, created_at FROM r WHERE rid IN (SELECT rid FROM hit)
+"""

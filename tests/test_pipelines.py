@@ -165,3 +165,11 @@ def test_pending_in_quarter_reads_one_partition(spark, tables, odd_tables):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "PartitionFilters: [isnotnull(partition" in plan and "2026_q2" in plan
         assert assert_same(df, duck(folder), pipelines.PENDING_IN_QUARTER_SQL) > 0
+
+
+def test_search_matches_reference_sql(spark, tables, odd_tables):
+    from oracle import assert_same, duck
+
+    for folder in (tables, odd_tables):
+        assert assert_same(pipelines.claim_term_index(spark, folder), duck(folder), pipelines.CLAIM_TERM_INDEX_SQL) > 0
+        assert assert_same(pipelines.search_claims(spark, folder), duck(folder), pipelines.SEARCH_CLAIMS_SQL) > 0
