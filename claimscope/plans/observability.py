@@ -203,3 +203,37 @@ e AS (SELECT unnest(from_json(results, '[{"policy":"VARCHAR","result":"VARCHAR",
 SELECT x.policy AS policy, count(*) AS failures, sum(coalesce(len(x.resources), 0)) AS resources
 FROM e WHERE x.result = 'fail' GROUP BY 1
 """
+
+_NONEMPTY = "coalesce(length({}), 0) > 0"
+
+VALIDATE_INVENTORY_SQL = f"""
+WITH p AS (SELECT DISTINCT ON (uid) * FROM cluster_objects WHERE kind = 'Pod'),
+f AS (
+  SELECT uid, cluster, namespace, name AS pod, coalesce(namespace, '') AS ns,
+         json_extract_string(labels, '$."team"') AS team, json_extract_string(labels, '$."cost-centre"') AS cc,
+         json_extract_string(labels, '$."app"') AS app,
+         json_extract_string(annotations, '$."kyverno.io/exempt"') AS exempt,
+         from_json(containers, '[{{"run_as_non_root":"BOOLEAN","limits":{{"cpu":"VARCHAR","memory":"VARCHAR"}}}}]') AS c,
+         from_json(volumes, '[{{"host_path":"VARCHAR"}}]') AS v
+  FROM p),
+g AS (
+  SELECT *, ns = 'claims-app' AND coalesce(app = 'db-migrator', false) AS migrator,
+         {_NONEMPTY.format('team')} AND {_NONEMPTY.format('cc')} AS labels_ok,
+         coalesce(list_bool_and(list_transform(c, lambda x: {_NONEMPTY.format('x.limits.cpu')}
+                                                  AND {_NONEMPTY.format('x.limits.memory')})), true) AS limits_ok,
+         coalesce(list_bool_and(list_transform(c, lambda x: coalesce(x.run_as_non_root, false))), true) AS root_ok,
+         NOT coalesce(list_bool_or(list_transform(v, lambda x: {_NONEMPTY.format('x.host_path')})), false) AS hp_ok
+  FROM f)
+SELECT uid, cluster, namespace, pod, 'require-labels' AS policy, 'check-team-label' AS rule,
+       CASE WHEN labels_ok THEN 'pass' ELSE 'fail' END AS result FROM g WHERE ns IN ('claims-app', 'default')
+UNION ALL
+SELECT uid, cluster, namespace, pod, 'require-resource-limits', 'check-container-limits',
+       CASE WHEN migrator THEN 'skip' WHEN limits_ok THEN 'pass' ELSE 'fail' END
+FROM g WHERE ns IN ('claims-app', 'default') AND coalesce(exempt, '') <> 'true'
+UNION ALL
+SELECT uid, cluster, namespace, pod, 'require-non-root', 'check-run-as-non-root',
+       CASE WHEN migrator THEN 'skip' WHEN root_ok THEN 'pass' ELSE 'fail' END FROM g WHERE ns = 'default'
+UNION ALL
+SELECT uid, cluster, namespace, pod, 'block-hostpath', 'no-hostpath-volumes',
+       CASE WHEN hp_ok THEN 'pass' ELSE 'fail' END FROM g
+"""
