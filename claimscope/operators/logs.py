@@ -49,7 +49,9 @@ def filter_logs(logs: DataFrame, labels: dict | None = None, any_of: Sequence[st
 def _json_lines(df: DataFrame) -> DataFrame:
     """Add ``_ok`` and ``_v``: whether the line is one JSON object, and its
     parse; both computed once per line in their own projection."""
-    parsed = rp.with_json_object(df, F.col("line"), "_j")
+    # Space, tab, CR and LF around a document are insignificant in JSON.
+    parsed = rp.with_json_object(df, F.col("line"), "_j",
+                                 lambda t: F.regexp_replace(t, r"^[ \t\r\n]+|[ \t\r\n]+$", ""))
     return parsed.withColumnRenamed("_j_ok", "_ok").withColumnRenamed("_j_v", "_v").drop("_j_text")
 
 
