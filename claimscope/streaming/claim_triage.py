@@ -64,3 +64,19 @@ def stream_claim_triage(spark: SparkSession, tables_dir: str, out: str | None =
     cols = ["claim_id", "member_id", "claim_type", "dead_letter", "decision"]
     return (spark.read.parquet(f"{out}/decisions").select(*cols)
             .unionByName(spark.read.parquet(f"{out}/dead_letters").select(*cols)))
+
+
+# Reference SQL: the final result of the stream over all events.
+_INVALID = "(c.id IS NULL OR c.member_id IS NULL OR c.amount IS NULL OR c.claim_type IS NULL OR c.amount <= 0)"
+
+STREAM_CLAIM_TRIAGE_SQL = f"""
+SELECT c.id AS claim_id, c.member_id, c.claim_type, {_INVALID} AS dead_letter,
+       CASE WHEN NOT {_INVALID} THEN
+         CASE WHEN p.member_id IS NULL THEN 'review'
+              WHEN NOT coalesce(list_contains(coalesce(p.covered_services, []), c.claim_type), false) THEN 'reject'
+              WHEN c.amount > p.annual_limit_eur THEN 'review'
+              WHEN c.amount > {HIGH_AMOUNT} THEN 'review'
+              ELSE 'approve' END
+       END AS decision
+FROM raw_claims c LEFT JOIN policies p ON p.member_id = c.member_id
+"""

@@ -47,3 +47,14 @@ def stream_log_rates(spark: SparkSession, tables_dir: str, out: str | None = Non
     run_available(start(stream_table(spark, tables_dir, "log_lines"), out, namespace=namespace, needle=needle))
     return latest_per_key(f"{out}/windows", spark, ["pod", "window_end"]).select(
         "pod", "window_end", "lines", "per_second")
+
+
+# Reference SQL: every window (w - 5 min, w] on whole minutes holding a line.
+STREAM_LOG_RATES_SQL = """
+WITH l AS (SELECT ts, json_extract_string(labels, '$."pod"') AS pod FROM log_lines
+           WHERE json_extract_string(labels, '$."namespace"') = 'default' AND contains(line, 'ERROR')),
+g AS (SELECT unnest(generate_series(date_trunc('minute', min(ts)), date_trunc('minute', max(ts)) + INTERVAL 6 MINUTE,
+                                    INTERVAL 1 MINUTE)) AS w FROM l)
+SELECT pod, w AS window_end, count(*) AS lines, count(*) / 300.0 AS per_second
+FROM l JOIN g ON l.ts > g.w - INTERVAL 5 MINUTE AND l.ts <= g.w GROUP BY pod, w
+"""

@@ -91,3 +91,13 @@ def test_alert_transitions_equal_batch_states(spark, tables):
         "labels", (F.col("t") + F.expr("INTERVAL 60 SECONDS")).alias("t"), F.lit("resolved").alias("transition"))
     want = _rows(pending.unionByName(firing).unionByName(resolved))
     assert _rows(streamed, ["labels", "t", "transition"]) == want and want
+
+
+def test_stream_results_match_reference_sql(spark, tables, odd_tables):
+    from oracle import assert_same, duck
+
+    for folder in (tables, odd_tables):
+        con = duck(folder)
+        assert assert_same(claim_triage.stream_claim_triage(spark, folder), con,
+                           claim_triage.STREAM_CLAIM_TRIAGE_SQL) > 0
+        assert assert_same(log_rates.stream_log_rates(spark, folder), con, log_rates.STREAM_LOG_RATES_SQL) > 0
