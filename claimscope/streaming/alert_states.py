@@ -110,3 +110,27 @@ def stream_alert_states(spark: SparkSession, tables_dir: str, start_time="2026-0
     grid = Grid.of(start_time, end_time, step)
     run_available(start(stream_table(spark, tables_dir, "samples"), grid, out))
     return spark.read.parquet(f"{out}/transitions")
+
+
+def _transitions_sql() -> str:
+    from claimscope.plans.alerts import BACKEND_DOWN_ALERTS_SQL
+    from claimscope.plans.metrics import GRID_END, GRID_START, GRID_STEP
+
+    step_us = GRID_STEP * 1_000_000
+    return f"""
+WITH s AS (SELECT *, (epoch_us(t) - epoch_us(TIMESTAMPTZ '{GRID_START}')) // {step_us} AS k
+           FROM ({BACKEND_DOWN_ALERTS_SQL})),
+n AS (SELECT *, lag(k) OVER w AS prev_k, lag(state) OVER w AS prev_state, lead(k) OVER w AS next_k
+      FROM s WINDOW w AS (PARTITION BY labels ORDER BY k))
+SELECT alert, labels, t, 'pending' AS transition FROM n WHERE prev_k IS NULL OR prev_k <> k - 1
+UNION ALL
+SELECT alert, labels, t, 'firing' FROM n
+WHERE state = 'firing' AND (coalesce(prev_state, '') <> 'firing' OR prev_k <> k - 1)
+UNION ALL
+SELECT alert, labels, t + INTERVAL {GRID_STEP} SECOND, 'resolved' FROM n
+WHERE state = 'firing' AND (next_k IS NULL OR next_k <> k + 1)
+  AND t < TIMESTAMPTZ '{GRID_END}'"""
+
+
+# Reference SQL: transitions of the batch BackendDown states on in-order input.
+STREAM_ALERT_STATES_SQL = _transitions_sql()

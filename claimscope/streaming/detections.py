@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.operators import security
+from claimscope.plans import observability
 from claimscope.session import new_work_dir
 from claimscope.streaming.common import run_available, stream_table
 
@@ -34,3 +35,18 @@ def stream_runtime_detections(spark: SparkSession, tables_dir: str, out: str | N
     out = out or new_work_dir(spark, "stream-detections")
     run_available(start(stream_table(spark, tables_dir, "runtime_events"), out))
     return spark.read.parquet(f"{out}/detections")
+
+
+def _every_delivery(sql: str, source: str) -> str:
+    """The batch rule SQL evaluated on every delivered event (copies included)."""
+    return sql.replace(f"WITH e AS (SELECT DISTINCT ON (uuid) * FROM {source}", f"WITH e AS (SELECT * FROM {source}")
+
+
+# Reference SQL: one row per delivered event and matching rule or policy.
+STREAM_RUNTIME_DETECTIONS_SQL = f"""
+SELECT uuid, ts, 'detection' AS source, rule AS name, priority AS level
+FROM ({_every_delivery(observability.DETECT_RUNTIME_THREATS_SQL, 'runtime_events')})
+UNION ALL
+SELECT uuid, ts, 'trace', policy, action
+FROM ({_every_delivery(observability.MATCH_TRACE_POLICIES_SQL, 'runtime_events')})
+"""

@@ -101,3 +101,14 @@ def test_stream_results_match_reference_sql(spark, tables, odd_tables):
         assert assert_same(claim_triage.stream_claim_triage(spark, folder), con,
                            claim_triage.STREAM_CLAIM_TRIAGE_SQL) > 0
         assert assert_same(log_rates.stream_log_rates(spark, folder), con, log_rates.STREAM_LOG_RATES_SQL) > 0
+
+
+def test_more_stream_results_match_reference_sql(spark, tables, odd_tables):
+    from oracle import assert_same, duck
+
+    for folder in (tables, odd_tables):
+        con = duck(folder)
+        assert assert_same(detections.stream_runtime_detections(spark, folder), con,
+                           detections.STREAM_RUNTIME_DETECTIONS_SQL) > 0
+        assert assert_same(alert_states.stream_alert_states(spark, folder), con,
+                           alert_states.STREAM_ALERT_STATES_SQL) > 0
