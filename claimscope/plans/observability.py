@@ -237,3 +237,55 @@ UNION ALL
 SELECT uid, cluster, namespace, pod, 'block-hostpath', 'no-hostpath-volumes',
        CASE WHEN hp_ok THEN 'pass' ELSE 'fail' END FROM g
 """
+
+_JSON_TRIM = r"regexp_replace(line, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')"
+
+
+def _json_lines_sql(where: str, cols: str) -> str:
+    """Lines of ``log_lines`` with ``j``: the trimmed line when it is one JSON object."""
+    return f"""SELECT {cols}, CASE WHEN json_valid(j0) AND starts_with(j0, '{{') THEN j0 END AS j
+      FROM (SELECT *, {_JSON_TRIM} AS j0 FROM log_lines WHERE {where})"""
+
+
+def _json_text(field: str) -> str:
+    return (f"CASE WHEN json_type(j, '$.{field}') = 'VARCHAR' THEN json_extract_string(j, '$.{field}') "
+            f"WHEN json_type(j, '$.{field}') <> 'NULL' THEN CAST(json_extract(j, '$.{field}') AS VARCHAR) END")
+
+
+def _json_string(field: str) -> str:
+    return f"CASE WHEN json_type(j, '$.{field}') = 'VARCHAR' THEN json_extract_string(j, '$.{field}') END"
+
+
+_NUMBER = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+
+PARSE_JSON_LOGS_SQL = f"""
+SELECT ts, pod, {_json_string('time')} AS time, {_json_string('level')} AS level, {_json_string('message')} AS message,
+       CAST(trunc(CAST(json_extract_string(j, '$.status') AS DOUBLE)) AS INTEGER) AS status
+FROM ({_json_lines_sql(_lab('namespace') + " = 'default'", "ts, " + _lab('pod') + " AS pod")})
+WHERE j IS NOT NULL AND json_type(j, '$.status') IN {_NUMBER}
+  AND CAST(json_extract_string(j, '$.status') AS DOUBLE) >= 500
+"""
+
+LOG_TIMELINE_SQL = f"""
+SELECT ts, pod, coalesce({_json_text('time')}, '') || ' [' || coalesce({_json_text('level')}, '') || '] '
+                || coalesce({_json_text('message')}, '') AS entry
+FROM ({_json_lines_sql(_lab('namespace') + " = 'default' AND " + _lab('app') + " = 'claims-backend' AND "
+                       f"ts >= TIMESTAMPTZ '{TIMELINE_START}+00' AND ts < TIMESTAMPTZ '{TIMELINE_END}+00'",
+                       "ts, " + _lab('pod') + " AS pod")})
+"""
+
+REQUEST_SUMMARY_SQL = f"""
+WITH r AS (
+  SELECT app, json_extract_string(j, '$.method') AS method, CAST(json_extract_string(j, '$.status') AS BIGINT) AS status,
+         CAST(json_extract_string(j, '$.duration_ms') AS DOUBLE) AS d
+  FROM ({_json_lines_sql(f"ts >= TIMESTAMPTZ '{WINDOW_START}+00' AND ts < TIMESTAMPTZ '{WINDOW_END}+00'",
+                         _lab('app') + " AS app")})
+  WHERE j IS NOT NULL AND json_type(j, '$.method') = 'VARCHAR' AND json_type(j, '$.status') IN ('BIGINT', 'UBIGINT')
+    AND json_type(j, '$.duration_ms') IN {_NUMBER}),
+s AS (SELECT app, count(*) AS requests, count(*) / 86400.0 AS rps,
+             count(*) FILTER (WHERE (method = 'GET' AND status <> 200) OR (method = 'POST' AND status >= 400))
+               / count(*) AS error_rate,
+             quantile_cont(d, 0.95) AS p95_ms, quantile_cont(d, 0.99) AS p99_ms
+      FROM r GROUP BY app)
+SELECT *, p95_ms < 30000 AND error_rate < 0.05 AS passed FROM s
+"""

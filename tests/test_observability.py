@@ -27,3 +27,17 @@ def test_matches_reference_sql(spark, request, which, name, job, sql):
 def test_inventory_matches_reference_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert assert_same(plans.validate_inventory(spark, folder), duck(folder), plans.VALIDATE_INVENTORY_SQL) > 0
+
+
+LOGS = [
+    ("parse_json_logs", plans.parse_json_logs, plans.PARSE_JSON_LOGS_SQL),
+    ("log_timeline", plans.log_timeline, plans.LOG_TIMELINE_SQL),
+    ("request_summary", plans.request_summary, plans.REQUEST_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", LOGS, ids=[c[0] for c in LOGS])
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_json_logs_match_reference_sql(spark, request, which, name, job, sql):
+    folder = request.getfixturevalue(which)
+    assert assert_same(job(spark, folder), duck(folder), sql) > 0
