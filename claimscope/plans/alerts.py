@@ -157,3 +157,49 @@ ROUTE_ALERTS_SQL = "\nUNION ALL\n".join(
     for sql in (POD_CRASH_LOOPING_ALERTS_SQL, HIGH_MEMORY_ALERTS_SQL, BACKEND_DOWN_ALERTS_SQL, VAULT_DOWN_ALERTS_SQL,
                 REPLICATION_LAG_ALERTS_SQL, DAG_FAILED_ALERTS_SQL, BACKUP_FAILED_ALERTS_SQL,
                 POLICY_VIOLATION_ALERTS_SQL))
+
+
+def _sum_instant_sql(metric: str) -> str:
+    return f"SELECT t, sum(value) AS value FROM ({instant_values_sql(metric)}) GROUP BY t"
+
+
+_PACK_ONLY = {
+    "VaultSealed": _states_sql(f"""
+SELECT labels, t, value FROM ({instant_values_sql('vault_core_unsealed')}) WHERE value = 0""",
+                               "VaultSealed", 60, "critical"),
+    "VaultHighErrorRate": _states_sql(f"""
+SELECT '{{}}' AS labels, t, {_ieee_ratio('err', 'total')} AS value FROM (
+  SELECT t, sum(CASE WHEN {label_sql('status')} = 'error' THEN rate END) AS err, sum(rate) AS total
+  FROM ({counter_rates_sql('vault_core_handle_request_count', 300)}) GROUP BY t)
+WHERE err IS NOT NULL AND NOT isnan({_ieee_ratio('err', 'total')}) AND {_ieee_ratio('err', 'total')} > 0.05""",
+                                      "VaultHighErrorRate", 300, "warning"),
+    "VaultLeaseCountHigh": _states_sql(f"""
+SELECT labels, t, value FROM ({instant_values_sql('vault_expire_num_leases')}) WHERE NOT isnan(value) AND value > 10000""",
+                                       "VaultLeaseCountHigh", 600, "warning"),
+    "VaultRaftNoLeader": _states_sql(f"""
+SELECT labels, t, value FROM ({instant_values_sql('vault_raft_leader_lastContact_mean')})
+WHERE NOT isnan(value) AND value > 1000""", "VaultRaftNoLeader", 120, "critical"),
+    "AirflowSchedulerNotRunning": _states_sql(f"""
+SELECT labels, t, value FROM ({instant_values_sql('airflow_scheduler_heartbeat')}) WHERE NOT isnan(value) AND value < 1""",
+                                              "AirflowSchedulerNotRunning", 300, "critical"),
+    "LLMDailyCostHigh": _states_sql(f"""
+SELECT '{{}}' AS labels, t, value FROM ({_sum_instant_sql('llm_cost_usd')}) WHERE NOT isnan(value) AND value > 50""",
+                                    "LLMDailyCostHigh", 300, "warning"),
+    "LLMHighRejectionRate": _states_sql(f"""
+SELECT '{{}}' AS labels, t, {_ieee_ratio('rej', 'total')} AS value FROM (
+  SELECT t, sum(CASE WHEN {label_sql('decision')} = 'reject' THEN increase ELSE 0 END) AS rej, sum(increase) AS total
+  FROM ({counter_rates_sql('llm_cost_usd', 3600)}) GROUP BY t)
+WHERE NOT isnan({_ieee_ratio('rej', 'total')}) AND {_ieee_ratio('rej', 'total')} > 0.3""",
+                                        "LLMHighRejectionRate", 600, "warning"),
+    "LLMCircuitBreakerTripped": _states_sql(f"""
+SELECT '{{}}' AS labels, t, value FROM ({_sum_instant_sql('llm_circuit_breaker_total')})
+WHERE NOT isnan(value) AND value > 0""", "LLMCircuitBreakerTripped", 60, "critical"),
+}
+
+EVALUATE_ALERTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({sql})" for sql in (
+        POD_CRASH_LOOPING_ALERTS_SQL, HIGH_MEMORY_ALERTS_SQL, BACKEND_DOWN_ALERTS_SQL, _PACK_ONLY["VaultSealed"],
+        VAULT_DOWN_ALERTS_SQL, _PACK_ONLY["VaultHighErrorRate"], _PACK_ONLY["VaultLeaseCountHigh"],
+        _PACK_ONLY["VaultRaftNoLeader"], DAG_FAILED_ALERTS_SQL, _PACK_ONLY["AirflowSchedulerNotRunning"],
+        REPLICATION_LAG_ALERTS_SQL, BACKUP_FAILED_ALERTS_SQL, POLICY_VIOLATION_ALERTS_SQL,
+        _PACK_ONLY["LLMDailyCostHigh"], _PACK_ONLY["LLMHighRejectionRate"], _PACK_ONLY["LLMCircuitBreakerTripped"]))

@@ -389,3 +389,12 @@ hit AS (SELECT t.rid FROM t JOIN q ON q.term = t.term GROUP BY t.rid
         HAVING count(*) = (SELECT count(*) FROM q) AND count(*) > 0)
 SELECT id, member_id, claim_type, amount, description, status, created_at FROM r WHERE rid IN (SELECT rid FROM hit)
 """
+
+# The weekly summary as DuckDB runs it over the same views.
+RUN_SQL_SQL = """
+SELECT t.decision, count(*) AS decisions, round(avg(CAST(t.confidence AS DOUBLE)), 3) AS avg_confidence,
+       sum(c.amount) AS claimed_amount
+FROM claim_triage t JOIN raw_claims c ON c.id = t.claim_id
+WHERE t.created_at >= TIMESTAMPTZ '2026-06-24 00:00:00+00' AND t.created_at < TIMESTAMPTZ '2026-07-01 00:00:00+00'
+GROUP BY t.decision
+"""

@@ -21,3 +21,17 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, name, job, sql):
     folder = request.getfixturevalue(which)
     assert assert_same(job(spark, folder), duck(folder), sql) > 0
+
+
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_rule_pack_matches_reference_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert assert_same(plans.evaluate_alerts(spark, folder), duck(folder), plans.EVALUATE_ALERTS_SQL) > 0
+
+
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_run_sql_matches_reference_sql(spark, request, which):
+    from claimscope.plans import pipelines
+
+    folder = request.getfixturevalue(which)
+    assert assert_same(pipelines.run_sql(spark, folder), duck(folder), pipelines.RUN_SQL_SQL) > 0
