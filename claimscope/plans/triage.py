@@ -162,3 +162,29 @@ SELECT date_trunc('hour', created_at) AS hour_start, count(*) AS decisions,
        count(*) FILTER (WHERE decision = 'review') / count(*) > 0.25 AS high_review
 FROM claim_triage WHERE created_at IS NOT NULL GROUP BY 1
 """
+
+RULE_TRIAGE_SQL = """
+WITH pend AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY created_at DESC NULLS LAST,
+                   amount DESC NULLS LAST, member_id DESC NULLS LAST, claim_type DESC NULLS LAST,
+                   description DESC NULLS LAST) AS rn
+                 FROM raw_claims WHERE status = 'pending' AND id IS NOT NULL) WHERE rn = 1),
+hist AS (
+  SELECT * FROM (SELECT *, CAST(timezone('UTC', created_at) AS DATE) AS d,
+                        row_number() OVER (PARTITION BY member_id ORDER BY CAST(timezone('UTC', created_at) AS DATE)
+                          DESC NULLS FIRST, created_at DESC NULLS FIRST, id DESC NULLS LAST, status DESC NULLS LAST,
+                          amount DESC NULLS LAST) AS pos
+                 FROM raw_claims WHERE member_id IS NOT NULL) WHERE pos <= 10),
+dup AS (
+  SELECT DISTINCT p.id FROM pend p JOIN hist h ON h.member_id = p.member_id
+  WHERE h.id <> p.id AND h.d = CAST(timezone('UTC', p.created_at) AS DATE)
+    AND h.claim_type = p.claim_type AND h.amount = p.amount)
+SELECT p.id AS claim_id,
+       CASE WHEN pol.member_id IS NULL THEN 'review'
+            WHEN NOT coalesce(list_contains(coalesce(pol.covered_services, []), p.claim_type), false) THEN 'reject'
+            WHEN p.amount > pol.annual_limit_eur THEN 'review'
+            WHEN p.amount > 5000 THEN 'review'
+            WHEN p.id IN (SELECT id FROM dup) THEN 'review'
+            ELSE 'approve' END AS decision
+FROM pend p LEFT JOIN policies pol ON pol.member_id = p.member_id
+"""

@@ -22,3 +22,9 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, name, job, sql):
     folder = request.getfixturevalue(which)
     assert assert_same(job(spark, folder), duck(folder), sql) > 0
+
+
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_rule_triage_matches_reference_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert assert_same(plans.rule_triage(spark, folder), duck(folder), plans.RULE_TRIAGE_SQL) > 0
