@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimscope.operators import alerts as ops
 from claimscope.plans.metrics import (
-    GRID_END, GRID_START, GRID_STEP, _grid_sql, counter_rates_sql, default_grid, instant_values_sql, label_sql,
+    GRID_END, GRID_START, GRID_STEP, grid_sql, counter_rates_sql, default_grid, instant_values_sql, label_sql,
     value_changes_sql,
 )
 from claimscope.sources.tables import read_table
@@ -124,7 +124,7 @@ FROM ({instant_values_sql('kube_deployment_status_replicas_available',
 WHERE value = 0""", "BackendDown", 60, "critical")
 
 VAULT_DOWN_ALERTS_SQL = _states_sql(f"""
-SELECT '{{}}' AS labels, g.t, 1.0 AS value FROM ({_grid_sql()}) g
+SELECT '{{}}' AS labels, g.t, 1.0 AS value FROM ({grid_sql()}) g
 WHERE NOT EXISTS (SELECT 1 FROM ({instant_values_sql('vault_core_unsealed')}) v WHERE v.t = g.t)""",
                                     "VaultDown", 120, "critical")
 

@@ -208,7 +208,7 @@ def approx_rightsize_workloads(spark: SparkSession, tables_dir: str, accuracy: i
 # ---------------------------------------------------------------------------
 # Reference SQL: grid points joined to the samples of their trailing range.
 
-def _grid_sql(start=GRID_START, end=GRID_END, step=GRID_STEP) -> str:
+def grid_sql(start=GRID_START, end=GRID_END, step=GRID_STEP) -> str:
     return (f"SELECT unnest(generate_series(TIMESTAMPTZ '{start}', TIMESTAMPTZ '{end}', "
             f"INTERVAL {int(step)} SECOND)) AS t")
 
@@ -226,7 +226,7 @@ def _series_sql(metric: str, where: str = "TRUE") -> str:
 
 
 def _in_range_sql(metric: str, range_s: int, where: str = "TRUE", grid: str | None = None) -> str:
-    return f"""SELECT l.*, g.t FROM ({_series_sql(metric, where)}) l JOIN ({grid or _grid_sql()}) g
+    return f"""SELECT l.*, g.t FROM ({_series_sql(metric, where)}) l JOIN ({grid or grid_sql()}) g
       ON l.ts > g.t - INTERVAL {range_s} SECOND AND l.ts <= g.t"""
 
 

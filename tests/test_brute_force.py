@@ -251,3 +251,22 @@ def test_member_claims_json(spark, request, which):
         # Raw rows may lack an id; the document then carries null.
         assert all((d["id"] is None or isinstance(d["id"], int)) and d["member_id"] == m for d in docs)
         assert all(set(d) == {"id", "member_id", "amount", "description", "status", "created_at"} for d in docs)
+
+
+def test_approx_rightsizing_within_band(spark, tables):
+    from claimscope.plans import metrics
+
+    exact = {tuple(r[:4]): r for r in metrics.rightsize_workloads(spark, tables).collect()}
+    approx = {tuple(r[:4]): r for r in metrics.approx_rightsize_workloads(spark, tables).collect()}
+    assert set(exact) == set(approx) and exact
+    usage, _ = metrics._usage_and_requests(spark, tables)
+    obs = {}
+    for r in usage.select("cluster", "namespace", "pod", "resource", "usage").collect():
+        obs.setdefault(tuple(r[:4]), []).append(r.usage)
+    for key, row in approx.items():
+        assert row.efficiency == exact[key].efficiency and row.low == exact[key].low
+        values = sorted(obs[key])
+        n = len(values)
+        ranks = [i for i, v in enumerate(values) if v == row.p95]
+        assert ranks and min(abs(i - 0.95 * n) for i in ranks) <= 0.01 * n + 1
+        assert math.isclose(row.suggested_request, 1.5 * row.p95) and math.isclose(row.limit_max, 3 * row.suggested_request)
