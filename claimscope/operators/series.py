@@ -130,7 +130,9 @@ def with_neighbours(samples: DataFrame) -> DataFrame:
     if "next_us" in samples.columns:
         return samples
     w = Window.partitionBy(*SERIES).orderBy("ts_us")
-    return (distinct_samples(samples)
+    # Hash-partitioning on the series once serves both the de-duplication
+    # (its keys include the series) and the window: one shuffle, not two.
+    return (distinct_samples(samples.repartition(*SERIES))
             .withColumn("ts_us", F.unix_micros("ts"))
             .withColumn("prev_us", F.lag("ts_us").over(w))
             .withColumn("prev_value", F.lag("value").over(w))

@@ -1,8 +1,9 @@
 """Runnable metric analyses: instant values, rates, quantiles, dashboards,
 service levels, cache hit rate, canary verdicts and rightsizing.
 
-Evaluation grids default to the whole collected day at one-minute steps;
-point-in-time reports default to noon of that day.
+Evaluation grids default to the whole collected day at one-minute steps.
+The service-level report defaults to noon of that day; the cache and canary
+reports default to the newest scrape of their metrics.
 """
 
 from __future__ import annotations
