@@ -188,3 +188,40 @@ SELECT p.id AS claim_id,
             ELSE 'approve' END AS decision
 FROM pend p LEFT JOIN policies pol ON pol.member_id = p.member_id
 """
+
+def _strip(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+_T = _strip("text")
+_INNER = _strip(f"regexp_replace(split_part(substr({_T}, 4), '```', 1), '^json', '')")
+_UNFENCED = f"CASE WHEN starts_with({_T}, '```') THEN {_INNER} ELSE {_T} END"
+
+PARSE_TRIAGE_REPLIES_SQL = f"""
+WITH u AS (SELECT reply_id, claim_id, text, {_UNFENCED} AS x FROM model_replies WHERE agent = 'triage'),
+c AS (SELECT *, CASE WHEN starts_with(x, '{{') THEN x
+                     WHEN regexp_matches(x, '\\{{[^{{}}]*\\}}') THEN regexp_extract(x, '\\{{[^{{}}]*\\}}')
+                     ELSE x END AS j0 FROM u),
+v AS (SELECT *, CASE WHEN starts_with(j0, '{{') AND json_valid(j0) THEN j0 END AS j FROM c),
+f AS (SELECT *,
+        CASE WHEN json_type(j, '$.decision') = 'VARCHAR' THEN json_extract_string(j, '$.decision') END AS d,
+        CASE WHEN json_type(j, '$.confidence') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+               THEN CAST(json_extract_string(j, '$.confidence') AS DOUBLE)
+             WHEN json_type(j, '$.confidence') = 'VARCHAR' THEN TRY_CAST(json_extract_string(j, '$.confidence') AS DOUBLE)
+        END AS c,
+        CASE WHEN json_type(j, '$.reason') = 'VARCHAR' THEN json_extract_string(j, '$.reason') END AS r
+      FROM v),
+e AS (SELECT *, CASE WHEN text IS NULL OR trim(text) = '' THEN 'empty response'
+                     WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'response is not a single JSON object'
+                     WHEN d IS NULL OR d NOT IN ('approve', 'review', 'reject')
+                       THEN 'decision must be approve, review or reject'
+                     WHEN c IS NULL OR isnan(c) OR c < 0 OR c > 1 THEN 'confidence must be a number in [0, 1]'
+                     WHEN r IS NULL THEN 'reason must be a string' END AS error FROM f)
+SELECT reply_id, claim_id, error IS NULL AS valid,
+       CASE WHEN error IS NULL THEN CASE WHEN c < 0.75 AND d <> 'review' THEN 'review' ELSE d END END AS decision,
+       CASE WHEN error IS NULL THEN c END AS confidence,
+       CASE WHEN error IS NULL THEN CASE WHEN c < 0.75 AND d <> 'review'
+                                         THEN '[confidence gate] original=' || d || ' — ' || r ELSE r END END AS reason,
+       error
+FROM e
+"""

@@ -28,3 +28,9 @@ def test_matches_reference_sql(spark, request, which, name, job, sql):
 def test_rule_triage_matches_reference_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert assert_same(plans.rule_triage(spark, folder), duck(folder), plans.RULE_TRIAGE_SQL) > 0
+
+
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_reply_parsing_matches_reference_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert assert_same(plans.parse_triage_replies(spark, folder), duck(folder), plans.PARSE_TRIAGE_REPLIES_SQL) > 0
