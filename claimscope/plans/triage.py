@@ -225,3 +225,34 @@ SELECT reply_id, claim_id, error IS NULL AS valid,
        error
 FROM e
 """
+
+
+def _str_list(field: str) -> str:
+    path = f"'$.{field}'"
+    return (f"CASE WHEN json_type(j, {path}) = 'ARRAY' AND coalesce(list_bool_and(list_transform("
+            f"CAST(json_extract(j, {path}) AS JSON[]), lambda e: json_type(e) = 'VARCHAR')), true) "
+            f"THEN CAST(from_json(json_extract(j, {path}), '[\"VARCHAR\"]') AS VARCHAR[]) END")
+
+
+def _str(field: str) -> str:
+    return f"CASE WHEN json_type(j, '$.{field}') = 'VARCHAR' THEN json_extract_string(j, '$.{field}') END"
+
+
+PARSE_ONCALL_HYPOTHESES_SQL = f"""
+WITH u AS (SELECT reply_id, alert_name, text, {_UNFENCED} AS x FROM model_replies WHERE agent = 'oncall'),
+c AS (SELECT *, CASE WHEN starts_with(x, '{{') THEN x
+                     WHEN regexp_matches(x, '(?s)\\{{.*\\}}') THEN regexp_extract(x, '(?s)\\{{.*\\}}')
+                     ELSE x END AS t FROM u),
+v AS (SELECT *, CASE WHEN starts_with(t, '{{') AND json_valid(t) THEN t END AS j FROM c)
+SELECT reply_id, alert_name,
+       coalesce(text IS NOT NULL AND j IS NOT NULL, false) AS parsed,
+       CASE WHEN text IS NULL THEN 'No text in response' WHEN j IS NOT NULL THEN {_str('summary')}
+            WHEN t = '' THEN 'No structured response' ELSE substr(t, 1, 200) END AS summary,
+       CASE WHEN text IS NULL THEN 'unknown' WHEN j IS NOT NULL THEN {_str('likely_cause')}
+            ELSE 'See summary — model returned unstructured output' END AS likely_cause,
+       CASE WHEN text IS NULL THEN [] WHEN j IS NOT NULL THEN {_str_list('evidence')} ELSE [] END AS evidence,
+       CASE WHEN text IS NULL THEN [] WHEN j IS NOT NULL THEN {_str_list('recommended_actions')}
+            ELSE ['Review raw model output', 'Investigate manually'] END AS recommended_actions,
+       CASE WHEN text IS NULL THEN 'medium' WHEN j IS NOT NULL THEN {_str('severity')} ELSE 'medium' END AS severity
+FROM v
+"""

@@ -34,3 +34,10 @@ def test_rule_triage_matches_reference_sql(spark, request, which):
 def test_reply_parsing_matches_reference_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert assert_same(plans.parse_triage_replies(spark, folder), duck(folder), plans.PARSE_TRIAGE_REPLIES_SQL) > 0
+
+
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_hypothesis_parsing_matches_reference_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert assert_same(plans.parse_oncall_hypotheses(spark, folder), duck(folder),
+                       plans.PARSE_ONCALL_HYPOTHESES_SQL) > 0
