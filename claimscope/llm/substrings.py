@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from claimscope.llm.words import NON_SPACE, gram_hashes, sliding_minimum, split_words, text_slices, word_hashes
 
-GRAM_WORDS = 6
+GRAM_WORDS = 5
 #: Super-k-mers of one minimiser that one bucket takes; beyond that its windows are dealt out by their own words.
 BUCKET_ROWS = 10_000
 _HIGH, _LOW = np.uint64(0xFFFFFFFF00000000), np.uint64(0xFFFFFFFF)
+#: Minimisers travel as 48 bits. Two that fall together only make a bucket fuller.
+_SHORT = np.uint64(16)
 
 
 def _super_kmers(window: int):
@@ -41,7 +43,7 @@ def _super_kmers(window: int):
                 end = np.flatnonzero(inside & ~same[1:]) + 1
                 doc = np.searchsorted(words.first, begin, "right") - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(grams[at[begin]].view(np.int64)), batch.column(0).take(pa.array(low + doc)),
+                    [pa.array((grams[at[begin]] >> _SHORT).view(np.int64)), batch.column(0).take(pa.array(low + doc)),
                      pa.array((begin - words.first[doc]).astype(np.int32)), pa.array((end - begin).astype(np.int32))], names=["minimiser", "id", "start", "windows"])
     return find
 
