@@ -25,6 +25,8 @@ BUCKET_ROWS = 10_000
 _HIGH, _LOW = np.uint64(0xFFFFFFFF00000000), np.uint64(0xFFFFFFFF)
 #: Minimisers travel as 48 bits. Two that fall together only make a bucket fuller.
 _SHORT = np.uint64(16)
+#: A place holds a super-k-mer's first word and, in so many low bits, its number of windows.
+_WINDOW_BITS = 16
 
 
 def _super_kmers(window: int):
@@ -44,7 +46,7 @@ def _super_kmers(window: int):
                 doc = np.searchsorted(words.first, begin, "right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array((grams[at[begin]] >> _SHORT).view(np.int64)), batch.column(0).take(pa.array(low + doc)),
-                     pa.array((begin - words.first[doc]).astype(np.int32)), pa.array((end - begin).astype(np.int32))], names=["minimiser", "id", "start", "windows"])
+                     pa.array((begin - words.first[doc] << _WINDOW_BITS) + end - begin)], names=["minimiser", "id", "place"])
     return find
 
 
@@ -56,7 +58,7 @@ def _packed(window: int):
                 words = (batch.column(1)[row].as_py() or "").encode().split()
                 key, out = batch.column(0)[row].as_py(), []
                 for m in batch.column(2)[row].as_py():
-                    begin, count, parts = m["start"], m["windows"], m["parts"]
+                    begin, count, parts = m["place"] >> _WINDOW_BITS, m["place"] & (1 << _WINDOW_BITS) - 1, m["parts"]
                     if parts == 1:
                         out.append((m["minimiser"], 0, begin, b" ".join(words[begin : begin + count + window - 1])))
                         continue
@@ -121,13 +123,13 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     Rows without an id have no place in the order and keep all their words; rows that repeat an id count as one place.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    first = (rows.groupBy(F.md5(F.coalesce("text", F.lit(""))).alias("digest")).agg(F.min("id").alias("id"))
+    first = (rows.groupBy(F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("digest")).agg(F.min("id").alias("id"))
              .where("id is not null").select("id").distinct())
     texts = rows.repartition("id")  # dealt out once, read by all three steps
-    found = texts.join(first, "id").select("id", "text").mapInArrow(_super_kmers(window), "minimiser long, id long, start int, windows int")
+    found = texts.join(first, "id").select("id", "text").mapInArrow(_super_kmers(window), "minimiser long, id long, place long")
     again = found.groupBy("minimiser").agg(F.count("*").alias("rows")).where("rows > 1")
     wanted = (found.join(again, "minimiser")
-              .groupBy("id").agg(F.collect_list(F.struct("minimiser", "start", "windows", F.ceil(F.col("rows") / BUCKET_ROWS).cast("int").alias("parts"))).alias("wanted")))
+              .groupBy("id").agg(F.collect_list(F.struct("minimiser", "place", F.ceil(F.col("rows") / BUCKET_ROWS).cast("int").alias("parts"))).alias("wanted")))
     packed = texts.join(wanted, "id").select("id", "text", "wanted").mapInArrow(_packed(window), "minimiser long, part int, id long, start int, words binary")
     repeats = (packed.repartition("minimiser", "part").sortWithinPartitions("minimiser", "part", "id", "start")
                .mapInArrow(_repeats(window), "id long, begin int, end int")
