@@ -8,7 +8,7 @@ from functools import lru_cache
 from itertools import islice
 
 #: Words whose ids one Python worker remembers (about 200 bytes each); then it starts over.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 1_600_000
 _BATCH = 256
 
 
