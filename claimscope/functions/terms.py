@@ -27,7 +27,7 @@ TOKEN = r"[\p{L}\p{N}]+"
 
 
 def _stem(t: Column) -> Column:
-    plural = (F.when(t.endswith("sses"), F.regexp_replace(t, "sses$", "ss"))
+    plural = (F.when(t.rlike("(ss|x|ch|sh)es$"), F.regexp_replace(t, "es$", ""))
               .when(t.endswith("ies"), F.regexp_replace(t, "ies$", "i"))
               .when(t.endswith("ss"), t)
               .when(t.endswith("s") & (F.length(t) > 3), F.regexp_replace(t, "s$", ""))
@@ -35,7 +35,11 @@ def _stem(t: Column) -> Column:
     verbal = (F.when(plural.rlike("[aeiouy].*ing$") & (F.length(plural) > 5), F.regexp_replace(plural, "ing$", ""))
               .when(plural.rlike("[aeiouy].*ed$") & (F.length(plural) > 4), F.regexp_replace(plural, "ed$", ""))
               .otherwise(plural))
-    return F.when(verbal.rlike("[aeiou].*y$"), F.regexp_replace(verbal, "y$", "i")).otherwise(verbal)
+    last = F.right(verbal, F.lit(1))
+    single = F.when((verbal != plural) & (last == F.substring(verbal, -2, 1)) & ~last.isin("l", "s", "z"),
+                    F.substring(verbal, F.lit(1), F.length(verbal) - 1)).otherwise(verbal)
+    return (F.when(single.rlike("[aeiou].*y$"), F.regexp_replace(single, "y$", "i"))
+            .when(F.length(single) > 3, F.regexp_replace(single, "e$", "")).otherwise(single))
 
 
 def normalised_terms(text: Column) -> Column:

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from claimscope.operators.series import (
     Grid, alert_states, counter_rates, ieee_divide, ieee_greater, instant_values, label, label_or_empty,
-    pair_series, select_series, value_changes, with_neighbours,
+    pair_series, select_series, value_changes,
 )
-from claimscope.session import checkpoint_root
 
 ALERT_COLUMNS = ("alert", "labels", "t", "value", "state", "severity")
 
@@ -150,7 +149,7 @@ def llm_daily_cost_high(samples: DataFrame, grid: Grid) -> DataFrame:
 
 
 def llm_high_rejection_rate(samples: DataFrame, grid: Grid) -> DataFrame:
-    """Share of rejected decisions among decisions costed in the last hour."""
+    """Share of rejected decisions in the last hour's growth of triage cost, the only series that names decisions."""
     r = counter_rates(select_series(samples, "llm_cost_usd"), grid, 3600).withColumn(
         "reject", F.when(label_or_empty("decision") == "reject", F.col("increase")).otherwise(0.0))
     agg = r.groupBy("t").agg(F.sum("reject").alias("rej"), F.sum("increase").alias("all"))
@@ -183,46 +182,18 @@ RULES = (
 )
 RULES_BY_NAME = {r.name: r for r in RULES}
 
-# Metrics each rule reads, so a rule pack scans and prepares only those.
-RULE_METRICS = {
-    "PodCrashLooping": ("kube_pod_container_status_restarts_total",),
-    "HighMemoryUsage": ("container_memory_working_set_bytes", "container_spec_memory_limit_bytes"),
-    "BackendDown": ("kube_deployment_status_replicas_available",),
-    "VaultSealed": ("vault_core_unsealed",),
-    "VaultDown": ("vault_core_unsealed",),
-    "VaultHighErrorRate": ("vault_core_handle_request_count",),
-    "VaultLeaseCountHigh": ("vault_expire_num_leases",),
-    "VaultRaftNoLeader": ("vault_raft_leader_lastContact_mean",),
-    "AirflowDAGFailed": ("airflow_dag_run_duration_success", "airflow_dag_run_duration_failed"),
-    "AirflowSchedulerNotRunning": ("airflow_scheduler_heartbeat",),
-    "PostgreSQLReplicationLagHigh": ("pg_replication_lag_seconds",),
-    "PostgresBackupFailed": ("kube_job_status_failed",),
-    "KyvernoViolationsIncreasing": ("kyverno_policy_results_total",),
-    "LLMDailyCostHigh": ("llm_cost_usd",),
-    "LLMHighRejectionRate": ("llm_cost_usd",),
-    "LLMCircuitBreakerTripped": ("llm_circuit_breaker_total",),
-}
-
 
 def evaluate_alerts(samples: DataFrame, grid: Grid, rules=RULES) -> DataFrame:
-    """All rules into one alert table, in one pass.
+    """All rules into one alert table.
 
-    The samples of the pack's metrics are de-duplicated and ordered per
-    series once, and that prepared table is checkpointed to the shared
-    checkpoint folder, so every rule reads it instead of re-deriving it (and
-    a lost executor re-reads files rather than recomputing the window). The
-    rules' active rows are unioned and the pending/firing state is computed
+    Every rule reads the samples through its own metric filter, which reaches
+    the Parquet scan. The rules' active rows are unioned and the pending/firing state is computed
     in a single window keyed by rule and series, with each rule's hold time
     as a column.
     """
-    metrics = sorted({m for r in rules for m in RULE_METRICS.get(r.name, ())})
-    known = all(r.name in RULE_METRICS for r in rules)
-    source = samples.where(F.col("metric").isin(*metrics)) if known else samples
-    checkpoint_root(samples.sparkSession)
-    prepared = with_neighbours(source).checkpoint()
     active = None
     for rule in rules:
-        df = rule.active(prepared, grid).select(
+        df = rule.active(samples, grid).select(
             F.lit(rule.name).alias("alert"), "labels", "t", F.col("value").cast("double").alias("value"),
             F.lit(rule.for_seconds * 1_000_000).cast("long").alias("_for_us"),
             F.lit(rule.severity).alias("severity"))

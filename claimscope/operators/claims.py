@@ -179,6 +179,12 @@ def member_recent_claims(claims: DataFrame, n: int = 100, status: str | None = N
             .select("member_id", "position", "id", "amount", "description", "status", "created_at"))
 
 
+def latest_member_rows(claims: DataFrame, n: int = 100) -> DataFrame:
+    """Whole rows of the latest ``n`` claims of every member."""
+    w = Window.partitionBy("member_id").orderBy(F.col("created_at").desc_nulls_first(), *_row_tie_break())
+    return claims.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+
+
 def top_active_members(claims: DataFrame, as_of, n: int = 1000, days: int = 30) -> DataFrame:
     """Members with the most claims where ``created_at > as_of - days``."""
     recent = claims.where(F.col("created_at") > _ts(as_of) - F.expr(f"INTERVAL {int(days)} DAYS"))

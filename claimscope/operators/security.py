@@ -116,9 +116,8 @@ def classify_audit_events(audit: DataFrame, policy: Sequence[AuditRule] = AUDIT_
     for rule in policy:
         m = _audit_rule_matches(rule)
         level = F.when(m, F.lit(rule.level)) if level is None else level.when(m, F.lit(rule.level))
-    return (audit.dropDuplicates(["auditID", "stage"])
-            .select("auditID", "stage", level.alias("level"))
-            .where(F.col("level") != "None"))
+    return (audit.select("auditID", "stage", level.alias("level"))
+            .where(F.col("level") != "None").dropDuplicates(["auditID", "stage"]))
 
 
 # --- kernel events ---------------------------------------------------------
@@ -204,12 +203,13 @@ def apply_detections(events: DataFrame, rules: Sequence[Detection], name_col: st
 
 
 def detect_runtime_threats(events: DataFrame) -> DataFrame:
-    return apply_detections(events.dropDuplicates(["uuid"]), runtime_rules(), "rule", "priority")
+    """Matches first, then copies are removed: only matches are shuffled."""
+    return apply_detections(events, runtime_rules(), "rule", "priority").dropDuplicates(["uuid", "rule"])
 
 
 def match_trace_policies(events: DataFrame) -> DataFrame:
-    scoped = events.where(F.col("namespace") == APP_NAMESPACE).dropDuplicates(["uuid"])
-    return apply_detections(scoped, trace_policies(), "policy", "action")
+    scoped = events.where(F.col("namespace") == APP_NAMESPACE)
+    return apply_detections(scoped, trace_policies(), "policy", "action").dropDuplicates(["uuid", "policy"])
 
 
 # --- cluster inventory -----------------------------------------------------

@@ -255,7 +255,7 @@ def histogram_quantile(buckets: DataFrame, q: float, by: tuple = ("service",)) -
     """Quantile from cumulative ``le`` buckets per group and t.
 
     ``buckets`` holds ``(*by, le, t, value)`` with ``le`` as text. Buckets are
-    made non-decreasing by a running maximum; the quantile is interpolated
+    made non-decreasing by a running maximum, which passes over NaN; the quantile is interpolated
     linearly inside the first bucket reaching ``q`` times the ``+Inf`` count.
     Each window partition holds one histogram, so it stays small.
     """
@@ -263,11 +263,11 @@ def histogram_quantile(buckets: DataFrame, q: float, by: tuple = ("service",)) -
     le = F.when(F.col("le") == "+Inf", F.lit(float("inf"))).otherwise(F.col("le").cast("double"))
     b = buckets.withColumn("le_num", le).where(F.col("le_num").isNotNull())
     w = Window.partitionBy(*keys).orderBy("le_num")
-    b = b.withColumn("cm", F.max("value").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    b = b.withColumn("cm", F.max(F.when(~F.isnan("value"), F.col("value"))).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     whole = Window.partitionBy(*keys)
     b = (b.withColumn("prev_le", F.lag("le_num", 1, 0.0).over(w))
-         .withColumn("prev_cm", F.lag("cm", 1, 0.0).over(w))
-         .withColumn("total", F.max(F.when(F.col("le_num") == float("inf"), F.col("cm"))).over(whole))
+         .withColumn("prev_cm", F.coalesce(F.lag("cm").over(w), F.lit(0.0)))
+         .withColumn("total", F.max(F.when((F.col("le_num") == float("inf")) & ~F.isnan("value") & (F.col("value") != 0), F.col("cm"))).over(whole))
          .withColumn("max_finite", F.max(F.when(F.col("le_num") != float("inf"), F.col("le_num"))).over(whole))
          .withColumn("rank", F.col("total") * F.lit(float(q))))
     hit = b.where(F.col("cm") >= F.col("rank"))
@@ -290,8 +290,9 @@ def pair_series(left: DataFrame, right: DataFrame, keys=("labels", "t")) -> Data
 
 
 def ieee_divide(num: Column, den: Column) -> Column:
-    """Division with IEEE results: ``x / 0`` is infinite and ``0 / 0`` NaN."""
-    return (F.when(den != 0, num / den)
+    """Division with IEEE results: ``x / 0`` is infinite and ``0 / 0`` NaN; NULL if either side is."""
+    return (F.when(num.isNull() | den.isNull(), F.lit(None))
+            .when(den != 0, num / den)
             .when(F.isnan(num) | F.isnan(den) | (num == 0), F.lit(float("nan")))
             .when(num > 0, F.lit(float("inf")))
             .otherwise(F.lit(float("-inf"))))

@@ -132,12 +132,14 @@ def rule_triage(context: DataFrame, high_amount: float = 5000.0) -> DataFrame:
                          & (h["claim_type"] == F.col("claim_type")) & (h["amount"] == F.col("amount")))
     decision = (F.when(~F.col("policy_found"), "review")
                 .when(~covered, "reject")
+                .when(F.col("amount").isNull(), "review")
                 .when(F.col("amount") > F.col("annual_limit_eur"), "review")
                 .when(F.col("amount") > F.lit(high_amount), "review")
                 .when(F.coalesce(duplicate, F.lit(False)), "review")
                 .otherwise("approve"))
     reason = (F.when(~F.col("policy_found"), "No policy found for member")
               .when(~covered, "Service not covered by plan")
+              .when(F.col("amount").isNull(), "Amount missing")
               .when(F.col("amount") > F.col("annual_limit_eur"), "Amount above annual limit")
               .when(F.col("amount") > F.lit(high_amount), "Amount above high-value threshold")
               .when(F.coalesce(duplicate, F.lit(False)), "Possible duplicate of an earlier claim")
@@ -301,44 +303,36 @@ def decision_drift(triage: DataFrame, reject_limit: float = 0.3, review_limit: f
 
 # --- model triage ----------------------------------------------------------
 
-def replay_conversations(context: DataFrame, replies: DataFrame, max_turns: int = MAX_TURNS,
-                         max_tokens: int = MAX_TOKENS) -> DataFrame:
-    """Decisions of recorded model conversations, with the circuit breaker.
+def replay_scorer(context: DataFrame, turns: DataFrame, max_turns: int = MAX_TURNS, max_tokens: int = MAX_TOKENS) -> DataFrame:
+    """Outcome of each claim of ``context`` with recorded answers (claim_id, turn, stop_reason, text, usage) as the scorer.
 
-    Each pending claim's triage replies are its conversation, in turn order.
-    Before each call, more than ``max_turns`` turns or more than
-    ``max_tokens`` tokens used so far trips the breaker (review, confidence
-    0, zero usage). Otherwise the last reply is validated and gated, and the
-    usage of all turns is summed.
+    An answer counts if those before it were neither final nor missing and stayed
+    within the limits. A final answer is validated and gated; otherwise the next turn trips the
+    breaker beyond a limit and is missing within them. ``recorded`` tells whether the claim has any answer.
     """
-    r = (replies.where((F.col("agent") == "triage") & F.col("claim_id").isNotNull())
-         .join(context.select("claim_id"), "claim_id", "left_semi"))
-    w = Window.partitionBy("claim_id").orderBy("turn", "reply_id")
-    used_before = F.coalesce(F.sum(F.col("input_tokens") + F.col("output_tokens"))
-                             .over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    calls = r.withColumn("_used_before", used_before).withColumn("_call", F.row_number().over(w))
-    tripped = (F.col("_call") > max_turns) | (F.col("_used_before") > max_tokens)
-    per_claim = calls.groupBy("claim_id").agg(
-        F.max_by(F.struct("text", "model", "created_at", "reply_id"), "_call").alias("last"),
-        F.max(tripped.cast("int")).alias("_tripped"),
-        F.sum("input_tokens").alias("input_tokens"), F.sum("output_tokens").alias("output_tokens"),
-        F.sum("latency_ms").alias("latency_ms"))
-    staged = with_decision(per_claim.select(
-        "claim_id", "_tripped", "input_tokens", "output_tokens", "latency_ms", F.col("last.text").alias("text"),
-        F.col("last.model").alias("model"), F.col("last.created_at").alias("created_at"),
-        F.col("last.reply_id").alias("reply_id")))
-    gd, gr = confidence_gate(F.col("d"), F.col("c"), F.col("r"))
-    trip = F.col("_tripped") == 1
+    w = Window.partitionBy("claim_id").orderBy("turn")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    final = F.col("stop_reason") == "end_turn"
+    tokens = F.col("input_tokens") + F.col("output_tokens")
+    used = (turns.join(context.select("claim_id"), "claim_id", "left_semi").withColumn("final", F.coalesce(final, F.lit(False)))
+            .withColumn("ended", F.coalesce(F.max("final").over(before), F.lit(False)))
+            .withColumn("spent", F.coalesce(F.sum(tokens).over(before), F.lit(0)))
+            .withColumn("asked", F.row_number().over(w) == F.col("turn"))
+            .withColumn("used", F.col("asked") & ~F.col("ended") & (F.col("turn") <= max_turns) & (F.col("spent") <= max_tokens)))
+    total = lambda c: F.coalesce(F.sum(F.when(F.col("used"), F.col(c))), F.lit(0)).cast("long").alias(c)
+    talks = used.groupBy("claim_id").agg(
+        F.coalesce(F.max(F.when(F.col("used"), F.col("final"))), F.lit(False)).alias("final"), F.count_if("used").alias("calls"),
+        F.max(F.when(F.col("used") & F.col("final"), F.col("text"))).alias("text"), *map(total, ("input_tokens", "output_tokens", "latency_ms")), F.lit(True).alias("recorded"))
+    all_claims = context.select("claim_id").join(talks, "claim_id", "left")
+    trip = F.coalesce(~F.col("final") & ((F.col("calls") >= max_turns) | (F.col("input_tokens") + F.col("output_tokens") > max_tokens)), F.lit(False))
+    staged = with_decision(all_claims.withColumn("tripped", trip))
+    decision, reason = confidence_gate(F.col("d"), F.col("c"), F.col("r"))
+    tripped, usage = F.col("tripped"), lambda c: F.when(F.col("tripped"), 0).otherwise(F.coalesce(c, F.lit(0))).cast("long").alias(c)
     return staged.select(
-        "claim_id", "reply_id",
-        F.when(trip, "review").otherwise(gd).alias("decision"),
-        F.when(trip, 0.0).otherwise(F.col("c")).alias("confidence"),
-        F.when(trip, BREAKER_REASON).otherwise(gr).alias("reason"),
-        F.when(trip, None).otherwise(F.col("error")).alias("error"),
-        "model",
-        F.when(trip, 0).otherwise(F.col("input_tokens")).cast("int").alias("input_tokens"),
-        F.when(trip, 0).otherwise(F.col("output_tokens")).cast("int").alias("output_tokens"),
-        F.col("latency_ms").cast("int").alias("latency_ms"), "created_at")
+        "claim_id", F.when(tripped, "tripped").when(F.col("error").isNull(), "decided").otherwise("invalid").alias("outcome"),
+        F.when(tripped, "review").otherwise(decision).alias("decision"), F.when(tripped, 0.0).otherwise(F.col("c")).alias("confidence"),
+        F.when(tripped, BREAKER_REASON).otherwise(reason).alias("reason"), *map(usage, ("input_tokens", "output_tokens", "latency_ms")),
+        F.when(~tripped, F.col("error")).alias("error"), F.coalesce("recorded", F.lit(False)).alias("recorded"))
 
 
 MODEL_RESULT_SCHEMA = ("claim_id long, text string, calls int, input_tokens int, output_tokens int, "
@@ -379,7 +373,7 @@ def model_triage(context: DataFrame, scorer_factory: Callable[[], Callable[[dict
                         break
                 out.append({"claim_id": row["claim_id"], "text": text, "calls": calls,
                             "input_tokens": 0 if tripped else tin, "output_tokens": 0 if tripped else tout,
-                            "latency_ms": latency, "tripped": tripped})
+                            "latency_ms": 0 if tripped else latency, "tripped": tripped})
             yield pd.DataFrame(out, columns=["claim_id", "text", "calls", "input_tokens", "output_tokens",
                                              "latency_ms", "tripped"])
 

@@ -84,7 +84,7 @@ def route_alerts(spark: SparkSession, tables_dir: str, start=GRID_START, end=GRI
 # Reference SQL: active rows per rule, then runs of consecutive evaluations.
 
 def _ieee_ratio(num: str, den: str) -> str:
-    return (f"CASE WHEN {den} <> 0 THEN {num} / {den} "
+    return (f"CASE WHEN {num} IS NULL OR {den} IS NULL THEN NULL WHEN {den} <> 0 THEN {num} / {den} "
             f"WHEN isnan({num}) OR isnan({den}) OR {num} = 0 THEN CAST('NaN' AS DOUBLE) "
             f"WHEN {num} > 0 THEN CAST('Infinity' AS DOUBLE) ELSE CAST('-Infinity' AS DOUBLE) END")
 

@@ -277,11 +277,16 @@ VALUE_CHANGES_SQL = value_changes_sql("airflow_dag_run_duration_failed", 600)
 
 
 def _ieee_ratio_sql(num: str, den: str) -> str:
-    return (f"CASE WHEN {den} <> 0 THEN {num} / {den} "
+    return (f"CASE WHEN {num} IS NULL OR {den} IS NULL THEN NULL WHEN {den} <> 0 THEN {num} / {den} "
             f"WHEN isnan({num}) OR isnan({den}) OR {num} = 0 THEN CAST('NaN' AS DOUBLE) "
             f"WHEN {num} > 0 THEN CAST('Infinity' AS DOUBLE) ELSE CAST('-Infinity' AS DOUBLE) END")
 
 
+def _is_nan(x: str) -> str:
+    """NaN test that also catches NaN bit patterns DuckDB's isnan misses."""
+    return f"(isnan({x}) OR CAST({x} AS VARCHAR) IN ('nan', '-nan'))"
+
+
 def latency_quantile_sql(q: float = 0.95) -> str:
     """(service, t, quantile) from the 5-minute bucket rates."""
     rates = counter_rates_sql("flask_http_request_duration_seconds_bucket", 300)
@@ -289,10 +294,10 @@ def latency_quantile_sql(q: float = 0.95) -> str:
 WITH b AS (SELECT {label_sql('service')} AS service, json_extract_string(labels, '$."le"') AS le, t,
                   sum(rate) AS value FROM ({rates}) GROUP BY 1, 2, 3),
 n AS (SELECT *, CASE WHEN le = '+Inf' THEN CAST('Infinity' AS DOUBLE) ELSE TRY_CAST(le AS DOUBLE) END AS le_num FROM b),
-c AS (SELECT *, max(value) OVER (PARTITION BY service, t ORDER BY le_num ROWS UNBOUNDED PRECEDING) AS cm
+c AS (SELECT *, max(CASE WHEN NOT {_is_nan('value')} THEN value END) OVER (PARTITION BY service, t ORDER BY le_num ROWS UNBOUNDED PRECEDING) AS cm
       FROM n WHERE le_num IS NOT NULL),
 d AS (SELECT *, coalesce(lag(le_num) OVER w, 0) AS prev_le, coalesce(lag(cm) OVER w, 0) AS prev_cm,
-             max(CASE WHEN le_num = CAST('Infinity' AS DOUBLE) THEN cm END) OVER (PARTITION BY service, t) AS total,
+             max(CASE WHEN le_num = CAST('Infinity' AS DOUBLE) AND NOT {_is_nan('value')} AND value <> 0 THEN cm END) OVER (PARTITION BY service, t) AS total,
              max(CASE WHEN le_num <> CAST('Infinity' AS DOUBLE) THEN le_num END)
                  OVER (PARTITION BY service, t) AS max_finite
       FROM c WINDOW w AS (PARTITION BY service, t ORDER BY le_num)),
@@ -398,11 +403,6 @@ FROM m
 """
 
 
-def _is_nan(x: str) -> str:
-    """NaN test that also catches NaN bit patterns DuckDB's isnan misses."""
-    return f"(isnan({x}) OR CAST({x} AS VARCHAR) IN ('nan', '-nan'))"
-
-
 def _at_own_samples_sql(metric: str, range_s: int) -> str:
     s = _series_sql(metric)
     return f"""SELECT l.metric, l.labels, p.ts AS t, l.ts, l.value, l.prev_ts, l.prev_value
@@ -434,3 +434,75 @@ SELECT a.cluster, a.namespace, a.pod, a.resource, {_ieee_ratio_sql('a.mean_usage
 FROM agg a JOIN req r ON r.cluster = a.cluster AND r.namespace = a.namespace AND r.pod = a.pod
  AND r.resource = a.resource
 """
+
+
+# ---------------------------------------------------------------------------
+# Sets of series
+
+def absent_series(spark: SparkSession, tables_dir: str, equal: dict | None = None, start=GRID_START, end=GRID_END, step=GRID_STEP) -> DataFrame:
+    """For every metric collected, the evaluation times at which none of its series reports."""
+    samples, grid = read_table(spark, tables_dir, "samples"), default_grid(start, end, step)
+    present = ts.instant_values(ts.select_series(samples, equal=equal), grid).select("metric", "t").distinct()
+    times = spark.range(0, grid.last_k + 1).select(grid.t_col(F.col("id")).alias("t"))  # bounded by the grid
+    every = samples.select("metric").distinct().crossJoin(F.broadcast(times))
+    return every.join(present, ["metric", "t"], "left_anti").withColumn("value", F.lit(1.0))
+
+
+def aggregate_series(spark: SparkSession, tables_dir: str, metric: str = "llm_cost_usd", by=("decision",), start=GRID_START, end=GRID_END,
+                     step=GRID_STEP) -> DataFrame:
+    """Count, sum, mean and smallest value of a metric's series per group of label values and time."""
+    values = instant_values(spark, tables_dir, metric, start, end, step)
+    names = F.struct(*[F.nullif(label_or_empty(k), F.lit("")).alias(k) for k in sorted(set(by))]) if by else None
+    labels = F.to_json(names, {"ignoreNullFields": "true"}) if by else F.lit("{}")
+    return values.groupBy(labels.alias("labels"), "t").agg(
+        F.count("*").alias("series"), F.sum("value").alias("total"), F.avg("value").alias("mean"), F.min("value").alias("lowest"))
+
+
+def with_partner(left: DataFrame, right: DataFrame, on) -> DataFrame:
+    """Rows of ``left`` (labels, t, value) for which ``right`` has a row at the same time with equal values of the labels ``on``."""
+    keys = [f"_k{i}" for i in range(len(on))]
+    keyed = lambda df: df.select("*", *[label_or_empty(name).alias(k) for name, k in zip(on, keys)])
+    return keyed(left).join(keyed(right).select("t", *keys), ["t", *keys], "left_semi").select("labels", "t", "value")
+
+
+def filled_with(left: DataFrame, right: DataFrame) -> DataFrame:
+    """``left``, and the rows of ``right`` (labels, t, value) whose label set ``left`` lacks at that time. Label sets are JSON text with sorted keys."""
+    columns = ["labels", "t", "value"]
+    return left.select(columns).unionByName(right.select(columns).join(left.select("labels", "t"), ["labels", "t"], "left_anti").select(columns))
+
+
+def vector_and(spark: SparkSession, tables_dir: str, start=GRID_START, end=GRID_END, step=GRID_STEP) -> DataFrame:
+    """Success gauges of workflows whose failure gauge changed within ten minutes."""
+    changed = value_changes(spark, tables_dir, "airflow_dag_run_duration_failed", 600, start, end, step).where("changes > 0")
+    return with_partner(instant_values(spark, tables_dir, "airflow_dag_run_duration_success", start, end, step), changed, ["dag_id"])
+
+
+def vector_or(spark: SparkSession, tables_dir: str, start=GRID_START, end=GRID_END, step=GRID_STEP) -> DataFrame:
+    """Circuit-breaker trips over all series, zero where none reports."""
+    grid = default_grid(start, end, step)
+    trips = instant_values(spark, tables_dir, "llm_circuit_breaker_total", start, end, step).groupBy("t").agg(F.sum("value").alias("value"))
+    zero = spark.range(0, grid.last_k + 1).select(F.lit("{}").alias("labels"), grid.t_col(F.col("id")).alias("t"), F.lit(0.0).alias("value"))
+    return filled_with(trips.withColumn("labels", F.lit("{}")), zero)
+
+
+ABSENT_SERIES_SQL = f"""
+SELECT m.metric, g.t, 1.0 AS value FROM (SELECT DISTINCT metric FROM samples) m, ({grid_sql()}) g
+WHERE NOT EXISTS (SELECT 1 FROM samples s WHERE s.metric = m.metric AND s.ts > g.t - INTERVAL 300 SECOND AND s.ts <= g.t)
+"""
+
+AGGREGATE_SERIES_SQL = f"""
+SELECT CASE WHEN d = '' THEN '{{}}' ELSE '{{"decision":' || to_json(d) || '}}' END AS labels, t, count(*) AS series,
+       sum(value) AS total, avg(value) AS mean, min(value) AS lowest
+FROM (SELECT {label_sql('decision')} AS d, t, value FROM ({instant_values_sql('llm_cost_usd')})) GROUP BY d, t
+"""
+
+VECTOR_AND_SQL = f"""
+SELECT s.labels, s.t, s.value FROM ({instant_values_sql('airflow_dag_run_duration_success')}) s WHERE EXISTS (
+  SELECT 1 FROM ({value_changes_sql('airflow_dag_run_duration_failed', 600)}) c
+  WHERE c.changes > 0 AND c.t = s.t AND {label_sql('dag_id').replace('labels', 'c.labels')} = {label_sql('dag_id').replace('labels', 's.labels')})
+"""
+
+VECTOR_OR_SQL = f"""
+SELECT '{{}}' AS labels, g.t, coalesce(v.value, 0) AS value FROM ({grid_sql()}) g
+LEFT JOIN (SELECT t, sum(value) AS value FROM ({instant_values_sql('llm_circuit_breaker_total')}) GROUP BY t) v ON v.t = g.t
+"""

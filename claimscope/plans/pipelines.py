@@ -9,6 +9,8 @@ which on a cluster is shared storage.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -67,8 +69,9 @@ def run_claims_etl(spark: SparkSession, source: DataFrame, ds: str, warehouse: s
     as_of = as_of or ds
     staged, raw = f"{warehouse}/staging/claims", f"{warehouse}/raw/claims"
     day = claims_io.extract_day(source, ds)
-    claims_io.write_day_partition(day, staged, ds)
-    claims_io.load_append(spark, staged, ds, raw, day.schema)
+    # A day that is empty now must not load what an earlier run staged for it.
+    if claims_io.write_day_partition(day, staged, ds) or not claims_io.path_exists(spark, raw):
+        claims_io.load_append(spark, staged, ds, raw, day.schema)
     stg = claim_ops.stg_claims(spark.read.parquet(raw))
     stg.createOrReplaceTempView("stg_claims")
     candidate = f"{warehouse}/candidates/{ds}-{_run_id()}"
@@ -104,7 +107,10 @@ def ingest_claim_submissions(spark: SparkSession, tables_dir: str, as_of: str =
     table and keep rejections with their reason."""
     raw = read_table(spark, tables_dir, "raw_claims")
     target = _out(spark, out, "intake")
-    result = ingest_claims(raw, raw.select("id").where(F.col("id").isNotNull()), as_of)
+    taken = raw.select("id").where(F.col("id").isNotNull())
+    if claims_io.path_exists(spark, f"{target}/claims"):
+        taken = taken.unionByName(spark.read.parquet(f"{target}/claims").select(F.col("claim_id").alias("id")))
+    result = ingest_claims(raw, taken, as_of)
     result.write.mode("overwrite").parquet(f"{target}/intake_results")
     written = spark.read.parquet(f"{target}/intake_results")
     (written.where("accepted").select("claim_id", "member_id", "amount", "description", "status", "created_at")
@@ -129,8 +135,8 @@ def reconcile_counts(spark: SparkSession, tables_dir: str, tables=PLATFORM_TABLE
     return out
 
 
-RETENTION = (("samples", "metrics", 7, "ts"), ("log_lines", "application_logs", 30, "ts"),
-             ("audit_log", "audit_logs", 90, "requestReceivedTimestamp"))
+RETENTION = (("samples", "metrics", 7, "ts"), ("log_lines", "application logs", 30, "ts"),
+             ("audit_log", "audit logs", 90, "requestReceivedTimestamp"))
 RETENTION_AS_OF = "2026-07-07 12:00:00"
 
 
@@ -172,36 +178,66 @@ def warm_member_cache(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_T
 
 # --- daily triage --------------------------------------------------------------
 
+TRIAGE_COLUMNS = ("claim_id", "decision", "confidence", "reason", "input_tokens", "output_tokens", "latency_ms")
+
+
+def _recorded_triage(spark: SparkSession, tables_dir: str, target: str) -> tuple[DataFrame, DataFrame]:
+    """Pending claims' contexts and the recorded scorer's outcomes, each computed once."""
+    context = triage.triage_context(read_table(spark, tables_dir, "raw_claims"), read_table(spark, tables_dir, "policies"))
+    run = f"{target}/runs/{_run_id()}"
+    context.write.parquet(f"{run}/context")
+    context = spark.read.parquet(f"{run}/context")
+    triage.replay_scorer(context, read_table(spark, tables_dir, "scorer_turns")).write.parquet(f"{run}/outcomes")
+    return context, spark.read.parquet(f"{run}/outcomes")
+
+
+def _record(outcomes: DataFrame, target: str) -> None:
+    """Append decisions to the audit table and invalid claims to the quarantine, once per claim."""
+    claims_io.append_new(outcomes.where("outcome <> 'invalid'").select(*TRIAGE_COLUMNS), f"{target}/claim_triage", "claim_id")
+    claims_io.append_new(outcomes.where("outcome = 'invalid'").select("claim_id", "error"), f"{target}/quarantine", "claim_id")
+
+
+def model_triage(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Triage every pending claim with the recorded scorer. A live scorer takes its place in
+    :func:`claimscope.operators.triage.model_triage`, which hands it each claim's context."""
+    target = _out(spark, out, "model-triage")
+    _, outcomes = _recorded_triage(spark, tables_dir, target)
+    _record(outcomes, target)
+    return outcomes.drop("error", "recorded")
+
+
 def claims_triage_daily(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Pending claims -> context -> model decision -> validation and gate ->
-    recorded decisions and usage metrics.
-
-    The model's answers are the recorded conversations in ``model_replies``
-    (replayed with the turn and token breaker); claims without a recorded
-    conversation are decided by the written rules. Decisions are appended
-    to the triage audit table once per claim and run; usage metrics of the
-    new decisions are written beside it. Returns the recorded decisions.
+    """Pending claims -> context -> decision -> validation and gate -> recorded decisions and usage metrics.
+
+    Claims with a recorded conversation get the model's decision, the others one by the
+    written rules. Decisions are appended to the triage audit table once per claim, invalid
+    answers go to a quarantine table, and usage metrics are written beside them.
     """
-    raw = read_table(spark, tables_dir, "raw_claims")
-    # The context feeds both the model and the rules branch; keep it rather
-    # than rebuilding the joins and history windows twice.
-    context = triage.triage_context(raw, read_table(spark, tables_dir, "policies")).persist()
-    replayed = triage.replay_conversations(context, read_table(spark, tables_dir, "model_replies"))
-    by_model = replayed.where(F.col("error").isNull()).select(
-        "claim_id", "decision", "confidence", "reason", "model", "input_tokens", "output_tokens", "latency_ms")
-    ruled = (triage.rule_triage(context.join(by_model.select("claim_id"), "claim_id", "left_anti"))
-             .select("claim_id", "decision", "confidence", "reason", F.lit("rules").alias("model"),
-                     F.lit(0).alias("input_tokens"), F.lit(0).alias("output_tokens"), F.lit(0).alias("latency_ms")))
-    decisions = (by_model.unionByName(ruled)
-                 .withColumn("confidence", F.round(F.col("confidence").cast("decimal(10,6)"), 3).cast("decimal(4,3)"))
-                 .withColumn("created_at", F.current_timestamp()))
     target = _out(spark, out, "triage")
-    audit = claims_io.append_new(decisions.withColumn("run_date", F.current_date()), f"{target}/claim_triage",
-                                 ["claim_id", "run_date"])
-    context.unpersist()
-    triage.decision_metrics(audit.withColumn("triage_id", F.col("claim_id"))).write.mode("overwrite").parquet(
-        f"{target}/usage_metrics")
-    return audit.drop("run_date")
+    context, outcomes = _recorded_triage(spark, tables_dir, target)
+    answered = outcomes.where("recorded")
+    zero = F.lit(0).cast("long")
+    ruled = triage.rule_triage(context.join(answered, "claim_id", "left_anti")).select(
+        "claim_id", "decision", "confidence", "reason", *[zero.alias(c) for c in TRIAGE_COLUMNS[4:]], F.lit("rules").alias("source"))
+    decided = (answered.where("outcome <> 'invalid'").select(*TRIAGE_COLUMNS, F.lit("model").alias("source")).unionByName(ruled)
+               .withColumn("cost_usd", triage.token_cost(F.col("input_tokens"), F.col("output_tokens"))))
+    claims_io.append_new(answered.where("outcome = 'invalid'").select("claim_id", "error"), f"{target}/quarantine", "claim_id")
+    audit = claims_io.append_new(decided, f"{target}/claim_triage", "claim_id")
+    (triage.decision_metrics(audit.withColumn("triage_id", F.col("claim_id")).withColumn("created_at", F.lit(None).cast("timestamp")))
+     .write.mode("overwrite").parquet(f"{target}/usage_metrics"))
+    return audit.select("claim_id", "source", *TRIAGE_COLUMNS[1:], "cost_usd")
+
+
+def undecided_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids of pending claims without any stored decision."""
+    pending = read_table(spark, tables_dir, "raw_claims").where("status = 'pending' and id is not null").select(F.col("id").alias("claim_id")).distinct()
+    return pending.join(read_table(spark, tables_dir, "claim_triage").select("claim_id"), "claim_id", "left_anti")
+
+
+UNDECIDED_CLAIMS_SQL = """
+SELECT DISTINCT id AS claim_id FROM raw_claims c WHERE status = 'pending' AND id IS NOT NULL
+AND NOT EXISTS (SELECT 1 FROM claim_triage t WHERE t.claim_id = c.id)
+"""
 
 
 # --- ad-hoc SQL and search ---------------------------------------------------------
@@ -328,25 +364,27 @@ FROM raw_claims
 """
 
 
-def quarter_of(ts: str) -> str:
-    """The ``YYYY_qN`` partition name of a UTC time."""
-    import datetime as _dt
-
-    t = _dt.datetime.fromisoformat(ts)
-    return f"{t.year}_q{(t.month - 1) // 3 + 1}"
+def quarters_between(start: str, end: str) -> list[str]:
+    """Names of the partitions that may hold times in [start, end): the quarters it touches, and ``default``."""
+    first, last = dt.datetime.fromisoformat(start), dt.datetime.fromisoformat(end) - dt.timedelta(microseconds=1)
+    numbers = range(first.year * 4 + (first.month - 1) // 3, last.year * 4 + (last.month - 1) // 3 + 1)
+    return [*(f"{n // 4}_q{n % 4 + 1}" for n in numbers), "default"]
 
 
 def pending_in_quarter(spark: SparkSession, tables_dir: str, start: str = "2026-04-01 00:00:00",
                        end: str = "2026-07-01 00:00:00", out: str | None = None) -> DataFrame:
-    """Pending claims created in one quarter, read from the quarterly layout.
+    """Pending claims created in a time window, read from the quarterly layout.
 
-    The claims are first laid out by quarter; the read then names the
-    quarter partition itself (Spark does not derive it from the time range),
-    so only that partition's files are listed and scanned, and the time
-    range prunes row groups inside it.
+    A layout already under ``out`` is used as it is; otherwise the claims are
+    first laid out there. The read names the partitions that the window
+    touches (Spark does not derive them from the time range) and the default one, so only
+    their files are scanned, and the time range prunes row groups inside them.
     """
-    layout = repartition_claims_by_quarter(spark, tables_dir, out=out)
-    scoped = layout.where(F.col("partition") == quarter_of(start))
+    if out and claims_io.path_exists(spark, f"{out.rstrip('/')}/claims/_SUCCESS"):
+        layout = spark.read.parquet(f"{out.rstrip('/')}/claims")
+    else:
+        layout = repartition_claims_by_quarter(spark, tables_dir, out=out)
+    scoped = layout.where(F.col("partition").isin(quarters_between(start, end)))
     return claim_ops.pending_worklist(scoped, start, end)
 
 
@@ -363,16 +401,18 @@ def _terms_sql(source: str) -> str:
     return f"""
 WITH tok AS (SELECT rid, unnest(regexp_extract_all(lower(coalesce(text, '')), '[\\p{{L}}\\p{{N}}]+')) AS w FROM ({source})),
 kept AS (SELECT rid, w FROM tok WHERE w NOT IN ({stop})),
-s1 AS (SELECT rid, CASE WHEN ends_with(w, 'sses') THEN regexp_replace(w, 'sses$', 'ss')
+s1 AS (SELECT rid, CASE WHEN regexp_matches(w, '(ss|x|ch|sh)es$') THEN regexp_replace(w, 'es$', '')
                         WHEN ends_with(w, 'ies') THEN regexp_replace(w, 'ies$', 'i')
                         WHEN ends_with(w, 'ss') THEN w
                         WHEN ends_with(w, 's') AND length(w) > 3 THEN regexp_replace(w, 's$', '')
                         ELSE w END AS p FROM kept),
-s2 AS (SELECT rid, CASE WHEN regexp_matches(p, '[aeiouy].*ing$') AND length(p) > 5 THEN regexp_replace(p, 'ing$', '')
+s2 AS (SELECT rid, p, CASE WHEN regexp_matches(p, '[aeiouy].*ing$') AND length(p) > 5 THEN regexp_replace(p, 'ing$', '')
                         WHEN regexp_matches(p, '[aeiouy].*ed$') AND length(p) > 4 THEN regexp_replace(p, 'ed$', '')
-                        ELSE p END AS v FROM s1)
-SELECT DISTINCT rid, CASE WHEN regexp_matches(v, '[aeiou].*y$') THEN regexp_replace(v, 'y$', 'i') ELSE v END AS term
-FROM s2"""
+                        ELSE p END AS v0 FROM s1),
+s3 AS (SELECT rid, CASE WHEN v0 <> p AND v0[-1] = v0[-2] AND v0[-1] NOT IN ('l', 's', 'z') THEN v0[:-2] ELSE v0 END AS v FROM s2)
+SELECT DISTINCT rid, CASE WHEN regexp_matches(v, '[aeiou].*y$') THEN regexp_replace(v, 'y$', 'i')
+                          WHEN length(v) > 3 THEN regexp_replace(v, 'e$', '') ELSE v END AS term
+FROM s3"""
 
 
 CLAIM_TERM_INDEX_SQL = f"""

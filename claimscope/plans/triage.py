@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimscope.operators import triage as ops
+from claimscope.session import new_work_dir
+from claimscope.sources.claims_io import append_new
 from claimscope.sources.tables import read_table
 
 # Default report time: the end of the last triaged day.
@@ -40,9 +43,17 @@ def rule_triage(spark: SparkSession, tables_dir: str, high_amount: float = 5000.
     return ops.rule_triage(triage_context(spark, tables_dir), high_amount).select("claim_id", "decision")
 
 
-def parse_triage_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.parse_triage_replies(_t(spark, tables_dir, "model_replies")).select(
-        "reply_id", "claim_id", "valid", "decision", "confidence", "reason", "error")
+def parse_triage_replies(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Validate and gate all triage replies; append valid decisions to the audit table and the others, with their error, to a quarantine table, once per reply."""
+    target = out or new_work_dir(spark, "triage-replies")
+    run = new_work_dir(spark, "parsed-replies")
+    ops.parse_triage_replies(_t(spark, tables_dir, "model_replies")).write.parquet(f"{run}/rows")
+    parsed = spark.read.parquet(f"{run}/rows")
+    rounded = F.round(F.col("confidence").cast("decimal(20,10)"), 3).cast("decimal(4,3)").alias("confidence")
+    append_new(parsed.where("valid").select("reply_id", "claim_id", "decision", rounded, "reason", "model", "input_tokens", "output_tokens", "latency_ms", "created_at"),
+               f"{target}/claim_triage", "reply_id")
+    append_new(parsed.where("not valid").select("reply_id", "claim_id", "error", "created_at"), f"{target}/quarantine", "reply_id")
+    return parsed.select("reply_id", "claim_id", "valid", "decision", "confidence", "reason", "error")
 
 
 def parse_oncall_hypotheses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,6 +193,7 @@ dup AS (
 SELECT p.id AS claim_id,
        CASE WHEN pol.member_id IS NULL THEN 'review'
             WHEN NOT coalesce(list_contains(coalesce(pol.covered_services, []), p.claim_type), false) THEN 'reject'
+            WHEN p.amount IS NULL THEN 'review'
             WHEN p.amount > pol.annual_limit_eur THEN 'review'
             WHEN p.amount > 5000 THEN 'review'
             WHEN p.id IN (SELECT id FROM dup) THEN 'review'

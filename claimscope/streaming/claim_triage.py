@@ -1,8 +1,8 @@
 """Streaming triage of claim events against the static policy table.
 
 Each event is validated, decided by the written rules, and written to one
-of two sinks: decisions or dead letters. A batch that dead-letters more than
-the alert threshold also writes an alert row.
+of two sinks: decisions or dead letters. Once more events than the alert
+threshold are dead-lettered in all, each batch that adds some writes an alert row.
 """
 
 from __future__ import annotations
@@ -46,7 +46,8 @@ def start(events: DataFrame, policies: DataFrame, out: str, trigger: dict | None
         write_batch(batch.where(~F.col("dead_letter")), f"{out}/decisions", batch_id)
         dead = batch.where(F.col("dead_letter"))
         write_batch(dead, f"{out}/dead_letters", batch_id)
-        alert = (dead.agg(F.count(F.lit(1)).alias("dead_letters"))
+        so_far = batch.sparkSession.read.parquet(f"{out}/dead_letters").where(F.col("batch_id") <= batch_id)
+        alert = (so_far.agg(F.count(F.lit(1)).alias("dead_letters"), F.max("batch_id").alias("last")).where(F.col("last") == batch_id)
                  .where(F.col("dead_letters") > DEAD_LETTER_ALERT_THRESHOLD)
                  .select(F.lit("ClaimEventsDeadLettered").alias("alert"), "dead_letters"))
         write_batch(alert, f"{out}/alerts", batch_id)

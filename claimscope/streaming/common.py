@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from claimscope.sources.tables import table_path, table_schema
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """A table as a stream of its files, in file order.
 
     The source path is a glob, which works both for a folder of arriving

@@ -1,16 +1,11 @@
 """Keep members' recent-claims documents and the status summary current as
 new claims stream in.
 
-Each micro-batch:
-
-1. appends its rows to a claims store partitioned by a hash bucket of the
-   member (in a folder of its own batch, so a replay overwrites itself);
-2. reads back only the buckets the batch touched, recomputes the documents
-   of the touched members and writes them as that batch's view version;
-3. adds the batch's per-status counts and sums to the previous summary
-   (both are additive), writing the new summary as that batch's version.
-
-The current view of a member is its newest version.
+Each micro-batch merges its rows into the latest claims of the members it
+touches and writes those lists and documents as their new version. It also writes its
+own counts and sums per status. All of it goes to a folder of the batch, so a replay
+overwrites itself. A member's newest version is current, and the summary
+is the sum over all batches.
 """
 
 from __future__ import annotations
@@ -18,50 +13,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.operators.claims import _ts, member_claims_json
+from claimscope.operators.claims import _ts, latest_member_rows, member_claims_json
 from claimscope.session import new_work_dir
 from claimscope.sources.claims_io import path_exists
 from claimscope.streaming.common import latest_per_key, run_available, stream_table, write_batch
 
-BUCKETS = 64
 AS_OF_TS = "2026-07-01 00:00:00"
-
-
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("member_id"), F.lit(BUCKETS))
+SUM_TYPE = "decimal(38,2)"
 
 
 def _summary_part(rows: DataFrame, as_of, days: int) -> DataFrame:
     recent = rows.where(F.col("created_at") > _ts(as_of) - F.expr(f"INTERVAL {int(days)} DAYS"))
-    return recent.groupBy("status").agg(F.count(F.lit(1)).alias("count"), F.sum("amount").alias("amount_sum"))
+    return recent.groupBy("status").agg(F.count(F.lit(1)).alias("count"), F.sum("amount").cast(SUM_TYPE).alias("amount_sum"))
+
+
+def _newest_lists(spark: SparkSession, path: str, batch_id: int, members: DataFrame) -> DataFrame:
+    """The stored latest claims of ``members`` before this batch."""
+    prior = spark.read.parquet(path).where(F.col("batch_id") < batch_id).join(members, "member_id", "left_semi")
+    newest = prior.groupBy("member_id").agg(F.max("batch_id").alias("batch_id"))
+    return prior.join(newest, ["member_id", "batch_id"]).drop("batch_id")
 
 
 def start(claims: DataFrame, out: str, n: int = 100, as_of=AS_OF_TS, days: int = 90, trigger: dict | None = None):
-    store, views, summary = f"{out}/claims_store", f"{out}/member_views", f"{out}/status_summary"
+    lists, views, summary = f"{out}/latest_claims", f"{out}/member_views", f"{out}/status_summary"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.withColumn("bucket", _bucket()).persist()
-        write_batch(rows, store, batch_id, ("bucket",))
-        touched = [r["bucket"] for r in rows.where(F.col("member_id").isNotNull())
-                   .select("bucket").distinct().collect()]
-        members = rows.where(F.col("member_id").isNotNull()).select("member_id").distinct()
-        seen = (spark.read.parquet(store)
-                .where((F.col("batch_id") <= batch_id) & F.col("bucket").isin(touched))
-                .drop("batch_id", "bucket"))
-        docs = member_claims_json(seen.join(members, "member_id", "left_semi"), n)
-        write_batch(docs, views, batch_id)
-        part = _summary_part(rows, as_of, days)
-        previous = None
-        if batch_id > 0 and path_exists(spark, summary):
-            prior = spark.read.parquet(summary).where(F.col("batch_id") < batch_id)
-            last = prior.agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                previous = prior.where(F.col("batch_id") == last).select("status", "count", "amount_sum")
-        merged = part if previous is None else part.unionByName(previous)
-        total = merged.groupBy("status").agg(F.sum("count").alias("count"), F.sum("amount_sum").alias("amount_sum"))
-        write_batch(total, summary, batch_id)
-        rows.unpersist()
+        batch.persist()
+        rows = batch.where(F.col("member_id").isNotNull())
+        if path_exists(spark, lists):
+            rows = rows.unionByName(_newest_lists(spark, lists, batch_id, rows.select("member_id").distinct()))
+        write_batch(latest_member_rows(rows, n), lists, batch_id)
+        write_batch(member_claims_json(spark.read.parquet(f"{lists}/batch_id={batch_id}"), n), views, batch_id)
+        write_batch(_summary_part(batch, as_of, days), summary, batch_id)
+        batch.unpersist()
 
     return (claims.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/_checkpoint")
             .trigger(**(trigger or {"availableNow": True})).start())
@@ -72,13 +57,18 @@ def current_views(spark: SparkSession, out: str) -> DataFrame:
 
 
 def current_summary(spark: SparkSession, out: str) -> DataFrame:
-    s = spark.read.parquet(f"{out}/status_summary")
-    last = s.agg(F.max("batch_id").alias("batch_id"))
-    return s.join(last, "batch_id", "left_semi").select(
-        "status", "count", F.coalesce(F.col("amount_sum"), F.lit(0)).cast("decimal(20,2)").alias("total_amount"))
+    parts = spark.read.parquet(f"{out}/status_summary")
+    return parts.groupBy("status").agg(F.sum("count").alias("count"), F.coalesce(F.sum("amount_sum"), F.lit(0)).cast("decimal(20,2)").alias("total_amount"))
 
 
 def stream_member_views(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     out = out or new_work_dir(spark, "stream-member-views")
     run_available(start(stream_table(spark, tables_dir, "raw_claims"), out))
     return current_views(spark, out)
+
+
+def stream_status_summary(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Claim count and total amount per status of the last 90 days, kept current by the same stream."""
+    out = out or new_work_dir(spark, "stream-status-summary")
+    run_available(start(stream_table(spark, tables_dir, "raw_claims"), out))
+    return current_summary(spark, out)
