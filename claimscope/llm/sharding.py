@@ -20,7 +20,7 @@ def _prefix(hashed: Column, bits: int | Column) -> Column:
 
 
 def assign_shards(docs: DataFrame, max_bytes: int = 8 << 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, n_bytes, shard, depth, shard_bytes, oversized) for each row of ``docs``.
+    """(id, n_bytes, hashed, shard, depth, shard_bytes, oversized) for each row of ``docs``.
 
     Rows are hashed by id and text. The directory starts with one bucket; a bucket
     over ``max_bytes`` of UTF-8 text splits on the next bit of the hash, and the others stay
@@ -41,17 +41,17 @@ def assign_shards(docs: DataFrame, max_bytes: int = 8 << 20, id_col: str = "doc_
         fitting = buckets.where((F.col("shard_bytes") <= max_bytes) | (F.col("least") == F.col("most"))).drop("least", "most")
         directory = stored(levels.select("fine", "depth", "shard").join(fitting, ["depth", "shard"])
                            .groupBy("fine").agg(F.min(F.struct("depth", "shard", "shard_bytes")).alias("bucket")), "directory")
-        done.append(fine.join(directory, "fine").select("id", "n_bytes", "bucket.*"))
+        done.append(fine.join(directory, "fine").select("id", "n_bytes", "hashed", "bucket.*"))
         rows = fine.join(directory, "fine", "left_anti").drop("fine")
         if bits == 64 or rows.isEmpty():
             break
         bits = min(64, bits + 2 * SPARE_BITS)
     return (reduce(DataFrame.unionByName, done)
-            .select("id", "n_bytes", "shard", "depth", "shard_bytes", (F.col("shard_bytes") > max_bytes).alias("oversized")))
+            .select("id", "n_bytes", "hashed", "shard", "depth", "shard_bytes", (F.col("shard_bytes") > max_bytes).alias("oversized")))
 
 
 def write_sharded(docs: DataFrame, path: str, max_bytes: int = 8 << 20, id_col: str = "doc_id", text_col: str = "text") -> None:
-    """Write ``docs`` as Parquet under ``path``, one folder ``shard=<prefix>`` for each shard."""
-    shards = assign_shards(docs, max_bytes, id_col, text_col).select(F.col("id").alias("_id"), F.concat(F.lit("h"), "shard").alias("shard")).distinct()
-    joined = docs.join(shards, F.col(id_col).eqNullSafe(F.col("_id"))).drop("_id")
+    """Write ``docs`` as Parquet under ``path``, one folder ``shard=h<prefix>`` for each shard."""
+    shards = assign_shards(docs, max_bytes, id_col, text_col).select(F.col("hashed").alias("_hashed"), F.concat(F.lit("h"), "shard").alias("shard")).distinct()
+    joined = docs.join(shards, F.xxhash64(id_col, text_col) == F.col("_hashed")).drop("_hashed")
     joined.repartition("shard").write.partitionBy("shard").parquet(path)

@@ -18,7 +18,7 @@ from claimscope.sources.tables import read_table
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` less the rows whose doc_id is in ``rejected`` (id); rows without one stay."""
-    return docs.join(rejected.select(F.col("id").alias("_id")), F.col("doc_id") == F.col("_id"), "left_anti")
+    return docs.join(rejected.select(F.col("id").alias("_rejected_id")), F.col("doc_id") == F.col("_rejected_id"), "left_anti")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
