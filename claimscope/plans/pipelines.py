@@ -279,40 +279,42 @@ EVIDENCE_LOOKBACK = "INTERVAL 10 MINUTES"
 
 def incident_evidence(spark: SparkSession, tables_dir: str, start="2026-06-30T00:00:00+00:00",
                       end="2026-07-01T00:00:00+00:00", step: int = 60) -> DataFrame:
-    """Per firing alert rule: its latest firing time, up to five firing
-    instances with their values, and up to twenty log lines of their
+    """Per incident, a gapless run of times at which a rule fires: when it began, up to five
+    instances firing then with their values, and up to twenty log lines of their
     namespaces from the ten minutes before.
 
-    There is one evidence row per rule, so the alert side of the log range
-    join is bounded by the size of the rule pack and is broadcast.
+    Rules and evaluation times bound the number of incidents. The log scan reads only the time
+    between the first and the last of them. Alerts without a namespace label have no log lines.
     """
     samples = read_table(spark, tables_dir, "samples")
     grid = Grid.of(start, end, step)
-    # The firing rows feed two branches (latest time and the instances at
-    # it); checkpointing them evaluates the rule pack once.
+    # The firing rows feed two branches; checkpointing them evaluates the rule pack once.
     checkpoint_root(spark)
     alerts = alert_ops.evaluate_alerts(samples, grid).where(F.col("state") == "firing").checkpoint()
-    last = alerts.groupBy("alert").agg(F.max("t").alias("t"))
-    at_last = alerts.join(last, ["alert", "t"], "left_semi")
-    w = Window.partitionBy("alert").orderBy(F.col("value").desc_nulls_last(), "labels")
-    instances = (at_last.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= EVIDENCE_INSTANCES)
+    before = F.lag("t").over(Window.partitionBy("alert").orderBy("t"))
+    began = (alerts.select("alert", "t").distinct().withColumn("before", before)
+             .where(F.col("before").isNull() | (F.unix_micros("t") - F.unix_micros("before") > grid.step_us)).select("alert", "t"))
+    w = Window.partitionBy("alert", "t").orderBy(F.col("value").desc_nulls_last(), "labels")
+    instances = (alerts.join(began, ["alert", "t"], "left_semi").withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= EVIDENCE_INSTANCES)
                  .groupBy("alert", "t", "severity")
                  .agg(F.sort_array(F.collect_list(F.struct("labels", "value"))).alias("instances"),
-                      F.collect_set(label("namespace")).alias("_ns")))
-    logs = read_table(spark, tables_dir, "log_lines").select("ts", label("namespace").alias("namespace"), "labels", "line")
+                      F.collect_set(label("namespace")).alias("_ns"))).checkpoint()
+    first, last = instances.agg(F.min("t"), F.max("t")).first()
+    logs = read_table(spark, tables_dir, "log_lines").where(
+        (F.col("ts") > F.lit(first) - F.expr(EVIDENCE_LOOKBACK)) & (F.col("ts") <= F.lit(last))).select(
+        "ts", label("namespace").alias("namespace"), "labels", "line")
     ev = F.broadcast(instances.select("alert", "t", F.explode("_ns").alias("namespace")))
     recent = logs.join(ev, (logs.namespace == ev.namespace) & (logs.ts > ev.t - F.expr(EVIDENCE_LOOKBACK))
-                       & (logs.ts <= ev.t)).select("alert", logs.ts, "labels", "line")
-    lw = Window.partitionBy("alert").orderBy(F.col("ts").desc(), "line")
+                       & (logs.ts <= ev.t)).select("alert", "t", logs.ts, "labels", "line")
+    lw = Window.partitionBy("alert", "t").orderBy(F.col("ts").desc(), "line")
     lines = (recent.withColumn("_rn", F.row_number().over(lw)).where(F.col("_rn") <= EVIDENCE_LINES)
-             .groupBy("alert").agg(F.sort_array(F.collect_list(F.struct("ts", "labels", "line")), False)
-                                   .alias("log_lines")))
-    return (instances.drop("_ns").join(lines, "alert", "left")
+             .groupBy("alert", "t").agg(F.sort_array(F.collect_list(F.struct("ts", "labels", "line")), False)
+                                        .alias("log_lines")))
+    return (instances.drop("_ns").join(lines, ["alert", "t"], "left")
             .withColumn("log_lines", F.coalesce("log_lines", F.array().cast(
                 "array<struct<ts:timestamp,labels:string,line:string>>"))))
 
 
-
 # ---------------------------------------------------------------------------
 # Reference SQL
 

@@ -157,13 +157,13 @@ def test_jobs_match_reference_sql(spark, tables, odd_tables):
             assert assert_same(job(spark, folder), duck(folder), sql) > 0, name
 
 
-def test_pending_in_quarter_reads_one_partition(spark, tables, odd_tables):
+def test_pending_in_quarter_prunes_partitions(spark, tables, odd_tables):
     from oracle import assert_same, duck
 
     for folder in (tables, odd_tables):
         df = pipelines.pending_in_quarter(spark, folder, out=tempfile.mkdtemp(prefix="pq-"))
         plan = df._jdf.queryExecution().executedPlan().toString()
-        assert "PartitionFilters: [isnotnull(partition" in plan and "2026_q2" in plan
+        assert "PartitionFilters: [partition" in plan and "IN (2026_q2,default)" in plan
         assert assert_same(df, duck(folder), pipelines.PENDING_IN_QUARTER_SQL) > 0
 
 
@@ -173,3 +173,82 @@ def test_search_matches_reference_sql(spark, tables, odd_tables):
     for folder in (tables, odd_tables):
         assert assert_same(pipelines.claim_term_index(spark, folder), duck(folder), pipelines.CLAIM_TERM_INDEX_SQL) > 0
         assert assert_same(pipelines.search_claims(spark, folder), duck(folder), pipelines.SEARCH_CLAIMS_SQL) > 0
+
+
+def test_pending_claims_from_any_window(spark, tables):
+    """An existing layout is reused, and every partition the window touches is read."""
+    from claimscope.plans import claims
+
+    out = tempfile.mkdtemp(prefix="pq-")
+    for start, end in (("2026-04-01", "2026-07-01"), ("2026-01-01", "2026-07-01"), ("2026-07-01", "2026-10-01"), ("2026-03-20", "2026-07-09"), ("2023-01-01", "2024-02-01")):
+        got = pipelines.pending_in_quarter(spark, tables, f"{start} 00:00:00", f"{end} 00:00:00", out=out)
+        want = claims.pending_worklist(spark, tables, f"{start} 00:00:00", f"{end} 00:00:00")
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_second_intake_never_reuses_ids(spark, small_tables):
+    out = tempfile.mkdtemp(prefix="intake-")
+    for _ in range(2):
+        pipelines.ingest_claim_submissions(spark, small_tables, out=out).count()
+    claims = spark.read.parquet(f"{out}/claims")
+    assert claims.count() == claims.select("claim_id").distinct().count() > 0
+
+
+def test_emptied_day_is_not_loaded_again(spark, small_tables):
+    source, out = pipelines.read_table(spark, small_tables, "raw_claims"), tempfile.mkdtemp(prefix="etl-")
+    pipelines.run_claims_etl(spark, source, "2026-06-30", out)
+    before = spark.read.parquet(f"{out}/raw/claims").count()
+    pipelines.run_claims_etl(spark, source.limit(0), "2026-06-30", out)
+    assert spark.read.parquet(f"{out}/raw/claims").count() == before > 0
+
+
+def test_undecided_claims_match_reference_sql(spark, tables, odd_tables):
+    from oracle import assert_same, duck
+
+    for folder in (tables, odd_tables):
+        assert assert_same(pipelines.undecided_claims(spark, folder), duck(folder), pipelines.UNDECIDED_CLAIMS_SQL) > 0
+
+
+def test_recorded_scorer_is_read_turn_by_turn(spark, tables):
+    """Against a plain reading of the conversations; a rerun appends no decision twice."""
+    out = tempfile.mkdtemp(prefix="triage-")
+    found = {r.claim_id: r for r in pipelines.model_triage(spark, tables, out).collect()}
+    answers = {(r.claim_id, r.turn): r for r in pipelines.read_table(spark, tables, "scorer_turns").collect()}
+    for claim, row in found.items():
+        turn, spent, used, outcome = 1, 0, [], None
+        while outcome is None:
+            answer = answers.get((claim, turn))
+            if turn > 6 or spent > 8000:
+                outcome = "tripped"
+            elif answer is None:
+                outcome = "invalid"
+            else:
+                used.append(answer)
+                spent += answer.input_tokens + answer.output_tokens
+                turn += 1
+                outcome = "final" if answer.stop_reason == "end_turn" else None
+        assert row.outcome == outcome or (outcome == "final" and row.outcome in ("decided", "invalid"))
+        usage = (0, 0, 0) if outcome == "tripped" else tuple(sum(getattr(a, c) for a in used) for c in ("input_tokens", "output_tokens", "latency_ms"))
+        assert (row.input_tokens, row.output_tokens, row.latency_ms) == usage
+    assert {r.outcome for r in found.values()} == {"decided", "invalid", "tripped"}
+    pipelines.model_triage(spark, tables, out).count()
+    audit = spark.read.parquet(f"{out}/claim_triage")
+    assert audit.count() == audit.select("claim_id").distinct().count() == sum(r.outcome != "invalid" for r in found.values())
+    daily = {r.claim_id: r for r in pipelines.claims_triage_daily(spark, tables).collect()}
+    talked = {c for c, _ in answers}
+    assert set(daily) == {c for c, r in found.items() if c not in talked or r.outcome != "invalid"}
+    assert all((r.source == "model") == (c in talked) and None not in (r.confidence, r.reason) for c, r in daily.items())
+
+
+def test_every_incident_has_evidence(spark, tables):
+    from claimscope.plans import alerts
+
+    found = pipelines.incident_evidence(spark, tables).collect()
+    firing = {}
+    for r in alerts.evaluate_alerts(spark, tables).where("state = 'firing'").select("alert", "t").distinct().collect():
+        firing.setdefault(r.alert, set()).add(r.t)
+    began = {(a, t) for a, times in firing.items() for t in times if t - dt.timedelta(minutes=1) not in times}
+    assert {(r.alert, r.t) for r in found} == began and len(found) == len(began) > len(firing)
+    assert all(1 <= len(r.instances) <= 5 and len(r.log_lines) <= 20 for r in found)
+    assert all(r.t - dt.timedelta(minutes=10) < x.ts <= r.t for r in found for x in r.log_lines)
+    assert any(r.log_lines for r in found)

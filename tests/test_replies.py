@@ -122,3 +122,34 @@ def test_gate_boundaries(spark):
     d, r = confidence_gate(F.col("d"), F.col("c"), F.col("r"))
     got = [tuple(x) for x in df.select(d, r).collect()]
     assert got == [("approve", "ok"), ("review", "[confidence gate] original=approve — ok"), ("review", "x")]
+
+
+def test_nested_objects_of_any_depth(spark):
+    # Made-up texts.
+    deep = '{"a":' * 50 + "1" + "}" * 50
+    texts = {deep: True, '{"a":1} ': True, deep + " and more": False, '{"a":1}{"b":2}': False, '{"a":1},{"b":2}': False, '{"a":1}]': False, "[1]": False, "": False, '{"a":"]}"}': True}
+    from pyspark.sql import functions as F
+
+    from claimscope.functions.replies import is_single_object
+
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", is_single_object(F.col("t")).alias("ok")).collect()
+    assert {r.t: r.ok for r in rows} == texts
+
+
+def test_replies_are_stored_once(spark, tables, tmp_path):
+    from claimscope.plans import triage
+
+    rows = triage.parse_triage_replies(spark, tables, str(tmp_path)).collect()
+    triage.parse_triage_replies(spark, tables, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/claim_triage").count() == sum(r.valid for r in rows) > 0
+    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == sum(not r.valid for r in rows) > 0
+
+
+def test_word_forms_meet(spark):
+    from pyspark.sql import functions as F
+
+    from claimscope.functions.terms import normalised_terms
+
+    pairs = [("prescribe", "prescribed"), ("dose", "dosing"), ("refer", "referred"), ("box", "boxes"), ("claim", "claims"), ("scan", "scanning"), ("fill", "filled"), ("study", "studies")]
+    rows = spark.createDataFrame(pairs, "a string, b string").select("a", (normalised_terms(F.col("a")) == normalised_terms(F.col("b"))).alias("same")).collect()
+    assert [r.a for r in rows if not r.same] == []

@@ -112,3 +112,47 @@ def test_more_stream_results_match_reference_sql(spark, tables, odd_tables):
                            detections.STREAM_RUNTIME_DETECTIONS_SQL) > 0
         assert assert_same(alert_states.stream_alert_states(spark, folder), con,
                            alert_states.STREAM_ALERT_STATES_SQL) > 0
+
+
+def _files(spark, tables, name, order, count):
+    """A table cut into files in time order, and a folder that they arrive in."""
+    source = tempfile.mkdtemp(prefix="stream-source-")
+    parts = read_table(spark, tables, name).withColumn("_n", F.ntile(count).over(Window.orderBy(order))).persist()
+    os.mkdir(f"{source}/{name}.parquet")
+
+    def arrive(numbers):
+        for k in numbers:
+            parts.where(F.col("_n") == k + 1).drop("_n").coalesce(1).write.parquet(f"{source}/{name}.parquet/part={k}")
+        return (spark.readStream.schema(read_table(spark, tables, name).schema).option("maxFilesPerTrigger", 1)
+                .option("recursiveFileLookup", "true").parquet(f"{source}/{name}.parquet"))
+
+    return arrive
+
+
+def test_member_views_over_many_batches_and_a_stop(spark, tables):
+    arrive, out = _files(spark, tables, "raw_claims", "created_at", 6), tempfile.mkdtemp(prefix="stream-views-")
+    for files in (range(4), range(4, 6)):
+        member_views.start(arrive(files), out).awaitTermination()
+    assert _rows(member_views.current_views(spark, out)) == _rows(claim_plans.member_claims_json(spark, tables))
+    assert _rows(member_views.current_summary(spark, out)) == _rows(claim_plans.status_summary(spark, tables))
+
+
+def test_other_streams_over_many_batches_and_a_stop(spark, tables):
+    arrive, out = _files(spark, tables, "raw_claims", "id", 4), tempfile.mkdtemp(prefix="stream-triage-")
+    policies = read_table(spark, tables, "policies")
+    for files in (range(2), range(2, 4)):
+        claim_triage.start(arrive(files), policies, out).awaitTermination()
+    dead = spark.read.parquet(f"{out}/dead_letters").count()
+    assert dead + spark.read.parquet(f"{out}/decisions").count() == read_table(spark, tables, "raw_claims").count()
+    assert spark.read.parquet(f"{out}/alerts").agg(F.max("dead_letters")).first()[0] == dead > 10
+
+    arrive, out = _files(spark, tables, "log_lines", "ts", 4), tempfile.mkdtemp(prefix="stream-rates-")
+    for files in (range(2), range(2, 4)):
+        log_rates.start(arrive(files), out).awaitTermination()
+    got = log_rates.latest_per_key(f"{out}/windows", spark, ["pod", "window_end"]).select("pod", "window_end", "lines", "per_second")
+    assert _rows(got) == _rows(log_rates.stream_log_rates(spark, tables))
+
+    arrive, out = _files(spark, tables, "runtime_events", "ts", 3), tempfile.mkdtemp(prefix="stream-events-")
+    for files in (range(2), range(2, 3)):
+        detections.start(arrive(files), out).awaitTermination()
+    assert _rows(spark.read.parquet(f"{out}/detections").distinct()) == _rows(detections.stream_runtime_detections(spark, tables).distinct())
