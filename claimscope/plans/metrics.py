@@ -485,6 +485,30 @@ def vector_or(spark: SparkSession, tables_dir: str, start=GRID_START, end=GRID_E
     return filled_with(trips.withColumn("labels", F.lit("{}")), zero)
 
 
+def vault_health(spark: SparkSession, tables_dir: str, start=GRID_START, end=GRID_END, step=GRID_STEP) -> DataFrame:
+    """Secrets-store panels: unsealed nodes, request rate and error share over all series, leases and leader contact per series."""
+    values = lambda metric: instant_values(spark, tables_dir, metric, start, end, step)
+    panel = lambda name, df: df.select(F.lit(name).alias("panel"), "labels", "t", "value")
+    rates = counter_rates(spark, tables_dir, "vault_core_handle_request_count", 300, start, end, step)
+    requests = rates.groupBy("t").agg(F.sum("rate").alias("value"), F.sum(F.when(label_or_empty("status") == "error", F.col("rate"))).alias("errors"))
+    over_all = lambda df: df.withColumn("labels", F.lit("{}"))
+    share = requests.where("errors is not null").withColumn("value", ts.ieee_divide(F.col("errors"), F.col("value")) * 100)
+    return (panel("unsealed_nodes", over_all(values("vault_core_unsealed").groupBy("t").agg(F.sum("value").alias("value"))))
+            .unionByName(panel("request_rate", over_all(requests))).unionByName(panel("error_percent", over_all(share)))
+            .unionByName(panel("active_leases", values("vault_expire_num_leases")))
+            .unionByName(panel("leader_contact_ms", values("vault_raft_leader_lastContact_mean"))))
+
+
+VAULT_HEALTH_SQL = f"""
+WITH r AS (SELECT t, sum(rate) AS total, sum(CASE WHEN {label_sql('status')} = 'error' THEN rate END) AS err
+           FROM ({counter_rates_sql('vault_core_handle_request_count', 300)}) GROUP BY t)
+SELECT 'unsealed_nodes' AS panel, '{{}}' AS labels, t, sum(value) AS value FROM ({instant_values_sql('vault_core_unsealed')}) GROUP BY t
+UNION ALL SELECT 'request_rate', '{{}}', t, total FROM r
+UNION ALL SELECT 'error_percent', '{{}}', t, {_ieee_ratio_sql('err', 'total')} * 100 FROM r WHERE err IS NOT NULL
+UNION ALL SELECT 'active_leases', labels, t, value FROM ({instant_values_sql('vault_expire_num_leases')})
+UNION ALL SELECT 'leader_contact_ms', labels, t, value FROM ({instant_values_sql('vault_raft_leader_lastContact_mean')})
+"""
+
 ABSENT_SERIES_SQL = f"""
 SELECT m.metric, g.t, 1.0 AS value FROM (SELECT DISTINCT metric FROM samples) m, ({grid_sql()}) g
 WHERE NOT EXISTS (SELECT 1 FROM samples s WHERE s.metric = m.metric AND s.ts > g.t - INTERVAL 300 SECOND AND s.ts <= g.t)

@@ -10,6 +10,7 @@ which on a cluster is shared storage.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -87,6 +88,29 @@ def run_claims_etl(spark: SparkSession, source: DataFrame, ds: str, warehouse: s
     return report
 
 
+def data_test_failures(spark: SparkSession, tables_dir: str, as_of: str = "2026-07-01") -> DataFrame:
+    """The items that fail the warehouse's data tests over the whole raw table, with the number of rows of each."""
+    stg = claim_ops.stg_claims(read_table(spark, tables_dir, "raw_claims"))
+    clean = claim_ops.claims_clean(stg)
+    signals = claim_ops.fraud_signals(clean, as_of)
+
+    def rows(test: str, failing: DataFrame, item: str | None, least: int = 1) -> DataFrame:
+        value = F.col(item).cast("string") if item else F.lit(None).cast("string")
+        return (failing.groupBy(value.alias("item")).agg(F.count("*").alias("occurrences")).where(F.col("occurrences") >= least)
+                .select(F.lit(test).alias("test"), "item", "occurrences"))
+
+    parts = [
+        rows("unique_claims_clean_claim_id", clean.where("claim_id is not null"), "claim_id", 2),
+        *[rows(f"not_null_claims_clean_{c}", clean.where(F.col(c).isNull()), "claim_id") for c in ("claim_id", "member_id", "claim_amount")],
+        rows("accepted_values_claims_clean_status", clean.where(~F.col("status").isin(*claim_ops.VALID_STATUSES)), "status"),
+        rows("unique_fraud_signals_member_id", signals.where("member_id is not null"), "member_id", 2),
+        rows("not_null_fraud_signals_member_id", signals.where("member_id is null"), None),
+        rows("assert_no_duplicate_claims", stg, "claim_id", 2),
+        rows("expression_claims_clean_claim_amount", clean.where("not claim_amount > 0"), "claim_id"),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _run_id() -> str:
     import uuid
 
@@ -347,6 +371,24 @@ def _etl_report_sql(ds: str = RUN_DATE) -> str:
 
 CLAIMS_ETL_DAILY_SQL = _etl_report_sql()
 
+
+def _failures_sql(as_of: str = "2026-07-01") -> str:
+    stg, clean, signals = stg_claims_sql("raw_claims"), claims_clean_sql("raw_claims"), fraud_signals_sql("raw_claims", as_of)
+    allowed = ", ".join(f"'{s}'" for s in claim_ops.VALID_STATUSES)
+    tests = [("unique_claims_clean_claim_id", "claim_id", clean, "claim_id IS NOT NULL", 2),
+             *[(f"not_null_claims_clean_{c}", "claim_id", clean, f"{c} IS NULL", 1) for c in ("claim_id", "member_id", "claim_amount")],
+             ("accepted_values_claims_clean_status", "status", clean, f"status NOT IN ({allowed})", 1),
+             ("unique_fraud_signals_member_id", "member_id", signals, "member_id IS NOT NULL", 2),
+             ("not_null_fraud_signals_member_id", "NULL", signals, "member_id IS NULL", 1),
+             ("assert_no_duplicate_claims", "claim_id", stg, "TRUE", 2),
+             ("expression_claims_clean_claim_amount", "claim_id", clean, "NOT claim_amount > 0", 1)]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS test, item, count(*) AS occurrences FROM (SELECT CAST({item} AS VARCHAR) AS item FROM ({table}) WHERE {where}) "
+        f"GROUP BY item HAVING count(*) >= {least}" for name, item, table, where, least in tests)
+
+
+DATA_TEST_FAILURES_SQL = _failures_sql()
+
 RECONCILE_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in PLATFORM_TABLES)
 

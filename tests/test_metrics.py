@@ -23,6 +23,7 @@ SETS = [
     ("absent_series", plans.absent_series, plans.ABSENT_SERIES_SQL),
     ("aggregate_series", plans.aggregate_series, plans.AGGREGATE_SERIES_SQL),
     ("vector_or", plans.vector_or, plans.VECTOR_OR_SQL),
+    ("vault_health", plans.vault_health, plans.VAULT_HEALTH_SQL),
 ]
 
 

@@ -209,6 +209,13 @@ def test_undecided_claims_match_reference_sql(spark, tables, odd_tables):
         assert assert_same(pipelines.undecided_claims(spark, folder), duck(folder), pipelines.UNDECIDED_CLAIMS_SQL) > 0
 
 
+def test_failing_items_match_reference_sql(spark, tables, odd_tables):
+    from oracle import assert_same, duck
+
+    for folder in (tables, odd_tables):
+        assert assert_same(pipelines.data_test_failures(spark, folder), duck(folder), pipelines.DATA_TEST_FAILURES_SQL) > 0
+
+
 def test_recorded_scorer_is_read_turn_by_turn(spark, tables):
     """Against a plain reading of the conversations; a rerun appends no decision twice."""
     out = tempfile.mkdtemp(prefix="triage-")
