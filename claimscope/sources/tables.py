@@ -17,6 +17,17 @@ PLATFORM_TABLES = (
 )
 
 
+#: Schemas of the tables that also arrive as streams, so that a stream can start on an empty folder.
+STREAMED = {
+    "raw_claims": "id long, member_id string, amount decimal(10,2), description string, status string, created_at timestamp, claim_type string",
+    "samples": "metric string, labels string, ts timestamp, value double",
+    "log_lines": "ts timestamp, labels string, line string",
+    "runtime_events": "uuid string, ts timestamp, evt_type string, namespace string, pod string, app string, container string, container_id string, "
+                      "user string, proc_name string, proc_path string, parent string, cmdline string, fd_name string, fd_type string, open_flags string, "
+                      "remote_ip string, server_port int, syscall_nr int",
+}
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -25,8 +36,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Lazy read of one table of the tables folder."""
     ensure_utc(spark)
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def table_schema(spark: SparkSession, tables_dir: str, name: str):
-    """Declared schema of a table, used to declare streaming sources."""
-    return read_table(spark, tables_dir, name).schema

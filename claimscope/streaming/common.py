@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimscope.sources.tables import table_path, table_schema
+from claimscope.session import ensure_utc
+from claimscope.sources.tables import STREAMED, table_path
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1000) -> DataFrame:
@@ -20,8 +21,8 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     The source path is a glob, which works both for a folder of arriving
     files and for a table stored as one file.
     """
-    schema = table_schema(spark, tables_dir, name)
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    ensure_utc(spark)
+    return (spark.readStream.schema(STREAMED[name]).option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(table_path(tables_dir, name) + "*"))
 
 

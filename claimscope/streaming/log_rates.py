@@ -41,12 +41,23 @@ def start(logs: DataFrame, out: str, trigger: dict | None = None, **params):
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+def current_windows(spark: SparkSession, out: str, range_s: int = 300, delay_s: int = 600) -> DataFrame:
+    """The newest count of each window, and whether it is ``closed``: no line that still counts can fall into it.
+
+    The newest window ends at most one range after the latest line, so the
+    watermark is at least a range and the delay before that end.
+    """
+    windows = latest_per_key(f"{out}/windows", spark, ["pod", "window_end"])
+    newest = windows.agg(F.max("window_end").alias("_newest"))
+    closed = F.unix_micros("window_end") <= F.unix_micros("_newest") - (range_s + delay_s) * 1_000_000
+    return windows.crossJoin(F.broadcast(newest)).select("pod", "window_end", "lines", "per_second", closed.alias("closed"))
+
+
 def stream_log_rates(spark: SparkSession, tables_dir: str, out: str | None = None, namespace: str = "default",
                      needle: str = "ERROR") -> DataFrame:
     out = out or new_work_dir(spark, "stream-log-rates")
     run_available(start(stream_table(spark, tables_dir, "log_lines"), out, namespace=namespace, needle=needle))
-    return latest_per_key(f"{out}/windows", spark, ["pod", "window_end"]).select(
-        "pod", "window_end", "lines", "per_second")
+    return current_windows(spark, out).drop("closed")
 
 
 # Reference SQL: every window (w - 5 min, w] on whole minutes holding a line.

@@ -31,6 +31,15 @@ def test_claim_triage_routes_every_event(spark, tables):
     assert bad.count() == invalid.count() > 0
 
 
+def test_streams_start_on_an_empty_folder(spark, tables, tmp_path):
+    from claimscope.sources.tables import STREAMED
+
+    for name in STREAMED:
+        assert stream_table(spark, tables, name).schema.simpleString() == read_table(spark, tables, name).schema.simpleString()
+    os.mkdir(f"{tmp_path}/raw_claims.parquet")
+    claim_triage.start(stream_table(spark, str(tmp_path), "raw_claims"), read_table(spark, tables, "policies"), f"{tmp_path}/out").awaitTermination()
+
+
 def test_claim_triage_restart_keeps_sinks_exact(spark, tables):
     out = tempfile.mkdtemp(dir=os.environ.get("TMPDIR", "/tmp"), prefix="stream-restart-")
     policies = read_table(spark, tables, "policies")
@@ -147,9 +156,12 @@ def test_other_streams_over_many_batches_and_a_stop(spark, tables):
     assert spark.read.parquet(f"{out}/alerts").agg(F.max("dead_letters")).first()[0] == dead > 10
 
     arrive, out = _files(spark, tables, "log_lines", "ts", 4), tempfile.mkdtemp(prefix="stream-rates-")
-    for files in (range(2), range(2, 4)):
-        log_rates.start(arrive(files), out).awaitTermination()
-    got = log_rates.latest_per_key(f"{out}/windows", spark, ["pod", "window_end"]).select("pod", "window_end", "lines", "per_second")
+    log_rates.start(arrive(range(2)), out).awaitTermination()
+    closed = set(_rows(log_rates.current_windows(spark, out).where("closed")))
+    log_rates.start(arrive(range(2, 4)), out).awaitTermination()
+    got = log_rates.current_windows(spark, out)
+    assert closed and closed <= set(_rows(got))  # later lines changed none of them
+    got = got.drop("closed")
     assert _rows(got) == _rows(log_rates.stream_log_rates(spark, tables))
 
     arrive, out = _files(spark, tables, "runtime_events", "ts", 3), tempfile.mkdtemp(prefix="stream-events-")
