@@ -48,11 +48,12 @@ def _transitions(grid: Grid, lookback_us: int, for_us: int, is_active):
         watermark_us = state.getCurrentWatermarkMs() * 1000
         horizon = min(last_grid_k, (watermark_us - start_us) // step_us) if watermark_us > 0 else -1
         out = []
-        k = last_k + 1
+        k, seen = last_k + 1, 0
         while k <= horizon:
             t_us = start_us + k * step_us
-            window = [v for ts, v in samples if t_us - lookback_us < ts <= t_us]
-            active = bool(window) and is_active(window[-1])
+            while seen < len(samples) and samples[seen][0] <= t_us:
+                seen += 1
+            active = seen > 0 and samples[seen - 1][0] > t_us - lookback_us and is_active(samples[seen - 1][1])
             if active:
                 if status == "inactive":
                     run_start, status = k, "pending"
