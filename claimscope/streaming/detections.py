@@ -8,6 +8,8 @@ output exactly-once across restarts.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +20,12 @@ from claimscope.streaming.common import run_available, stream_table
 
 
 def detections(events: DataFrame) -> DataFrame:
-    det = security.apply_detections(events, security.runtime_rules(), "name", "level").withColumn(
-        "source", F.lit("detection"))
-    trace = security.apply_detections(events.where(F.col("namespace") == security.APP_NAMESPACE),
-                                      security.trace_policies(), "name", "level").withColumn("source", F.lit("trace"))
-    return det.unionByName(trace).select("uuid", "ts", "source", "name", "level")
+    """One row per event and matching rule or policy, in a single pass over the events."""
+    in_app = F.col("namespace") == security.APP_NAMESPACE
+    policies = [replace(p, condition=in_app & p.condition) for p in security.trace_policies()]
+    found = security.apply_detections(events, [*security.runtime_rules(), *policies], "name", "level")
+    source = F.when(F.col("name").isin([p.name for p in policies]), "trace").otherwise("detection")
+    return found.select("uuid", "ts", source.alias("source"), "name", "level")
 
 
 def start(events: DataFrame, out: str, trigger: dict | None = None):
