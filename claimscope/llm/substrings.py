@@ -128,8 +128,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     texts = rows.repartition("id")  # dealt out once, read by all three steps
     found = texts.join(first, "id").select("id", "text").mapInArrow(_super_kmers(window), "minimiser long, id long, place long")
     again = found.groupBy("minimiser").agg(F.count("*").alias("rows")).where("rows > 1")
-    wanted = (found.join(again, "minimiser")
-              .groupBy("id").agg(F.collect_list(F.struct("minimiser", "place", F.ceil(F.col("rows") / BUCKET_ROWS).cast("int").alias("parts"))).alias("wanted")))
+    wanted = (found.join(again, "minimiser").select("id", "minimiser", "place", F.ceil(F.col("rows") / BUCKET_ROWS).cast("int").alias("parts"))
+              .repartition("id")  # flat rows take less room on the way than lists of a few
+              .groupBy("id").agg(F.collect_list(F.struct("minimiser", "place", "parts")).alias("wanted")))
     packed = texts.join(wanted, "id").select("id", "text", "wanted").mapInArrow(_packed(window), "minimiser long, part int, id long, start int, words binary")
     repeats = (packed.repartition("minimiser", "part").sortWithinPartitions("minimiser", "part", "id", "start")
                .mapInArrow(_repeats(window), "id long, begin int, end int")
