@@ -9,6 +9,8 @@ Everything runs as built-in column expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ IDENTIFIER = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{6,}+"
 CONTEXT_CHARS = 48
 ROUNDS, LEAST_SEEDS, TRUSTED = 3, 3, 0.8
 _NO_SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
+#: Matches that are dealt with at once in a long text.
+BLOCK_ITEMS = 512
 
 
 def _luhn(digits: Column) -> Column:
@@ -46,13 +50,46 @@ def _valid(kind: str, value: Column) -> Column:
     return F.length(digits).between(9, 15) if kind == "phone" else F.lit(True)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(items: Column) -> Column:
+    return _with(items, lambda all_items: F.transform(F.sequence(F.lit(0), F.floor(F.size(all_items) / BLOCK_ITEMS).cast("int")),
+                                                      lambda k: F.slice(all_items, k * BLOCK_ITEMS + 1, BLOCK_ITEMS)))
+
+
+def _running(items: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The number that ``step`` has reached, from 0, after each item. Each step copies the numbers so far, so they are
+    gathered in blocks: texts can have very many matches."""
+    def block(done: Column, part: Column) -> Column:
+        last = F.element_at(F.element_at(done, -1), -1)
+        return F.concat(done, F.array(F.aggregate(part, F.array(last), lambda numbers, x: F.concat(numbers, F.array(step(F.element_at(numbers, -1), x))))))
+
+    return F.flatten(F.transform(F.aggregate(_blocks(items), F.array(F.array(F.lit(0))), block), lambda part: F.slice(part, 2, BLOCK_ITEMS)))
+
+
+def _cuttings(text: Column, places: Column) -> Column:
+    """The parts of ``text`` from ``begin`` to ``end`` of each place, in ascending order. Finding a place takes as long as the text before
+    it, so each block first takes its own stretch of the text."""
+    def cut(part: Column) -> Column:
+        begin = F.get(part, F.lit(0))["begin"]
+        return _with(F.substring(text, begin + 1, F.element_at(part, -1)["end"] - begin),
+                     lambda stretch: F.transform(part, lambda x: F.substring(stretch, x["begin"] - begin + 1, x["end"] - x["begin"])))
+
+    return F.flatten(F.transform(F.filter(_blocks(places), lambda part: F.size(part) > 0), cut))
+
+
 def _spans(text: Column, kind: str, rank: int, sign: str, pattern: str) -> Column:
     """Leftmost non-overlapping matches with their places, from the lengths of the matches and of what lies between them."""
+    def placed(pieces: Column) -> Column:
+        ends = _running(pieces, lambda last, x: last + F.length(x["before"]) + F.length(x["value"]))
+        return F.transform(F.arrays_zip(pieces.alias("piece"), ends.alias("end")), lambda x: F.struct(
+            (x["end"] - F.length(x["piece"]["value"])).alias("start"), F.lit(rank).alias("rank"), x["end"].alias("end"), F.lit(kind).alias("kind"), x["piece"]["value"].alias("value")))
+
     values, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    ends = F.aggregate(F.arrays_zip(values.alias("value"), F.slice(between, 1, F.size(values)).alias("before")), F.array(F.lit(0)),
-                       lambda done, x: F.concat(done, F.array(F.element_at(done, -1) + F.length(x["before"]) + F.length(x["value"]))))
-    found = F.transform(F.arrays_zip(values.alias("value"), F.slice(ends, 2, F.size(values)).alias("end")), lambda x: F.struct(
-        (x["end"] - F.length(x["value"])).alias("start"), F.lit(rank).alias("rank"), x["end"].alias("end"), F.lit(kind).alias("kind"), x["value"].alias("value")))
+    found = _with(F.arrays_zip(values.alias("value"), F.slice(between, 1, F.greatest(F.size(between) - 1, F.lit(0))).alias("before")), placed)
     return F.when(text.contains(sign) if sign else text.rlike("[0-9]"), found).otherwise(F.array().cast(_NO_SPANS))
 
 
@@ -64,10 +101,24 @@ def known_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*[valid(k, *kind) for k, kind in enumerate(KINDS)]))
 
 
-def _context(text: Column, start: Column) -> Column:
-    """The two words before a place, in lower case; null if there are fewer."""
-    before = F.substring(text, F.greatest(start - CONTEXT_CHARS, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT_CHARS)))
-    return F.nullif(F.lower(F.regexp_extract(before, r"(?:^|\s)(\S+\s+\S+)\s+$", 1)), F.lit(""))
+def _with_context(text: Column, spans: Column) -> Column:
+    """Spans with the two words before them, in lower case; null if there are fewer."""
+    before = _cuttings(text, F.transform(spans, lambda x: F.struct(F.greatest(x["start"] - CONTEXT_CHARS, F.lit(0)).alias("begin"), x["start"].alias("end"))))
+    return F.transform(F.arrays_zip(spans.alias("span"), before.alias("before")), lambda x: x["span"].withField(
+        "context", F.nullif(F.lower(F.regexp_extract(x["before"], r"(?:^|\s)(\S+\s+\S+)\s+$", 1)), F.lit(""))))
+
+
+def _apart(others: Column, known: Column) -> Column:
+    """Those of ``others`` that overlap no known span. Neither these nor those before them may reach into it, nor it into the next one."""
+    is_known = lambda x: x["rank"] < len(KINDS)
+
+    def free(spans: Column) -> Column:
+        reach = _running(spans, lambda last, x: F.when(is_known(x), F.greatest(last, x["end"])).otherwise(last))
+        rows = F.arrays_zip(spans.alias("span"), reach.alias("reach"), F.slice(spans, 2, F.greatest(F.size(spans), F.lit(1))).alias("next"))
+        return F.filter(rows, lambda x: ~is_known(x["span"]) & (x["reach"] <= x["span"]["start"])
+                        & ~F.coalesce(is_known(x["next"]) & (x["next"]["start"] < x["span"]["end"]), F.lit(False)))
+
+    return F.transform(_with(F.array_sort(F.concat(known, others)), free), lambda x: x["span"])
 
 
 def _discovered(rows: DataFrame) -> DataFrame:
@@ -88,10 +139,28 @@ def _discovered(rows: DataFrame) -> DataFrame:
 def _analysed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     others = _spans(text, "id", len(KINDS), "", IDENTIFIER)
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.lit(0), text).alias("key"), text.alias("text"), known_spans(text).alias("known"), others.alias("others"))
-    free = F.filter("others", lambda x: (F.length(F.regexp_replace(x["value"], "[^0-9]", "")) >= 3) & ~F.exists("known", lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"])))
-    placed = lambda spans: F.transform(spans, lambda x: x.withField("context", _context(F.col("text"), x["start"])))
-    return rows.select("id", "key", placed(F.col("known")).alias("known"), placed(free).alias("others"))
+    # The one-row generators keep the optimizer from copying a search into every expression that uses its result.
+    found = F.inline(F.array(F.struct(text.alias("text"), known_spans(text).alias("places"), others.alias("words"))))
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.lit(0), text).alias("key"), found)
+    numbered = F.filter("words", lambda x: F.length(F.regexp_replace(x["value"], "[^0-9]", "")) >= 3)
+    rows = rows.select("id", "key", "text", "places", F.explode(F.array(_apart(numbered, F.col("places")))).alias("free"))
+    return rows.select("id", "key", _with_context(F.col("text"), F.col("places")).alias("known"), _with_context(F.col("text"), F.col("free")).alias("others"))
+
+
+def _masked(text: Column, spans: Column) -> Column:
+    """``text`` with the spans, sorted by start, replaced by their kinds; where spans overlap, the first one counts."""
+    def cuts(found: Column) -> Column:
+        reach = _running(found, lambda last, x: F.when(x["start"] >= last, x["end"]).otherwise(last))
+        rows = F.arrays_zip(found.alias("span"), F.slice(F.concat(F.array(F.lit(0)), reach), 1, F.size(found)).alias("begin"))
+        return F.transform(F.filter(rows, lambda x: x["span"]["start"] >= x["begin"]),
+                           lambda x: F.struct(x["begin"].alias("begin"), x["span"]["start"].alias("end"), x["span"]["end"].alias("next"), x["span"]["kind"].alias("kind")))
+
+    def joined(places: Column) -> Column:
+        pieces = F.transform(F.arrays_zip(places.alias("place"), _cuttings(text, places).alias("before")), lambda x: F.concat(x["before"], F.lit("<"), x["place"]["kind"], F.lit(">")))
+        rest = F.coalesce(F.get(F.slice(places, -1, 1), F.lit(0))["next"], F.lit(0))
+        return F.concat(F.array_join(pieces, ""), F.substring(text, rest + 1, F.length(text)))
+
+    return _with(_with(spans, cuts), joined)
 
 
 def find_private(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -115,10 +184,7 @@ def mask_private(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     text = F.col(text_col)
     joined = docs.join(extra, F.xxhash64(F.lit(0), F.coalesce(text, F.lit(""))) == F.col("_key"), "left")
     spans = F.array_sort(F.concat(known_spans(text), F.coalesce("_extra", F.array().cast(_NO_SPANS))))
-    masked = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), lambda done, x: F.when(x["start"] < done["at"], done).otherwise(F.struct(
-        x["end"].alias("at"), F.concat(done["out"], F.substring(text, done["at"] + 1, x["start"] - done["at"]), F.lit("<"), x["kind"], F.lit(">")).alias("out"))),
-        lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
-    return joined.withColumn(text_col, F.when(text.isNotNull(), masked)).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return joined.withColumn(text_col, F.when(text.isNotNull(), _masked(text, spans))).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def span_list(spans: Column) -> Column:

@@ -138,3 +138,23 @@ def test_slices_cover_long_and_null_texts():
     parts = list(text_slices(pa.array(["a" * 50, None, "", "b" * 3, "c" * 9]), max_bytes=10))
     assert [k for low, high, *_ in parts for k in range(low, high)] == [*range(5)]
     assert b"".join(d.tobytes() for *_, d, _ in parts) == b"a" * 50 + b"bbb" + b"c" * 9
+
+
+def test_texts_with_very_many_matches(spark):
+    # Invented numbers and addresses.
+    rng = random.Random(7)
+    parts = ["10.0.0.{}", "+49 170 {}55501", "a{}@mail.example", "4111 1111 1111 1111", "é", "ref-{}77", "no.{}", "1.2.3.4.5.6.7.8", "x@y.z@w.v", "\n"]
+    docs = [(n, " ".join(rng.choice(parts).format(rng.randint(0, 300)) for _ in range(n))) for n in (0, 1, 511, 512, 513, 3000)]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in pii.mask_private(df).collect()}
+    found = {r.id: r for r in pii.find_private(df).collect()}
+    for key, text in docs:
+        known = [(s.start, s.end, s.kind) for s in found[key].known]
+        assert ",".join(f"{k}:{a}:{b}" for a, b, k in known) == plain.private(text)[-1]
+        out, at = "", 0
+        for s in found[key].spans:
+            assert text[s.start : s.end] == s.value
+            assert s.kind != "id" or not any(a < s.end and s.start < b for a, b, _ in known)
+            if s.start >= at:
+                out, at = f"{out}{text[at:s.start]}<{s.kind}>", s.end
+        assert masked[key] == out + text[at:]
