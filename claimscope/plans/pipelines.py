@@ -303,32 +303,33 @@ EVIDENCE_LOOKBACK = "INTERVAL 10 MINUTES"
 
 def incident_evidence(spark: SparkSession, tables_dir: str, start="2026-06-30T00:00:00+00:00",
                       end="2026-07-01T00:00:00+00:00", step: int = 60) -> DataFrame:
-    """Per incident, a gapless run of times at which a rule fires: when it began, up to five
-    instances firing then with their values, and up to twenty log lines of their
-    namespaces from the ten minutes before.
+    """Per incident, the series of a rule that start firing at the same time: when that was, up to five
+    of them with their values, and up to twenty log lines of their namespaces from the ten minutes before.
 
     Rules and evaluation times bound the number of incidents. The log scan reads only the time
     between the first and the last of them. Alerts without a namespace label have no log lines.
     """
     samples = read_table(spark, tables_dir, "samples")
     grid = Grid.of(start, end, step)
-    # The firing rows feed two branches; checkpointing them evaluates the rule pack once.
+    # The incidents feed three branches; checkpointing them evaluates the rule pack once.
     checkpoint_root(spark)
-    alerts = alert_ops.evaluate_alerts(samples, grid).where(F.col("state") == "firing").checkpoint()
-    before = F.lag("t").over(Window.partitionBy("alert").orderBy("t"))
-    began = (alerts.select("alert", "t").distinct().withColumn("before", before)
-             .where(F.col("before").isNull() | (F.unix_micros("t") - F.unix_micros("before") > grid.step_us)).select("alert", "t"))
+    before = F.lag("t").over(Window.partitionBy("alert", "labels").orderBy("t"))
+    began = (alert_ops.evaluate_alerts(samples, grid).where(F.col("state") == "firing").withColumn("_before", before)
+             .where(F.col("_before").isNull() | (F.unix_micros("t") - F.unix_micros("_before") > grid.step_us)))
     w = Window.partitionBy("alert", "t").orderBy(F.col("value").desc_nulls_last(), "labels")
-    instances = (alerts.join(began, ["alert", "t"], "left_semi").withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= EVIDENCE_INSTANCES)
+    instances = (began.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= EVIDENCE_INSTANCES)
                  .groupBy("alert", "t", "severity")
                  .agg(F.sort_array(F.collect_list(F.struct("labels", "value"))).alias("instances"),
                       F.collect_set(label("namespace")).alias("_ns"))).checkpoint()
     first, last = instances.agg(F.min("t"), F.max("t")).first()
+    # Ten minutes touch two buckets of that length, so a log line meets only incidents close to it.
+    bucket = lambda time: F.floor(F.unix_seconds(time) / 600)
     logs = read_table(spark, tables_dir, "log_lines").where(
         (F.col("ts") > F.lit(first) - F.expr(EVIDENCE_LOOKBACK)) & (F.col("ts") <= F.lit(last))).select(
-        "ts", label("namespace").alias("namespace"), "labels", "line")
-    ev = F.broadcast(instances.select("alert", "t", F.explode("_ns").alias("namespace")))
-    recent = logs.join(ev, (logs.namespace == ev.namespace) & (logs.ts > ev.t - F.expr(EVIDENCE_LOOKBACK))
+        "ts", label("namespace").alias("namespace"), "labels", "line", bucket("ts").alias("bucket"))
+    ev = F.broadcast(instances.select("alert", "t", F.explode("_ns").alias("namespace"))
+                     .withColumn("bucket", F.explode(F.array(bucket("t") - 1, bucket("t")))))
+    recent = logs.join(ev, (logs.namespace == ev.namespace) & (logs.bucket == ev.bucket) & (logs.ts > ev.t - F.expr(EVIDENCE_LOOKBACK))
                        & (logs.ts <= ev.t)).select("alert", "t", logs.ts, "labels", "line")
     lw = Window.partitionBy("alert", "t").orderBy(F.col("ts").desc(), "line")
     lines = (recent.withColumn("_rn", F.row_number().over(lw)).where(F.col("_rn") <= EVIDENCE_LINES)

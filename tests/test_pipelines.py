@@ -251,11 +251,27 @@ def test_every_incident_has_evidence(spark, tables):
     from claimscope.plans import alerts
 
     found = pipelines.incident_evidence(spark, tables).collect()
-    firing = {}
-    for r in alerts.evaluate_alerts(spark, tables).where("state = 'firing'").select("alert", "t").distinct().collect():
-        firing.setdefault(r.alert, set()).add(r.t)
-    began = {(a, t) for a, times in firing.items() for t in times if t - dt.timedelta(minutes=1) not in times}
-    assert {(r.alert, r.t) for r in found} == began and len(found) == len(began) > len(firing)
+    firing = {(r.alert, r.labels, r.t): r.value for r in alerts.evaluate_alerts(spark, tables).where("state = 'firing'").collect()}
+    began = {}
+    for (alert, labels, t), value in firing.items():
+        if (alert, labels, t - dt.timedelta(minutes=1)) not in firing:
+            began.setdefault((alert, t), set()).add((labels, value))
+    assert {(r.alert, r.t) for r in found} == set(began) and len(found) == len(began) > len({a for a, _, _ in firing})
+    assert all({tuple(x) for x in r.instances} <= began[r.alert, r.t] and len(r.instances) == min(5, len(began[r.alert, r.t])) for r in found)
     assert all(1 <= len(r.instances) <= 5 and len(r.log_lines) <= 20 for r in found)
     assert all(r.t - dt.timedelta(minutes=10) < x.ts <= r.t for r in found for x in r.log_lines)
     assert any(r.log_lines for r in found)
+
+
+def test_series_that_starts_while_another_fires_has_evidence(spark, tmp_path):
+    # Invented samples and log lines: the second pod's memory fills up while the first pod's is still full.
+    at = lambda minute: dt.datetime(2026, 6, 30, 1, minute, tzinfo=UTC)
+    labels = lambda pod: f'{{"container":"api","namespace":"default","pod":"{pod}"}}'
+    samples = [(metric, labels(pod), at(m), value) for pod, full in (("a", 0), ("b", 20)) for m in range(50)
+               for metric, value in (("container_memory_working_set_bytes", 90.0 if m >= full else 10.0), ("container_spec_memory_limit_bytes", 100.0))]
+    spark.createDataFrame(samples, "metric string, labels string, ts timestamp, value double").write.parquet(f"{tmp_path}/samples.parquet")
+    logs = [(at(m), '{"namespace":"default"}', f"line {m}") for m in range(50)]
+    spark.createDataFrame(logs, "ts timestamp, labels string, line string").write.parquet(f"{tmp_path}/log_lines.parquet")
+    found = pipelines.incident_evidence(spark, str(tmp_path), "2026-06-30T01:00:00+00:00", "2026-06-30T01:49:00+00:00").where("alert = 'HighMemoryUsage'").collect()
+    incidents = {r.t.astimezone(UTC): ([x.labels for x in r.instances], [x.line for x in r.log_lines]) for r in found}
+    assert incidents == {at(5): ([labels("a")], [f"line {m}" for m in range(5, -1, -1)]), at(25): ([labels("b")], [f"line {m}" for m in range(25, 15, -1)])}
