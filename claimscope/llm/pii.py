@@ -3,7 +3,8 @@
 Emails, IP addresses, card and phone numbers are found by pattern and check. They are the
 seeds of a graph between contexts (the two words before an identifier) and
 identifiers. Contexts are scored by the identifiers they introduce and identifiers by their
-contexts, in turn. Contexts that end up trusted mark identifiers that no pattern knows.
+contexts, in turn. Contexts that end up trusted mark identifiers that no pattern knows, and
+these are seeds for further contexts.
 Everything runs as built-in column expressions.
 """
 
@@ -121,18 +122,32 @@ def _apart(others: Column, known: Column) -> Column:
     return F.transform(_with(F.array_sort(F.concat(known, others)), free), lambda x: x["span"])
 
 
-def _discovered(rows: DataFrame) -> DataFrame:
-    """(key, extra) with the identifiers that trusted contexts mark; ``rows`` has key, known and others (spans with contexts)."""
-    places = lambda name, seed: rows.select("key", F.explode(name).alias("x")).select("key", "x.*", F.lit(seed).alias("seed")).where("context is not null")
-    edges = places("known", 1.0).unionByName(places("others", 0.0)).groupBy("context", "value").agg(F.max("seed").alias("seed"))
+def _trusted(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The contexts that introduce at least ``LEAST_SEEDS`` of the ``seeds`` (value) and hardly anything else."""
+    edges = edges.join(seeds.withColumn("seed", F.lit(1.0)), "value", "left").fillna(0.0, "seed")
     worth = edges.groupBy("context").agg(F.sum("seed").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS).select("context")
     edges = stored(edges.join(worth, "context"), "contexts")
     scores = edges.groupBy("value").agg(F.max("seed").alias("score"))
+    trust = lambda: edges.join(scores, "value").groupBy("context").agg((F.sum("score") / (F.count("*") + 0.5)).alias("trust"))
     for _ in range(ROUNDS):
-        contexts = edges.join(scores, "value").groupBy("context").agg((F.sum("score") / (F.count("*") + 0.5)).alias("trust"))
-        scores = stored(edges.join(contexts, "context").groupBy("value").agg(F.greatest(F.max("seed"), F.avg("trust")).alias("score")), "scores")
-    trusted = edges.join(scores, "value").groupBy("context").agg((F.sum("score") / (F.count("*") + 0.5)).alias("trust")).where(F.col("trust") >= TRUSTED)
-    return (places("others", 0.0).join(trusted, "context").select("key", F.struct("start", "rank", "end", "kind", "value").alias("x")).distinct()
+        scores = stored(edges.join(trust(), "context").groupBy("value").agg(F.greatest(F.max("seed"), F.avg("trust")).alias("score")), "scores")
+    return trust().where(F.col("trust") >= TRUSTED).select("context")
+
+
+def _discovered(rows: DataFrame) -> DataFrame:
+    """(key, extra) with the identifiers that trusted contexts mark; ``rows`` has key, known and others (spans with contexts).
+
+    What trusted contexts introduce joins the seeds, until no further context becomes trusted. None is lost on the way,
+    as all that a trusted context introduces are seeds from then on."""
+    places = lambda name: rows.select("key", F.explode(name).alias("x")).select("key", "x.*").where("context is not null")
+    pairs = lambda name: places(name).select("context", "value")
+    edges = stored(pairs("known").unionByName(pairs("others")).distinct(), "edges")
+    known = pairs("known").select("value").distinct()
+    trusted, before = stored(_trusted(edges, known), "trusted"), 0
+    while (count := trusted.count()) > before:
+        seeds = known.unionByName(edges.join(trusted, "context", "left_semi").select("value")).distinct()
+        trusted, before = stored(_trusted(edges, seeds), "trusted"), count
+    return (places("others").join(trusted, "context").select("key", F.struct("start", "rank", "end", "kind", "value").alias("x")).distinct()
             .groupBy("key").agg(F.collect_list("x").alias("extra")))
 
 
@@ -168,7 +183,7 @@ def find_private(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     ``known`` are the pattern spans and ``spans`` these and the discovered ones (kind ``id``), as structs with
     start, end (exclusive, in code points), kind and value, by start and then kind. A context is trusted if it introduces
-    at least ``LEAST_SEEDS`` different known values and hardly anything else. ``key`` is a hash
+    at least ``LEAST_SEEDS`` different values that are known or were discovered before, and hardly anything else. ``key`` is a hash
     of the text. Null texts are empty.
     """
     rows = stored(_analysed(docs, id_col, text_col), "private")

@@ -113,6 +113,18 @@ def test_contexts_reveal_unknown_identifiers(spark):
     assert masked[3] == "Please write to: <email> for more" and masked[50] == "Please write to: <id> for more"
 
 
+def test_discovered_identifiers_reveal_further_contexts(spark):
+    # Invented people and numbers. Each context but the first is supported only by what the one before it reveals.
+    contexts = ["Please write to:", "Signed in as", "The badge of", "Door opened by"]
+    texts = [f"{contexts[0]} someone{k}@mail.example for more" for k in range(60)]
+    for step in range(3):
+        texts += [f"{context} user-{step}{k}213 for more" for context in contexts[step : step + 2] for k in range(4)]
+    texts += [f"{contexts[3]} guest-77120 for more", "The room has number-48213 on it"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.id: [s.value for s in r.spans] for r in pii.find_private(docs).collect()}
+    assert [found[k] for k, text in enumerate(texts)] == [[text.split()[3]] for text in texts[:-1]] + [[]]
+
+
 def test_crowded_cells_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "BLOCK_ROWS", 20)
     rng = np.random.default_rng(5)
