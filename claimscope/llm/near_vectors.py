@@ -49,16 +49,20 @@ class MultiIndex:
 
     @classmethod
     def fit(cls, vectors: np.ndarray, codebook_size: int, similarity: float, recall: float) -> MultiIndex:
-        """``reach`` is such that of vectors at exactly ``similarity`` to each other, a share of ``recall`` meet from one side alone."""
+        """``reach`` is such that of vectors at exactly ``similarity`` to each other, a share of ``recall`` meet from one side alone,
+        whether they differ equally in all directions or mostly in those in which the vectors vary."""
         random = np.random.default_rng(0)
         cut = vectors.shape[1] // 2
         index = cls((_centres(vectors[:, :cut], codebook_size, random), _centres(vectors[:, cut:], codebook_size, random)))
-        aside = random.normal(size=vectors.shape)
-        aside -= (aside * vectors).sum(1, keepdims=True) * vectors
-        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
-        cell = index.home(similarity * vectors + np.sqrt(1 - similarity**2) * aside)
-        further = index.further(vectors)
-        index.reach = float(np.quantile(further[0][np.arange(len(vectors)), cell[0]] + further[1][np.arange(len(vectors)), cell[1]], recall)) + 1e-9
+        further, every = index.further(vectors), np.arange(len(vectors))
+        centred = vectors - vectors.mean(0)
+        spread, axes = np.linalg.eigh(centred.T @ centred / len(vectors))
+        even = random.normal(size=vectors.shape)
+        for aside in (even, even * np.sqrt(np.maximum(spread, 0)) @ axes.T):
+            aside = aside - (aside * vectors).sum(1, keepdims=True) * vectors
+            aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+            cell = index.home(similarity * vectors + np.sqrt(1 - similarity**2) * aside)
+            index.reach = max(index.reach, float(np.quantile(further[0][every, cell[0]] + further[1][every, cell[1]], recall)) + 1e-9)
         return index
 
     def further(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -135,6 +135,23 @@ def test_crowded_cells_are_compared_in_blocks(spark, monkeypatch):
     assert sum(n for n, _ in found.values()) >= 0.99 * sum(n for n, _ in want.values()) and all(found[k][0] <= want[k][0] for k in want)
 
 
+@pytest.mark.parametrize("length, directions", [(256, 24), (768, 30)])
+def test_near_vectors_that_vary_in_few_directions_meet(length, directions):
+    rng = np.random.default_rng(8)
+    axes = rng.normal(size=(directions, length))
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    draw = lambda n: unit(rng.normal(size=(n, directions)) @ axes + 0.05 * rng.normal(size=(n, length)))
+    index = near_vectors.MultiIndex.fit(draw(6000), 32, 0.93, 0.999)
+    one, other = draw(2000), draw(2000)
+    other = 0.93 * one + np.sqrt(1 - 0.93**2) * unit(other - (other * one).sum(1, keepdims=True) * one)
+
+    def meets(a, b):
+        (first, second), home = index.further(a), index.home(b)
+        return first[np.arange(len(a)), home[0]] + second[np.arange(len(a)), home[1]] <= index.reach
+
+    assert meets(one, other).mean() >= 0.99 and (meets(one, other) | meets(other, one)).mean() >= 0.995
+
+
 def test_visits_go_from_near_to_far():
     index = near_vectors.MultiIndex((np.zeros((4, 1)), np.zeros((5, 1))), reach=1.2)
     a, b = np.random.default_rng(6).random((2, 5))
