@@ -163,19 +163,19 @@ def _analysed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _masked(text: Column, spans: Column) -> Column:
-    """``text`` with the spans, sorted by start, replaced by their kinds; where spans overlap, the first one counts."""
+    """``text`` with the spans, sorted by start, replaced by their kinds; spans that overlap are replaced together, by the first one's kind."""
     def cuts(found: Column) -> Column:
-        reach = _running(found, lambda last, x: F.when(x["start"] >= last, x["end"]).otherwise(last))
+        reach = _running(found, lambda last, x: F.greatest(last, x["end"]))
         rows = F.arrays_zip(found.alias("span"), F.slice(F.concat(F.array(F.lit(0)), reach), 1, F.size(found)).alias("begin"))
         return F.transform(F.filter(rows, lambda x: x["span"]["start"] >= x["begin"]),
-                           lambda x: F.struct(x["begin"].alias("begin"), x["span"]["start"].alias("end"), x["span"]["end"].alias("next"), x["span"]["kind"].alias("kind")))
+                           lambda x: F.struct(x["begin"].alias("begin"), x["span"]["start"].alias("end"), x["span"]["kind"].alias("kind")))
 
-    def joined(places: Column) -> Column:
+    def joined(found: Column, places: Column) -> Column:
         pieces = F.transform(F.arrays_zip(places.alias("place"), _cuttings(text, places).alias("before")), lambda x: F.concat(x["before"], F.lit("<"), x["place"]["kind"], F.lit(">")))
-        rest = F.coalesce(F.get(F.slice(places, -1, 1), F.lit(0))["next"], F.lit(0))
+        rest = F.coalesce(F.array_max(F.transform(found, lambda x: x["end"])), F.lit(0))
         return F.concat(F.array_join(pieces, ""), F.substring(text, rest + 1, F.length(text)))
 
-    return _with(_with(spans, cuts), joined)
+    return _with(spans, lambda found: _with(cuts(found), lambda places: joined(found, places)))
 
 
 def find_private(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -193,7 +193,7 @@ def find_private(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def mask_private(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with every span of personal data replaced by its kind, such as ``<email>``; where spans overlap, the first one counts. Other columns, and null texts, stay as they are."""
+    """``docs`` with every span of personal data replaced by its kind, such as ``<email>``; spans that overlap are replaced together, by the first one's kind. Other columns, and null texts, stay as they are."""
     rows = stored(_analysed(docs, id_col, text_col), "private")
     extra = _discovered(rows).select(F.col("key").alias("_key"), F.col("extra").alias("_extra"))
     text = F.col(text_col)

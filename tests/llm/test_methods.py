@@ -173,7 +173,8 @@ def test_texts_with_very_many_matches(spark):
     # Invented numbers and addresses.
     rng = random.Random(7)
     parts = ["10.0.0.{}", "+49 170 {}55501", "a{}@mail.example", "4111 1111 1111 1111", "é", "ref-{}77", "no.{}", "1.2.3.4.5.6.7.8", "x@y.z@w.v", "\n"]
-    docs = [(n, " ".join(rng.choice(parts).format(rng.randint(0, 300)) for _ in range(n))) for n in (0, 1, 511, 512, 513, 3000)]
+    overlapping = "call +49 170 1234567 55ann@mail.example today"
+    docs = [(n, " ".join(rng.choice(parts).format(rng.randint(0, 300)) for _ in range(n))) for n in (0, 1, 511, 512, 513, 3000)] + [(-1, overlapping)]
     df = spark.createDataFrame(docs, "doc_id long, text string")
     masked = {r.doc_id: r.text for r in pii.mask_private(df).collect()}
     found = {r.id: r for r in pii.find_private(df).collect()}
@@ -185,5 +186,7 @@ def test_texts_with_very_many_matches(spark):
             assert text[s.start : s.end] == s.value
             assert s.kind != "id" or not any(a < s.end and s.start < b for a, b, _ in known)
             if s.start >= at:
-                out, at = f"{out}{text[at:s.start]}<{s.kind}>", s.end
+                out = f"{out}{text[at:s.start]}<{s.kind}>"
+            at = max(at, s.end)
         assert masked[key] == out + text[at:]
+    assert masked[-1] == "call <phone> today"
