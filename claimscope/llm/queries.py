@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.llm import decontamination, near_vectors, packing, pii, quality, sharding, simhash, substrings, token_store, url_filter
+from claimscope.llm import archives, decontamination, near_vectors, packing, pii, quality, resampling, sharding, simhash, substrings, token_store, url_filter
 from claimscope.session import new_work_dir
 from claimscope.sources.tables import read_table
 
@@ -77,3 +77,17 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents whose SimHash fingerprints differ in at most two bits, directly or through others."""
     found = simhash.near_copies(read_table(spark, tables_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a quarter of the documents with at least 20 words, by how much their words are like those of the benchmark."""
+    found = resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, equal ones once, and read the archives back."""
+    pages = read_table(spark, tables_dir, "pages")
+    kind = pages.schema["page_id"].dataType
+    found = archives.read_archives(spark, archives.write_archives(pages, new_work_dir(spark, "archives")))
+    return found.select(F.col("id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to"), "intact")

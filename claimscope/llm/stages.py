@@ -1,7 +1,8 @@
-"""Tables between the steps of a job, kept in the cluster's shared folder."""
+"""Tables and files between the steps of a job, kept in the cluster's shared folder."""
 
 from __future__ import annotations
 
+from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from claimscope.session import new_work_dir
@@ -13,3 +14,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = f"{new_work_dir(df.sparkSession, purpose)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def file_at(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path in it."""
+    return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)

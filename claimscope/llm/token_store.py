@@ -15,11 +15,11 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimscope.llm.stages import file_at
 from claimscope.llm.tokens import encoder
 from claimscope.llm.words import text_slices
 
@@ -29,10 +29,6 @@ _HEADER, _FOOTER = "<8s32sQ", "<QQ8s"
 TRAINING_DOCUMENTS, TRAINING_CHARS, DICTIONARY_BYTES = 1000, 16_384, 64 << 10
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
-
-
 def _width(tokenizer_file: str) -> int:
     from tokenizers import Tokenizer
 
@@ -70,7 +66,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer_file: str | None = None
     spark, width = docs.sparkSession, _width(path)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     dictionary = train_dictionary(rows, path, end_id, width)
-    system, root = _open(folder)
+    system, root = file_at(folder)
     system.create_dir(root, recursive=True)
     with system.open_output_stream(f"{root}/dictionary") as out:
         out.write(dictionary)
@@ -80,7 +76,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer_file: str | None = None
     def write(batches):
         compressor = zstandard.ZstdCompressor(level=3, **_codec(dictionary))
         name, shard, out = f"{uuid.uuid4().hex}.tokens", None, None
-        system, root = _open(folder)
+        system, root = file_at(folder)
         keys, sizes, counts = [], [], []
         for batch in batches:
             if out is None and len(batch):
@@ -112,7 +108,7 @@ class ShardReader:
     def __init__(self, path: str, dictionary: bytes):
         import zstandard
 
-        system, name = _open(path)
+        system, name = file_at(path)
         self._file = system.open_input_file(name)
         size = self._file.size()
         magic, digest, self._width = struct.unpack(_HEADER, self._file.read_at(struct.calcsize(_HEADER), 0))
@@ -135,7 +131,7 @@ class ShardReader:
 
 
 def read_dictionary(folder: str) -> bytes:
-    system, root = _open(folder)
+    system, root = file_at(folder)
     with system.open_input_file(f"{root}/dictionary") as f:
         return f.read()
 

@@ -1,9 +1,11 @@
 """Plain readings of the corpus jobs' rules, a document at a time, to compare results with."""
 
+import base64
 import hashlib
+import math
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -115,3 +117,62 @@ def url_verdict(url):
     fits = [r for r in rules if (f".{host}".endswith("." + r.split("/")[0])) and path.startswith("/" + r.split("/", 1)[1])]
     best = max(fits, key=len, default=None)
     return host, path, best, rules.get(best)
+
+
+def spelling_groups(counts, ratio=5):
+    """Near words by the patterns that one free letter leaves."""
+    patterns = defaultdict(set)
+    for word in counts:
+        for k in range(len(word) + 1):
+            patterns[word[:k], word[k:]].add(word)  # a letter inserted here
+            patterns[word[:k], word[k + 1 :]].add(word)  # a letter deleted or replaced here
+    near = defaultdict(set)
+    for group in patterns.values():
+        for word in group:
+            near[word] |= group - {word}
+    best = {w: min(x, key=lambda v: (-counts[v], v)) for w, x in near.items() if x}
+    form = {w: v for w, v in best.items() if counts[v] >= ratio * counts[w]}
+
+    def root(word):
+        return root(form[word]) if word in form else word
+
+    return {w: (form.get(w), root(w), n, len(near[w]), counts.get(form.get(w))) for w, n in counts.items()}
+
+
+def resampled(docs, targets, buckets=10_000):
+    cut = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+    def features(text):
+        words = cut(text)
+        return len(words), [zlib.crc32(x.encode()) % buckets for x in [*words, *map(" ".join, zip(words, words[1:]))]]
+
+    source, target = Counter(), Counter()
+    for _, text in docs:
+        source.update(features(text)[1])
+    for text in targets:
+        target.update(features(text)[1])
+    gain = lambda b: math.floor(1000 * math.log((target[b] + 1) * (source.total() + buckets) / ((source[b] + 1) * (target.total() + buckets))))
+    rows, order = {}, []
+    for key, text in docs:
+        n, found = features(text)
+        weight = sum(map(gain, found)) // len(found) if found else 0
+        h = int(digest(f"7:{key}")[:8], 16)
+        score = weight + math.floor(-1000 * math.log(-math.log((h + 0.5) / 2**32)))
+        rows[key] = (len(found), weight, score)
+        if n >= 20:
+            order.append((-score, key))
+    rank = {key: k for k, (_, key) in enumerate(sorted(order)[: len(order) * 25 // 100], 1)}
+    return {key: (*row, rank.get(key)) for key, row in rows.items()}
+
+
+def archived(pages):
+    """By page: payload bytes and digest, kind of record, and the page it refers to."""
+    first = {}
+    for key, _, html in pages:
+        first[html or ""] = max(key, first.get(html or "", key))
+    out = {}
+    for key, _, html in pages:
+        data, original = (html or "").encode(), first[html or ""]
+        digest32 = base64.b32encode(hashlib.sha1(data).digest()).decode()
+        out[key] = (len(data), digest32, "response" if original == key else "revisit", None if original == key else original)
+    return out

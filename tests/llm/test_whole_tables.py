@@ -1,12 +1,14 @@
 """Every corpus job over whole tables equals a plain reading of its rules."""
 
 import os
+import re
+from collections import Counter
 
 import pytest
 from tokenizers import Tokenizer
 
 import plain
-from claimscope.llm import queries
+from claimscope.llm import queries, spelling
 from claimscope.sources.tables import read_table
 
 
@@ -102,3 +104,22 @@ def test_quality_scores(spark, tables):
     known = [(scores[k][1:], y) for k, y in labels if k in scores and scores[k][0]]
     assert len(known) > 30 and sum(p == y for (_, p), y in known) >= 0.95 * len(known)
     assert all(0 <= s[1] <= 1 for s in scores.values())
+
+
+def test_words_of_documents(spark, folder, docs):
+    runs = Counter(w for _, text in docs for w in re.findall("[a-zÀ-ÿ]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")))
+    counts = {w: n for w, n in runs.items() if len(w) >= 6 and n >= 5}
+    words = spelling.count_words(read_table(spark, folder, "documents"))
+    assert by_key(words) == {w: (n,) for w, n in counts.items()}
+    assert by_key(spelling.group_spellings(words)) == plain.spelling_groups(counts)
+
+
+def test_benchmark_like_documents(spark, folder, docs):
+    items = [r.text for r in read_table(spark, folder, "benchmark").select("text").collect()]
+    assert by_key(queries.benchmark_like_documents(spark, folder)) == plain.resampled(docs, items)
+
+
+def test_archived_pages(spark, folder):
+    pages = [tuple(r) for r in read_table(spark, folder, "pages").select("page_id", "url", "html").collect()]
+    found = by_key(queries.archived_pages(spark, folder))
+    assert {k: v[:-1] for k, v in found.items()} == plain.archived(pages) and all(v[-1] for v in found.values())
