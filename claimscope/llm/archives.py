@@ -74,8 +74,9 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: st
     payload = F.encode(F.coalesce(html_col, F.lit("")), "UTF-8")
     rows = stored(pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload"), F.sha2(payload, 256).alias("content"),
                                F.monotonically_increasing_id().alias("row")), "pages")
-    copied = (rows.where(F.octet_length("payload") >= least_bytes).groupBy("content")
-              .agg(F.max(F.struct("id", "row")).alias("original"), F.count("*").alias("copies")).where("copies > 1").select("content", "original"))
+    # Stored, so that its size is known: where few pages have copies, the payloads needn't be shuffled to find them.
+    copied = stored(rows.where(F.octet_length("payload") >= least_bytes).groupBy("content")
+                    .agg(F.max(F.struct("id", "row")).alias("original"), F.count("*").alias("copies")).where("copies > 1").select("content", "original"), "copied")
     joined = rows.join(copied, "content", "left").select(
         F.col("id").cast("string").alias("id"), F.col("url").cast("string").alias("url"), "payload", "row",
         F.when(F.col("original.row") != F.col("row"), F.col("original.row")).alias("original_row"), F.col("original.id").cast("string").alias("original_id"))
