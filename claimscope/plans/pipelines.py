@@ -24,6 +24,7 @@ from claimscope.operators.series import Grid, label
 from claimscope.plans.claims import claims_clean_sql, fraud_signals_sql, stg_claims_sql
 from claimscope.session import checkpoint_root, new_work_dir
 from claimscope.sources import claims_io
+from claimscope.sources.commits import CommitLog, append_new
 from claimscope.sources.tables import PLATFORM_TABLES, read_table
 
 RUN_DATE = "2026-06-30"
@@ -126,20 +127,24 @@ def claims_etl_daily(spark: SparkSession, tables_dir: str, ds: str = RUN_DATE, w
 # --- intake, layout, reconciliation, retention --------------------------------
 
 def ingest_claim_submissions(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_TS,
-                             out: str | None = None) -> DataFrame:
+                             out: str | None = None, run: str | None = None) -> DataFrame:
     """Treat the raw rows as submissions; append accepted claims to the claims
-    table and keep rejections with their reason."""
+    table and keep rejections with their reason.
+
+    ``run`` names one intake. Repeating a run that stopped goes on with the ids it had given and
+    appends what is missing; without a name every call is an intake of its own.
+    """
     raw = read_table(spark, tables_dir, "raw_claims")
-    target = _out(spark, out, "intake")
-    taken = raw.select("id").where(F.col("id").isNotNull())
-    if claims_io.path_exists(spark, f"{target}/claims"):
-        taken = taken.unionByName(spark.read.parquet(f"{target}/claims").select(F.col("claim_id").alias("id")))
-    result = ingest_claims(raw, taken, as_of)
-    result.write.mode("overwrite").parquet(f"{target}/intake_results")
-    written = spark.read.parquet(f"{target}/intake_results")
-    (written.where("accepted").select("claim_id", "member_id", "amount", "description", "status", "created_at")
-     .write.mode("append").parquet(f"{target}/claims"))
-    written.where("NOT accepted").write.mode("append").parquet(f"{target}/rejected_submissions")
+    target, run = _out(spark, out, "intake"), run or _run_id()
+    results, claims, rejected = (CommitLog(spark, f"{target}/{name}") for name in ("intake_results", "claims", "rejected_submissions"))
+    if not results.has(run):
+        taken = raw.select("id").unionByName(results.read("claim_id long").select(F.col("claim_id").alias("id")))
+        results.append(ingest_claims(raw, taken.where("id is not null"), as_of), run)
+    written = spark.read.parquet(*(f"{results.table}/{f}" for f in results.folders() if f.startswith(f"commit={run}-")))
+    accepted = written.where("accepted").select("claim_id", "member_id", "amount", "description", "status", "created_at")
+    for log, rows in ((claims, accepted), (rejected, written.where("NOT accepted"))):
+        if not log.has(run):
+            log.append(rows, run)
     return written
 
 
@@ -217,8 +222,8 @@ def _recorded_triage(spark: SparkSession, tables_dir: str, target: str) -> tuple
 
 def _record(outcomes: DataFrame, target: str) -> None:
     """Append decisions to the audit table and invalid claims to the quarantine, once per claim."""
-    claims_io.append_new(outcomes.where("outcome <> 'invalid'").select(*TRIAGE_COLUMNS), f"{target}/claim_triage", "claim_id")
-    claims_io.append_new(outcomes.where("outcome = 'invalid'").select("claim_id", "error"), f"{target}/quarantine", "claim_id")
+    append_new(outcomes.where("outcome <> 'invalid'").select(*TRIAGE_COLUMNS), f"{target}/claim_triage", "claim_id")
+    append_new(outcomes.where("outcome = 'invalid'").select("claim_id", "error"), f"{target}/quarantine", "claim_id")
 
 
 def model_triage(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -245,8 +250,8 @@ def claims_triage_daily(spark: SparkSession, tables_dir: str, out: str | None =
         "claim_id", "decision", "confidence", "reason", *[zero.alias(c) for c in TRIAGE_COLUMNS[4:]], F.lit("rules").alias("source"))
     decided = (answered.where("outcome <> 'invalid'").select(*TRIAGE_COLUMNS, F.lit("model").alias("source")).unionByName(ruled)
                .withColumn("cost_usd", triage.token_cost(F.col("input_tokens"), F.col("output_tokens"))))
-    claims_io.append_new(answered.where("outcome = 'invalid'").select("claim_id", "error"), f"{target}/quarantine", "claim_id")
-    audit = claims_io.append_new(decided, f"{target}/claim_triage", "claim_id")
+    append_new(answered.where("outcome = 'invalid'").select("claim_id", "error"), f"{target}/quarantine", "claim_id")
+    audit = append_new(decided, f"{target}/claim_triage", "claim_id")
     (triage.decision_metrics(audit.withColumn("triage_id", F.col("claim_id")).withColumn("created_at", F.lit(None).cast("timestamp")))
      .write.mode("overwrite").parquet(f"{target}/usage_metrics"))
     return audit.select("claim_id", "source", *TRIAGE_COLUMNS[1:], "cost_usd")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimscope.operators import triage as ops
 from claimscope.session import new_work_dir
-from claimscope.sources.claims_io import append_new
+from claimscope.sources.commits import append_new
 from claimscope.sources.tables import read_table
 
 # Default report time: the end of the last triaged day.

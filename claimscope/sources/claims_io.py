@@ -106,18 +106,3 @@ def repartition_by_quarter(claims: DataFrame, path: str, lo: str = "2024-01-01",
         raise RuntimeError(f"quarter rewrite lost rows: {before} read, {after} written")
     return written.select(*claims.columns, F.col("partition").cast("string").alias("partition"))
 
-
-def append_new(rows: DataFrame, target: str, keys) -> DataFrame:
-    """Append rows whose key is not yet in the target table; returns the table.
-
-    Rerunning after a stop appends nothing twice. Only the key columns of
-    the target are scanned for the anti join.
-    """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    spark = rows.sparkSession
-    fresh = rows
-    if path_exists(spark, target):
-        existing = spark.read.parquet(target).select(*keys)
-        fresh = rows.join(existing, keys, "left_anti")
-    fresh.write.mode("append").parquet(target)
-    return spark.read.parquet(target)

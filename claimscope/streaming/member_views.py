@@ -2,10 +2,11 @@
 new claims stream in.
 
 Each micro-batch merges its rows into the latest claims of the members it
-touches and writes those lists and documents as their new version. It also writes its
-own counts and sums per status. All of it goes to a folder of the batch, so a replay
-overwrites itself. A member's newest version is current, and the summary
-is the sum over all batches.
+touches and commits those lists and documents as their new version; the status
+summary is replaced as a whole. Every few batches the newest versions are
+written together, so a batch reads one snapshot and the few changes since,
+however long the stream has run. Each table's log says which batches it
+holds, so a replayed batch changes nothing, and one that stopped half-way is finished.
 """
 
 from __future__ import annotations
@@ -15,50 +16,61 @@ from pyspark.sql import functions as F
 
 from claimscope.operators.claims import _ts, latest_member_rows, member_claims_json
 from claimscope.session import new_work_dir
-from claimscope.sources.claims_io import path_exists
-from claimscope.streaming.common import latest_per_key, run_available, stream_table, write_batch
+from claimscope.sources.commits import CommitLog, VersionedRows
+from claimscope.sources.tables import STREAMED
+from claimscope.streaming.common import run_available, stream_table
 
 AS_OF_TS = "2026-07-01 00:00:00"
-SUM_TYPE = "decimal(38,2)"
+VIEW_SCHEMA = "member_id string, claims_json string"
+SUMMARY_SCHEMA = "status string, count long, total_amount decimal(38,2)"
 
 
-def _summary_part(rows: DataFrame, as_of, days: int) -> DataFrame:
-    recent = rows.where(F.col("created_at") > _ts(as_of) - F.expr(f"INTERVAL {int(days)} DAYS"))
-    return recent.groupBy("status").agg(F.count(F.lit(1)).alias("count"), F.sum("amount").cast(SUM_TYPE).alias("amount_sum"))
+def _versioned(spark: SparkSession, table: str, schema: str, **options) -> VersionedRows:
+    return VersionedRows(CommitLog(spark, table), spark.createDataFrame([], schema).schema, "member_id", **options)
 
 
-def _newest_lists(spark: SparkSession, path: str, batch_id: int, members: DataFrame) -> DataFrame:
-    """The stored latest claims of ``members`` before this batch."""
-    prior = spark.read.parquet(path).where(F.col("batch_id") < batch_id).join(members, "member_id", "left_semi")
-    newest = prior.groupBy("member_id").agg(F.max("batch_id").alias("batch_id"))
-    return prior.join(newest, ["member_id", "batch_id"]).drop("batch_id")
+def _latest(spark: SparkSession, out: str, **options) -> VersionedRows:
+    return _versioned(spark, f"{out}/latest_claims", STREAMED["raw_claims"], **options)
 
 
-def start(claims: DataFrame, out: str, n: int = 100, as_of=AS_OF_TS, days: int = 90, trigger: dict | None = None):
-    lists, views, summary = f"{out}/latest_claims", f"{out}/member_views", f"{out}/status_summary"
+def _views(spark: SparkSession, out: str, **options) -> VersionedRows:
+    return _versioned(spark, f"{out}/member_views", VIEW_SCHEMA, **options)
+
+
+def _summary_part(rows: DataFrame, as_of, days: int) -> DataFrame:
+    recent = rows.where(F.col("created_at") > _ts(as_of) - F.expr(f"INTERVAL {int(days)} DAYS"))
+    return recent.groupBy("status").agg(F.count(F.lit(1)).alias("count"), F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("total_amount"))
+
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.persist()
+def refresh(batch: DataFrame, batch_id: int, out: str, n: int = 100, as_of=AS_OF_TS, days: int = 90, **options) -> None:
+    """Bring the lists, documents and summary under ``out`` up to date with one batch of claims."""
+    spark = batch.sparkSession
+    lists, views, summary = _latest(spark, out, **options), _views(spark, out, **options), CommitLog(spark, f"{out}/status_summary")
+    batch.persist()
+    if not lists.done(batch_id):
         rows = batch.where(F.col("member_id").isNotNull())
-        if path_exists(spark, lists):
-            rows = rows.unionByName(_newest_lists(spark, lists, batch_id, rows.select("member_id").distinct()))
-        write_batch(latest_member_rows(rows, n), lists, batch_id)
-        write_batch(member_claims_json(spark.read.parquet(f"{lists}/batch_id={batch_id}"), n), views, batch_id)
-        write_batch(_summary_part(batch, as_of, days), summary, batch_id)
-        batch.unpersist()
+        stored = lists.current(rows.select("member_id").distinct()).drop("version")
+        lists.replace(latest_member_rows(rows.unionByName(stored), n), batch_id)
+    if not views.done(batch_id):
+        views.replace(member_claims_json(lists.current().where(F.col("version") == batch_id), n), batch_id)
+    if not summary.reached(batch_id):
+        both = summary.read(SUMMARY_SCHEMA).unionByName(_summary_part(batch, as_of, days))
+        total = both.groupBy("status").agg(F.sum("count").alias("count"), F.sum("total_amount").cast("decimal(38,2)").alias("total_amount"))
+        summary.append(total, str(batch_id), instead_of_all=True)
+    batch.unpersist()
 
-    return (claims.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/_checkpoint")
-            .trigger(**(trigger or {"availableNow": True})).start())
+
+def start(claims: DataFrame, out: str, n: int = 100, as_of=AS_OF_TS, days: int = 90, trigger: dict | None = None):
+    return (claims.writeStream.foreachBatch(lambda batch, batch_id: refresh(batch, batch_id, out, n, as_of, days))
+            .option("checkpointLocation", f"{out}/_checkpoint").trigger(**(trigger or {"availableNow": True})).start())
 
 
 def current_views(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(f"{out}/member_views", spark, ["member_id"]).select("member_id", "claims_json")
+    return _views(spark, out).current().select("member_id", "claims_json")
 
 
 def current_summary(spark: SparkSession, out: str) -> DataFrame:
-    parts = spark.read.parquet(f"{out}/status_summary")
-    return parts.groupBy("status").agg(F.sum("count").alias("count"), F.coalesce(F.sum("amount_sum"), F.lit(0)).cast("decimal(20,2)").alias("total_amount"))
+    return CommitLog(spark, f"{out}/status_summary").read(SUMMARY_SCHEMA).withColumn("total_amount", F.col("total_amount").cast("decimal(20,2)"))
 
 
 def stream_member_views(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
