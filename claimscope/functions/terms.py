@@ -10,6 +10,8 @@ stemmer, so matches are approximate in the same direction (plural and
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,20 +28,37 @@ STOP_WORDS = (
 TOKEN = r"[\p{L}\p{N}]+"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _singular(t: Column) -> Column:
+    return (F.when(t.rlike("(ss|x|ch|sh)es$"), F.regexp_replace(t, "es$", ""))
+            .when(t.endswith("ies"), F.regexp_replace(t, "ies$", "i"))
+            .when(t.endswith("ss"), t)
+            .when(t.endswith("s") & (F.length(t) > 3), F.regexp_replace(t, "s$", ""))
+            .otherwise(t))
+
+
+def _without_verb_ending(t: Column) -> Column:
+    def single(verbal: Column) -> Column:
+        last = F.right(verbal, F.lit(1))
+        return F.when((verbal != t) & (last == F.substring(verbal, -2, 1)) & ~last.isin("l", "s", "z"),
+                      F.substring(verbal, F.lit(1), F.length(verbal) - 1)).otherwise(verbal)
+
+    return _once(F.when(t.rlike("[aeiouy].*ing$") & (F.length(t) > 5), F.regexp_replace(t, "ing$", ""))
+                 .when(t.rlike("[aeiouy].*ed$") & (F.length(t) > 4), F.regexp_replace(t, "ed$", ""))
+                 .otherwise(t), single)
+
+
+def _without_last_vowel(t: Column) -> Column:
+    return (F.when(t.rlike("[aeiou].*y$"), F.regexp_replace(t, "y$", "i"))
+            .when(F.length(t) > 3, F.regexp_replace(t, "e$", "")).otherwise(t))
+
+
 def _stem(t: Column) -> Column:
-    plural = (F.when(t.rlike("(ss|x|ch|sh)es$"), F.regexp_replace(t, "es$", ""))
-              .when(t.endswith("ies"), F.regexp_replace(t, "ies$", "i"))
-              .when(t.endswith("ss"), t)
-              .when(t.endswith("s") & (F.length(t) > 3), F.regexp_replace(t, "s$", ""))
-              .otherwise(t))
-    verbal = (F.when(plural.rlike("[aeiouy].*ing$") & (F.length(plural) > 5), F.regexp_replace(plural, "ing$", ""))
-              .when(plural.rlike("[aeiouy].*ed$") & (F.length(plural) > 4), F.regexp_replace(plural, "ed$", ""))
-              .otherwise(plural))
-    last = F.right(verbal, F.lit(1))
-    single = F.when((verbal != plural) & (last == F.substring(verbal, -2, 1)) & ~last.isin("l", "s", "z"),
-                    F.substring(verbal, F.lit(1), F.length(verbal) - 1)).otherwise(verbal)
-    return (F.when(single.rlike("[aeiou].*y$"), F.regexp_replace(single, "y$", "i"))
-            .when(F.length(single) > 3, F.regexp_replace(single, "e$", "")).otherwise(single))
+    return _once(_once(_singular(t), _without_verb_ending), _without_last_vowel)
 
 
 def normalised_terms(text: Column) -> Column:

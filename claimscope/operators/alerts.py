@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.operators.series import (
@@ -187,7 +187,8 @@ def evaluate_alerts(samples: DataFrame, grid: Grid, rules=RULES) -> DataFrame:
     """All rules into one alert table.
 
     Every rule reads the samples through its own metric filter, which reaches
-    the Parquet scan. The rules' active rows are unioned and the pending/firing state is computed
+    the Parquet scan. Over samples that are stored by series (:func:`claimscope.operators.series.stored_by_series`) no rule
+    shuffles its samples. The rules' active rows are unioned and the pending/firing state is computed
     in a single window keyed by rule and series, with each rule's hold time
     as a column.
     """
@@ -207,9 +208,22 @@ PAGING_RECEIVER = "pagerduty-oncall"
 DEFAULT_RECEIVER = "slack-warnings"
 
 
+def _receiver() -> Column:
+    return F.when(F.col("severity") == "critical", PAGING_RECEIVER).otherwise(DEFAULT_RECEIVER)
+
+
 def route_alerts(alerts: DataFrame) -> DataFrame:
     """Firing alerts with their receiver: critical pages, the rest goes to chat."""
     return (alerts.where(F.col("state") == "firing")
-            .select("alert", "labels", "t", "severity",
-                    F.when(F.col("severity") == "critical", PAGING_RECEIVER).otherwise(DEFAULT_RECEIVER)
-                    .alias("receiver")))
+            .select("alert", "labels", "t", "severity", _receiver().alias("receiver")))
+
+
+def incident_history(alerts: DataFrame, grid: Grid) -> DataFrame:
+    """One row per episode, an unbroken run of evaluations at which an alert and label set has a row in ``alerts``: when it
+    began, first fired and was over, and whom it reached. Episodes that last to the end of the grid aren't resolved."""
+    k = ((F.unix_micros("t") - F.lit(grid.start_us)) / F.lit(grid.step_us)).cast("long")
+    run = F.col("k") - F.row_number().over(Window.partitionBy("alert", "labels").orderBy("k"))
+    episodes = (alerts.withColumn("k", k).withColumn("run", run).groupBy("alert", "labels", "run")
+                .agg(F.min("t").alias("active_from"), F.min(F.when(F.col("state") == "firing", F.col("t"))).alias("fired_at"), F.max("k").alias("last"), F.max("severity").alias("severity")))
+    return episodes.select("alert", "labels", "active_from", "fired_at", F.when(F.col("last") < grid.last_k, grid.t_col(F.col("last") + 1)).alias("resolved_at"), "severity",
+                           F.when(F.col("fired_at").isNotNull(), _receiver()).alias("receiver"))

@@ -224,3 +224,19 @@ def member_claims_json(claims: DataFrame, n: int = 100) -> DataFrame:
         "member_id",
         F.to_json(F.transform("items", lambda x: x["c"]), JSON_OPTIONS).alias("claims_json"),
     )
+
+
+def annual_limit_use(clean: DataFrame, policies: DataFrame) -> DataFrame:
+    """Per insured member and calendar year with approved claims: their sum, what is left of the
+    policy's annual limit, and the day on which they went past it.
+
+    Claims are summed per day first, so the running total sees at most one row per day of a year.
+    """
+    daily = (clean.where((F.col("status") == "approved") & F.col("claim_date").isNotNull())
+             .groupBy("member_id", "claim_date").agg(F.sum("claim_amount").alias("spent")).withColumn("year", F.year("claim_date")))
+    running = F.sum("spent").over(Window.partitionBy("member_id", "year").orderBy("claim_date"))
+    limits = policies.groupBy("member_id").agg(F.max("annual_limit_eur").alias("annual_limit_eur"))  # repeated policies count once
+    used = (daily.withColumn("running", running).join(limits, "member_id").groupBy("member_id", "year", "annual_limit_eur")
+            .agg(F.sum("spent").cast("decimal(20,2)").alias("approved_eur"), F.min(F.when(F.col("running") > F.col("annual_limit_eur"), F.col("claim_date"))).alias("exceeded_on")))
+    return used.select("member_id", "year", "approved_eur", "annual_limit_eur",
+                       (F.col("annual_limit_eur") - F.col("approved_eur")).cast("decimal(20,2)").alias("left_eur"), "exceeded_on")

@@ -98,3 +98,20 @@ def allocate_cost(requests: DataFrame, cpu_price: float, memory_price: float, ke
                      .otherwise(0.0)).alias("memory_gib_hours")))
     return agg.withColumn("cost", F.col("cpu_core_hours") * F.lit(float(cpu_price))
                           + F.col("memory_gib_hours") * F.lit(float(memory_price)))
+
+
+def chargeback_statement(billing: DataFrame) -> DataFrame:
+    """The whole bill of each currency and invoice month, charged to teams.
+
+    A team pays its labelled cost and, in proportion to that, a share of what carries no team label. Where no proportion
+    exists (no team, or their costs add up to nothing), the shared cost stands on a row without a team.
+    """
+    first = F.get(F.filter(F.from_json("labels", LABEL_ARRAY), lambda e: e["key"] == "team"), F.lit(0))["value"]
+    costs = billing.groupBy("currency", "invoice_month", F.nullif(first, F.lit("")).alias("team")).agg(F.sum("cost").alias("cost"))
+    month = Window.partitionBy("currency", "invoice_month")  # one row per team by now
+    labelled, shared = F.col("team").isNotNull(), F.coalesce(F.col("_shared").cast("double"), F.lit(0.0))
+    rows = (costs.withColumn("_direct", F.sum(F.when(labelled, F.col("cost"))).over(month)).withColumn("_shared", F.sum(F.when(~labelled, F.col("cost"))).over(month))
+            .withColumn("_dealt", F.coalesce(F.col("_direct") != 0, F.lit(False))).where(labelled | ~F.col("_dealt")))
+    share = (F.when(~labelled, shared).when(F.col("_dealt"), shared * F.col("cost").cast("double") / F.col("_direct").cast("double")).otherwise(0.0))
+    direct = F.when(labelled, F.col("cost")).otherwise(0).cast("decimal(28,6)")
+    return rows.select("currency", "invoice_month", "team", direct.alias("direct_cost"), share.alias("shared_cost"), (direct.cast("double") + share).alias("total_cost"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.functions import replies as rp
@@ -113,7 +113,11 @@ def log_timeline(logs: DataFrame, start, end, namespace: str = "default", app: s
 
 
 def _requests(logs: DataFrame, start, end) -> DataFrame:
-    lines = _json_lines(logs.where(_in_window(start, end)).select(label("app").alias("app"), "line"))
+    return _parsed_requests(logs.where(_in_window(start, end)))
+
+
+def _parsed_requests(logs: DataFrame) -> DataFrame:
+    lines = _json_lines(logs.select("ts", label("app").alias("app"), "line"))
     method_kind = rp.field_type(F.col("_v"), "method")
     status_kind = rp.field_type(F.col("_v"), "status")
     dur_kind = rp.field_type(F.col("_v"), "duration_ms")
@@ -121,7 +125,7 @@ def _requests(logs: DataFrame, start, end) -> DataFrame:
     method = F.try_variant_get("_v", "$.method", "string")
     status = F.try_variant_get("_v", "$.status", "long")
     is_error = ((method == "GET") & (status != 200)) | ((method == "POST") & (status >= 400))
-    return req.select("app", is_error.alias("is_error"),
+    return req.select("app", "ts", is_error.alias("is_error"), rp.string_field(F.col("_v"), "path").alias("path"),
                       F.try_variant_get("_v", "$.duration_ms", "double").alias("duration_ms"))
 
 
@@ -147,8 +151,8 @@ def _passed(df: DataFrame, p95_limit: float = 30000.0, error_limit: float = 0.05
 def request_summary(logs: DataFrame, start, end) -> DataFrame:
     """Volume, throughput, error rate and exact p95 / p99 per app.
 
-    Percentiles are taken over per-value counts, so the ranking window holds
-    one row per distinct duration of an app, not every request.
+    Percentiles are taken over per-value counts that are sorted by range, so no task
+    holds all durations of a busy app.
     """
     req = _requests(logs, start, end)
     summary = _summary(req, _window_seconds(start, end))
@@ -168,3 +172,16 @@ def approx_request_latency(logs: DataFrame, start, end, accuracy: int = 10000) -
         F.percentile_approx("duration_ms", [0.95, 0.99], accuracy).alias("_p"))
     return _passed(agg.withColumn("p95_ms", F.col("_p")[0]).withColumn("p99_ms", F.col("_p")[1])).select(
         "app", "requests", "rps", "error_rate", "p95_ms", "p99_ms", "passed")
+
+
+def latency_slo(logs: DataFrame, path: str = "/claims", slow_ms: float = 500.0, allowed: float = 0.001) -> DataFrame:
+    """Per app and hour with requests to ``path``: how fast slow ones (``slow_ms`` or more) spend the error budget, and what is left of it.
+
+    The budget is the ``allowed`` share of all the app's requests in ``logs``. Requests are counted per hour first, so the running totals are short.
+    """
+    hourly = (_parsed_requests(logs).where(F.substring_index("path", "?", 1) == path)
+              .groupBy(F.coalesce("app", F.lit("")).alias("app"), F.date_trunc("hour", "ts").alias("hour_start"))
+              .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("duration_ms") >= slow_ms).alias("slow")))
+    app = Window.partitionBy("app")
+    return hourly.select("app", "hour_start", "requests", "slow", (F.col("slow") / F.col("requests") / allowed).alias("burn_rate"),
+                         (1 - F.sum("slow").over(app.orderBy("hour_start")) / (F.lit(allowed) * F.sum("requests").over(app))).alias("budget_left"))

@@ -12,8 +12,9 @@ aggregation on ``(series, k)``:
 
 * instant value: a sample is the latest one for ``t`` in
   ``[ts, min(next_ts, ts + lookback))``;
-* range functions: a sample lies in the range ``(t - r, t]`` for ``t`` in
-  ``[ts, ts + r)``, which fans out ``r / step`` times.
+* range functions: running totals per series are read at the first and the
+  last sample of the range ``(t - r, t]``, so rows grow with the evaluation
+  times and not with the length of the range.
 
 Time arithmetic is in integer microseconds.
 """
@@ -21,6 +22,8 @@ Time arithmetic is in integer microseconds.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -139,6 +142,17 @@ def with_neighbours(samples: DataFrame) -> DataFrame:
             .withColumn("next_us", F.lead("ts_us").over(w)))
 
 
+def stored_by_series(samples: DataFrame, path: str, buckets: int) -> DataFrame:
+    """Write prepared samples (see :func:`with_neighbours`) to ``path``, bucketed by series and sorted by metric, and read them back.
+
+    Whatever groups, joins or windows them by series later needs no shuffle. The catalogue entry has a name of its own;
+    to drop it leaves the files.
+    """
+    name = f"series_{uuid.uuid4().hex}"
+    (with_neighbours(samples).write.bucketBy(buckets, *SERIES).sortBy(*SERIES, "ts_us").option("path", path).saveAsTable(name))
+    return samples.sparkSession.table(name)
+
+
 def instant_values(samples: DataFrame, grid: Grid, lookback=300) -> DataFrame:
     """Per series and t: the latest sample in ``(t - lookback, t]``.
 
@@ -152,15 +166,26 @@ def instant_values(samples: DataFrame, grid: Grid, lookback=300) -> DataFrame:
             .select(*SERIES, grid.t_col(F.col("k")).alias("t"), "value", "sample_ts"))
 
 
-def _in_range_rows(samples: DataFrame, grid: Grid, range_us: int) -> DataFrame:
-    """Each sample once per grid point whose range ``(t - r, t]`` holds it,
-    with a flag telling whether its predecessor is in the same range."""
+def _range_ends(samples: DataFrame, grid: Grid, range_us: int, steps: dict[str, Column]) -> DataFrame:
+    """Per series and grid point t, the first and the last sample in ``(t - range, t]``.
+
+    Each of ``steps`` says what a sample adds to a running total of its series, so what a range adds after its
+    first sample is the difference of two totals. A sample is the last one for t from its own time until the next
+    sample comes, and the first one from when its predecessor leaves the range until it leaves itself. So there are two rows per
+    series and t, however many samples a range holds. Columns are ``first_`` and ``last_`` with
+    us, value, n and the names of ``steps``.
+    """
+    w = Window.partitionBy(*SERIES).orderBy("ts_us").rowsBetween(Window.unboundedPreceding, 0)
     s = with_neighbours(samples)
-    exploded = s.select(*SERIES, "ts_us", "value", "prev_us", "prev_value",
-                        F.explode(grid.k_range(F.col("ts_us"), F.col("ts_us") + F.lit(range_us - 1))).alias("k"))
-    t_us = grid.t_us(F.col("k"))
-    return exploded.withColumn("t_us", t_us).withColumn(
-        "prev_in_range", F.col("prev_us").isNotNull() & (F.col("prev_us") > F.col("t_us") - F.lit(range_us)))
+    s = s.select(*SERIES, "prev_us", "next_us", F.col("ts_us").alias("us"), "value", F.count(F.lit(1)).over(w).alias("n"),
+                 *[F.sum(step).over(w).alias(name) for name, step in steps.items()])
+    leaves = F.col("us") + F.lit(range_us - 1)
+    points = lambda lo, hi, end: F.transform(F.coalesce(grid.k_range(lo, hi), F.array().cast("array<bigint>")), lambda k: F.struct(k.alias("k"), F.lit(end).alias("end")))
+    ends = s.select("*", F.inline(F.concat(
+        points(F.greatest("us", F.col("prev_us") + F.lit(range_us)), leaves, "first"),
+        points(F.col("us"), F.least(F.col("next_us") - 1, leaves), "last"))))
+    fields = ["us", "value", "n", *steps]
+    return (ends.groupBy(*SERIES, "k").agg(*[F.max(F.when(F.col("end") == end, F.col(name))).alias(f"{end}_{name}") for end in ("first", "last") for name in fields]))
 
 
 def _ieee_less(a: Column, b: Column) -> Column:
@@ -175,17 +200,13 @@ def counter_rates(samples: DataFrame, grid: Grid, range_=300) -> DataFrame:
     Output ``(metric, labels, t, increase, rate)``; fewer than two samples in
     the range give no row.
     """
-    r_us = duration_micros(range_)
-    rows = _in_range_rows(samples, grid, r_us)
-    reset = F.when(F.col("prev_in_range") & _ieee_less(F.col("value"), F.col("prev_value")), F.col("prev_value"))
-    g = (rows.groupBy(*SERIES, "k", "t_us").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("ts_us").alias("first_us"),
-        F.max("ts_us").alias("last_us"),
-        F.min_by("value", "ts_us").alias("first"),
-        F.max_by("value", "ts_us").alias("last"),
-        F.coalesce(F.sum(reset), F.lit(0.0)).alias("resets"))
-        .where(F.col("n") >= 2))
+    r_us, infinite = duration_micros(range_), F.col("prev_value") == float("inf")
+    fell = _ieee_less(F.col("value"), F.col("prev_value"))
+    ends = _range_ends(samples, grid, r_us, {"resets": F.when(fell & ~infinite, F.col("prev_value")).otherwise(0.0), "endless": F.when(fell & infinite, 1).otherwise(0)})
+    g = ends.where(F.col("last_n") > F.col("first_n")).select(
+        *SERIES, "k", grid.t_us(F.col("k")).alias("t_us"), "first_us", "last_us", F.col("first_value").alias("first"), F.col("last_value").alias("last"),
+        (F.col("last_n") - F.col("first_n") + 1).alias("n"),
+        F.when(F.col("last_endless") > F.col("first_endless"), float("inf")).otherwise(F.col("last_resets") - F.col("first_resets")).alias("resets"))
     out = _extrapolate(g, r_us)
     return out.select(*SERIES, grid.t_col(F.col("k")).alias("t"), "increase", "rate")
 
@@ -244,11 +265,8 @@ def value_changes(samples: DataFrame, grid: Grid, range_=600) -> DataFrame:
     Spark compares NaN as equal to NaN, so two NaNs are no change while a NaN
     next to a number is one.
     """
-    r_us = duration_micros(range_)
-    rows = _in_range_rows(samples, grid, r_us)
-    changed = F.col("prev_in_range") & (F.col("value") != F.col("prev_value"))
-    return (rows.groupBy(*SERIES, "k").agg(F.count_if(changed).alias("changes"))
-            .select(*SERIES, grid.t_col(F.col("k")).alias("t"), "changes"))
+    ends = _range_ends(samples, grid, duration_micros(range_), {"changes": F.when(F.col("value") != F.col("prev_value"), 1).otherwise(0)})
+    return ends.select(*SERIES, grid.t_col(F.col("k")).alias("t"), (F.col("last_changes") - F.col("first_changes")).alias("changes"))
 
 
 def histogram_quantile(buckets: DataFrame, q: float, by: tuple = ("service",)) -> DataFrame:
@@ -298,6 +316,39 @@ def ieee_divide(num: Column, den: Column) -> Column:
             .otherwise(F.lit(float("-inf"))))
 
 
+_EITHER_NAN = lambda a, b: F.isnan(a) | F.isnan(b)
+ARITHMETIC = {"+": lambda a, b: a + b, "-": lambda a, b: a - b, "*": lambda a, b: a * b, "/": lambda a, b: ieee_divide(a, b)}
+COMPARISON = {"==": lambda a, b: a == b, "<": lambda a, b: a < b, "<=": lambda a, b: a <= b, ">": lambda a, b: a > b, ">=": lambda a, b: a >= b}
+
+
+def _compared_labels(on: Sequence[str] | None) -> Column:
+    """The non-empty labels, or those of ``on``, as JSON text with sorted keys."""
+    if on is not None:
+        return F.to_json(F.struct(*[F.nullif(label_or_empty(k), F.lit("")).alias(k) for k in sorted(set(on))]), {"ignoreNullFields": "true"}) if on else F.lit("{}")
+    filled = F.map_filter(F.from_json("labels", "map<string,string>"), lambda k, v: v != "")
+    return F.when(F.col("labels").contains(':""'), F.to_json(filled)).otherwise(F.col("labels"))
+
+
+def vector_binary(left: DataFrame, operator: str, right: DataFrame | float, on: Sequence[str] | None = None) -> DataFrame:
+    """Calculate or compare two sets of series values (labels, t, value), matched at the same t on all labels or those named in ``on``.
+
+    Arithmetic gives the result, a comparison the left value where it holds, both by IEEE rules. A missing label equals an empty one, and the output
+    has the non-empty labels compared. Rows without a partner drop, and so do rows of one side that share these labels
+    at a t. ``right`` may be a number, which matches every left row and keeps its labels.
+    """
+    if isinstance(right, DataFrame):
+        one = lambda df, name: (df.groupBy(_compared_labels(on).alias("labels"), "t").agg(F.count(F.lit(1)).alias("_rows"), F.first("value").alias(name))
+                                .where(F.col("_rows") == 1).drop("_rows"))
+        pairs = one(left, "a").join(one(right, "b"), ["labels", "t"])
+    else:
+        pairs = left.select("labels", "t", F.col("value").alias("a"), F.lit(float(right)).alias("b"))
+    a, b = F.col("a"), F.col("b")
+    if operator in ARITHMETIC:
+        return pairs.select("labels", "t", ARITHMETIC[operator](a, b).alias("value"))
+    holds = _EITHER_NAN(a, b) | (a != b) if operator == "!=" else ~_EITHER_NAN(a, b) & COMPARISON[operator](a, b)
+    return pairs.where(holds).select("labels", "t", a.alias("value"))
+
+
 def ieee_greater(a: Column, threshold: float) -> Column:
     """``a > threshold`` where NaN is never greater."""
     return ~F.isnan(a) & (a > F.lit(float(threshold)))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from claimscope.functions import replies as rp
 from claimscope.functions.frames import null_safe_join
 from claimscope.functions.stats import exact_percentiles
+from claimscope.sources.files import AnswerStore
 from claimscope.functions.text import sanitise
 from claimscope.operators.claims import JSON_OPTIONS, _ts
 
@@ -340,7 +341,7 @@ MODEL_RESULT_SCHEMA = ("claim_id long, text string, calls int, input_tokens int,
 
 
 def model_triage(context: DataFrame, scorer_factory: Callable[[], Callable[[dict], dict]],
-                 max_turns: int = MAX_TURNS, max_tokens: int = MAX_TOKENS) -> DataFrame:
+                 max_turns: int = MAX_TURNS, max_tokens: int = MAX_TOKENS, answers: str | None = None) -> DataFrame:
     """Ask a user-supplied scorer for each claim, in Arrow batches.
 
     ``scorer_factory`` is called once per partition to build a client; the
@@ -349,13 +350,21 @@ def model_triage(context: DataFrame, scorer_factory: Callable[[], Callable[[dict
     Turns repeat until ``done``; more than ``max_turns`` turns or
     ``max_tokens`` tokens trips the breaker. The replies then go through the
     same validation and gate as recorded ones.
+
+    ``answers`` names a shared folder that keeps each claim's outcome as soon as it is there. Tasks that
+    are repeated, and later runs with the same folder, read it from there, so no claim is paid for twice. Use a new
+    folder to ask again.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = scorer_factory()
+        store = AnswerStore(answers) if answers else None
         for pdf in batches:
             out = []
             for row in pdf.to_dict("records"):
+                if store and (known := store.get(row["claim_id"])):
+                    out.append(known)
+                    continue
                 used = calls = latency = tin = tout = 0
                 text, tripped = None, False
                 while True:
@@ -374,6 +383,8 @@ def model_triage(context: DataFrame, scorer_factory: Callable[[], Callable[[dict
                 out.append({"claim_id": row["claim_id"], "text": text, "calls": calls,
                             "input_tokens": 0 if tripped else tin, "output_tokens": 0 if tripped else tout,
                             "latency_ms": 0 if tripped else latency, "tripped": tripped})
+                if store:
+                    store.put(row["claim_id"], out[-1])
             yield pd.DataFrame(out, columns=["claim_id", "text", "calls", "input_tokens", "output_tokens",
                                              "latency_ms", "tripped"])
 
@@ -387,3 +398,27 @@ def model_triage(context: DataFrame, scorer_factory: Callable[[], Callable[[dict
         F.when(trip, BREAKER_REASON).otherwise(gr).alias("reason"),
         F.when(trip, None).otherwise(F.col("error")).alias("error"),
         "input_tokens", "output_tokens", "latency_ms")
+
+
+# --- how decisions turn out ---------------------------------------------------
+
+GATE_MARK = "[confidence gate] original="
+
+
+def triage_calibration(decisions: DataFrame, clean: DataFrame) -> DataFrame:
+    """Per model, decision and tenth of confidence: how many claims were later approved or rejected.
+
+    Of a model's decisions on a claim the latest counts, as it was before the confidence gate. Breaker trips are no decisions, and
+    claims that aren't settled yet drop out.
+    """
+    reason = F.coalesce("reason", F.lit(""))
+    w = Window.partitionBy("model", "claim_id").orderBy(F.col("created_at").desc_nulls_last(), F.col("triage_id").desc_nulls_last())
+    latest = (decisions.where(F.col("claim_id").isNotNull() & (reason != BREAKER_REASON))
+              .withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+              .withColumn("decision", F.when(reason.startswith(GATE_MARK), F.substring_index(F.substring(reason, len(GATE_MARK) + 1, 1 << 30), " — ", 1))
+                          .otherwise(F.col("decision"))))
+    settled = clean.where(F.col("status").isin("approved", "rejected")).select("claim_id", "status")
+    counts = (latest.join(settled, "claim_id")
+              .groupBy("model", "decision", (F.floor(F.col("confidence") * 10) / 10).cast("decimal(3,1)").alias("confidence_from"))
+              .agg(F.count_if(F.col("status") == "approved").alias("approved"), F.count_if(F.col("status") == "rejected").alias("rejected")))
+    return counts.withColumn("approved_share", F.col("approved") / (F.col("approved") + F.col("rejected")))

@@ -8,12 +8,15 @@ day at one-minute steps.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimscope.operators import alerts as ops
+from claimscope.operators.series import Grid, stored_by_series
 from claimscope.plans.metrics import (
     GRID_END, GRID_START, GRID_STEP, grid_sql, counter_rates_sql, default_grid, instant_values_sql, label_sql,
     value_changes_sql,
 )
+from claimscope.session import new_work_dir
 from claimscope.sources.tables import read_table
 
 
@@ -66,18 +69,30 @@ ROUTED_RULES = ("PodCrashLooping", "HighMemoryUsage", "BackendDown", "VaultDown"
                 "AirflowDAGFailed", "PostgresBackupFailed", "KyvernoViolationsIncreasing")
 
 
+def alerts_by_rule(spark: SparkSession, tables_dir: str, grid: Grid, rules=ops.RULES) -> DataFrame:
+    """Alert rows of several rules. The samples are first stored by series, so that they are shuffled once and not for every rule."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    samples = read_table(spark, tables_dir, "samples").where(F.col("ts") <= grid.t_col(F.lit(grid.last_k).cast("long")))
+    return ops.evaluate_alerts(stored_by_series(samples, new_work_dir(spark, "series"), buckets), grid, rules)
+
+
 def evaluate_alerts(spark: SparkSession, tables_dir: str, start=GRID_START, end=GRID_END,
                     step=GRID_STEP) -> DataFrame:
     """All sixteen rules of the pack with state and severity."""
-    return ops.evaluate_alerts(read_table(spark, tables_dir, "samples"), default_grid(start, end, step))
+    return alerts_by_rule(spark, tables_dir, default_grid(start, end, step))
+
+
+def incident_history(spark: SparkSession, tables_dir: str, start=GRID_START, end=GRID_END, step=GRID_STEP) -> DataFrame:
+    """Every alert episode with its start, first firing, end and receiver, to see which rules page, for how long, and which are noise."""
+    grid = default_grid(start, end, step)
+    return ops.incident_history(alerts_by_rule(spark, tables_dir, grid), grid)
 
 
 def route_alerts(spark: SparkSession, tables_dir: str, start=GRID_START, end=GRID_END, step=GRID_STEP,
                  rules=ROUTED_RULES) -> DataFrame:
     """Receivers for the firing alerts of the given rules."""
     pack = [ops.RULES_BY_NAME[r] for r in rules]
-    alerts = ops.evaluate_alerts(read_table(spark, tables_dir, "samples"), default_grid(start, end, step), pack)
-    return ops.route_alerts(alerts)
+    return ops.route_alerts(alerts_by_rule(spark, tables_dir, default_grid(start, end, step), pack))
 
 
 # ---------------------------------------------------------------------------
@@ -203,3 +218,12 @@ EVALUATE_ALERTS_SQL = "\nUNION ALL\n".join(
         _PACK_ONLY["VaultRaftNoLeader"], DAG_FAILED_ALERTS_SQL, _PACK_ONLY["AirflowSchedulerNotRunning"],
         REPLICATION_LAG_ALERTS_SQL, BACKUP_FAILED_ALERTS_SQL, POLICY_VIOLATION_ALERTS_SQL,
         _PACK_ONLY["LLMDailyCostHigh"], _PACK_ONLY["LLMHighRejectionRate"], _PACK_ONLY["LLMCircuitBreakerTripped"]))
+
+INCIDENT_HISTORY_SQL = f"""
+WITH k AS (SELECT *, (epoch_us(t) - epoch_us(TIMESTAMPTZ '{GRID_START}')) // {GRID_STEP * 1_000_000} AS k FROM ({EVALUATE_ALERTS_SQL})),
+r AS (SELECT *, k - row_number() OVER (PARTITION BY alert, labels ORDER BY k) AS run FROM k)
+SELECT alert, labels, min(t) AS active_from, min(t) FILTER (WHERE state = 'firing') AS fired_at,
+       CASE WHEN max(t) < TIMESTAMPTZ '{GRID_END}' THEN max(t) + INTERVAL {GRID_STEP} SECOND END AS resolved_at, max(severity) AS severity,
+       CASE WHEN count(*) FILTER (WHERE state = 'firing') = 0 THEN NULL WHEN max(severity) = 'critical' THEN 'pagerduty-oncall' ELSE 'slack-warnings' END AS receiver
+FROM r GROUP BY alert, labels, run
+"""

@@ -87,6 +87,11 @@ def member_claims_json(spark: SparkSession, tables_dir: str, n: int = 100) -> Da
     return ops.member_claims_json(_raw(spark, tables_dir), n)
 
 
+def annual_limit_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of its policy's annual limit each member has used, and when approved claims went past it."""
+    return ops.annual_limit_use(cleaned_claims(spark, tables_dir), read_table(spark, tables_dir, "policies"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL
 
@@ -185,3 +190,13 @@ PENDING_WORKLIST_SQL = """
 SELECT id, member_id, claim_type, amount, created_at FROM raw_claims
 WHERE status = 'pending' AND id IS NOT NULL
 """
+
+ANNUAL_LIMIT_USE_SQL = f"""
+WITH d AS (SELECT member_id, year(claim_date) AS year, claim_date, sum(claim_amount) AS spent FROM ({claims_clean_sql()})
+           WHERE status = 'approved' AND claim_date IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, sum(spent) OVER (PARTITION BY member_id, year ORDER BY claim_date) AS running FROM d),
+p AS (SELECT member_id, max(annual_limit_eur) AS annual_limit_eur FROM policies GROUP BY 1)
+SELECT member_id, year, sum(spent) AS approved_eur, annual_limit_eur, annual_limit_eur - sum(spent) AS left_eur,
+       min(claim_date) FILTER (WHERE running > annual_limit_eur) AS exceeded_on
+FROM r JOIN p USING (member_id) GROUP BY member_id, year, annual_limit_eur
+"""

@@ -39,6 +39,11 @@ def allocate_cost(spark: SparkSession, tables_dir: str, cpu_price: float = CPU_P
     return ops.allocate_cost(distinct_samples(samples), cpu_price, memory_price, key)
 
 
+def chargeback_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charge each month's whole bill to teams: their own cost and a proportional share of what nobody labelled."""
+    return ops.chargeback_statement(read_table(spark, tables_dir, "billing_export"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL
 
@@ -84,3 +89,15 @@ SELECT allocation,
        + sum(CASE WHEN resource = 'memory' THEN value / 1073741824.0 * 15 / 3600.0 ELSE 0 END) * {MEMORY_PRICE} AS cost
 FROM e WHERE resource IN ('cpu', 'memory') GROUP BY 1
 """
+
+CHARGEBACK_STATEMENT_SQL = """
+WITH b AS (SELECT currency, invoice_month, cost,
+                  nullif(list_filter(from_json(labels, '[{"key":"VARCHAR","value":"VARCHAR"}]'), lambda x: x.key = 'team')[1].value, '') AS team FROM billing_export),
+t AS (SELECT currency, invoice_month, team, sum(cost) AS direct FROM b WHERE team IS NOT NULL GROUP BY ALL),
+m AS (SELECT currency, invoice_month, coalesce(sum(cost) FILTER (WHERE team IS NOT NULL), 0) AS direct,
+             coalesce(sum(cost) FILTER (WHERE team IS NULL), 0) AS shared, count(*) FILTER (WHERE team IS NULL) AS n FROM b GROUP BY ALL),
+s AS (SELECT t.*, CASE WHEN m.direct = 0 THEN 0 ELSE CAST(m.shared AS DOUBLE) * CAST(t.direct AS DOUBLE) / CAST(m.direct AS DOUBLE) END AS shared
+      FROM t JOIN m ON m.currency IS NOT DISTINCT FROM t.currency AND m.invoice_month IS NOT DISTINCT FROM t.invoice_month
+      UNION ALL SELECT currency, invoice_month, NULL, 0, CAST(shared AS DOUBLE) FROM m WHERE direct = 0 AND n > 0)
+SELECT currency, invoice_month, team, direct AS direct_cost, shared AS shared_cost, CAST(direct AS DOUBLE) + shared AS total_cost FROM s
+"""

@@ -499,6 +499,16 @@ def vault_health(spark: SparkSession, tables_dir: str, start=GRID_START, end=GRI
             .unionByName(panel("leader_contact_ms", values("vault_raft_leader_lastContact_mean"))))
 
 
+CONTAINER = ("cluster", "namespace", "pod", "container")
+
+
+def vector_binary(spark: SparkSession, tables_dir: str, start=GRID_START, end=GRID_END, step=GRID_STEP) -> DataFrame:
+    """CPU use of each container as a share of what it requests."""
+    used = counter_rates(spark, tables_dir, "container_cpu_usage_seconds_total", 300, start, end, step).withColumnRenamed("rate", "value")
+    requests = ts.select_series(read_table(spark, tables_dir, "samples"), "kube_pod_container_resource_requests", equal={"resource": "cpu"})
+    return ts.vector_binary(used, "/", ts.instant_values(requests, default_grid(start, end, step)), CONTAINER)
+
+
 VAULT_HEALTH_SQL = f"""
 WITH r AS (SELECT t, sum(rate) AS total, sum(CASE WHEN {label_sql('status')} = 'error' THEN rate END) AS err
            FROM ({counter_rates_sql('vault_core_handle_request_count', 300)}) GROUP BY t)
@@ -530,3 +540,14 @@ VECTOR_OR_SQL = f"""
 SELECT '{{}}' AS labels, g.t, coalesce(v.value, 0) AS value FROM ({grid_sql()}) g
 LEFT JOIN (SELECT t, sum(value) AS value FROM ({instant_values_sql('llm_circuit_breaker_total')}) GROUP BY t) v ON v.t = g.t
 """
+
+_CONTAINER_SQL = ", ".join(f"{label_sql(k)} AS {k}" for k in sorted(CONTAINER))
+_CONTAINER_JSON = " || ".join(f"CASE WHEN {k} = '' THEN '' ELSE ',\"{k}\":' || to_json({k}) END" for k in sorted(CONTAINER))
+
+VECTOR_BINARY_SQL = f"""
+WITH a AS (SELECT {_CONTAINER_SQL}, t, any_value(rate) AS value FROM ({counter_rates_sql('container_cpu_usage_seconds_total', 300)}) GROUP BY ALL HAVING count(*) = 1),
+b AS (SELECT {_CONTAINER_SQL}, t, any_value(value) AS value
+      FROM ({instant_values_sql('kube_pod_container_resource_requests', label_sql('resource') + " = 'cpu'")}) GROUP BY ALL HAVING count(*) = 1)
+SELECT '{{' || substr({_CONTAINER_JSON}, 2) || '}}' AS labels, t, {_ieee_ratio_sql('a.value', 'b.value')} AS value
+FROM a JOIN b USING ({", ".join(sorted(CONTAINER))}, t)
+"""

@@ -87,6 +87,11 @@ def vulnerability_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return security.vulnerability_gate(_t(spark, tables_dir, "cluster_objects"))
 
 
+def latency_slo(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly burn rate and remaining error budget of the objective that 99.9% of claims requests take under 500 ms."""
+    return logs.latency_slo(_t(spark, tables_dir, "log_lines"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL
 
@@ -289,3 +294,13 @@ s AS (SELECT app, count(*) AS requests, count(*) / 86400.0 AS rps,
       FROM r GROUP BY app)
 SELECT *, p95_ms < 30000 AND error_rate < 0.05 AS passed FROM s
 """
+
+LATENCY_SLO_SQL = f"""
+WITH r AS (SELECT coalesce(app, '') AS app, time_bucket(INTERVAL 1 HOUR, ts) AS hour_start, CAST(json_extract_string(j, '$.duration_ms') AS DOUBLE) AS d
+           FROM ({_json_lines_sql("TRUE", "ts, " + _lab('app') + " AS app")})
+           WHERE j IS NOT NULL AND json_type(j, '$.method') = 'VARCHAR' AND json_type(j, '$.status') IN ('BIGINT', 'UBIGINT')
+             AND json_type(j, '$.duration_ms') IN {_NUMBER} AND json_type(j, '$.path') = 'VARCHAR' AND split_part(json_extract_string(j, '$.path'), '?', 1) = '/claims'),
+h AS (SELECT app, hour_start, count(*) AS requests, count(*) FILTER (WHERE d >= 500) AS slow FROM r GROUP BY 1, 2)
+SELECT *, slow / requests / 0.001 AS burn_rate,
+       1 - sum(slow) OVER (PARTITION BY app ORDER BY hour_start) / (0.001 * sum(requests) OVER (PARTITION BY app)) AS budget_left FROM h
+"""

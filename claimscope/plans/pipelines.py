@@ -15,12 +15,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimscope.operators import alerts as alert_ops
 from claimscope.operators import claims as claim_ops
 from claimscope.operators import quality, search, triage
 from claimscope.operators.intake import ingest_claims
 from claimscope.functions.terms import STOP_WORDS
 from claimscope.operators.series import Grid, label
+from claimscope.plans.alerts import alerts_by_rule
 from claimscope.plans.claims import claims_clean_sql, fraud_signals_sql, stg_claims_sql
 from claimscope.session import checkpoint_root, new_work_dir
 from claimscope.sources import claims_io
@@ -303,7 +303,20 @@ def search_claims(spark: SparkSession, tables_dir: str, query: str = "follow-up
 
 EVIDENCE_INSTANCES = 5
 EVIDENCE_LINES = 20
-EVIDENCE_LOOKBACK = "INTERVAL 10 MINUTES"
+EVIDENCE_LOOKBACK, EVIDENCE_TIME = "INTERVAL 10 MINUTES", dt.timedelta(minutes=10)
+
+
+def covering_ranges(times: list[dt.datetime], before: dt.timedelta, most: int = 64) -> list[tuple[dt.datetime, dt.datetime]]:
+    """At most ``most`` disjoint ranges (after, until] that hold the time ``before`` each of ``times``. If there would be more, the closest are joined."""
+    ranges: list[list[dt.datetime]] = []
+    for t in sorted(times):
+        if ranges and t - before <= ranges[-1][1]:
+            ranges[-1][1] = t
+        else:
+            ranges.append([t - before, t])
+    gaps = sorted(range(1, len(ranges)), key=lambda k: ranges[k - 1][1] - ranges[k][0])[: most - 1]  # the widest stay open
+    starts = [0, *sorted(gaps)] if ranges else []
+    return [(ranges[a][0], ranges[b - 1][1]) for a, b in zip(starts, [*starts[1:], len(ranges)])]
 
 
 def incident_evidence(spark: SparkSession, tables_dir: str, start="2026-06-30T00:00:00+00:00",
@@ -311,29 +324,28 @@ def incident_evidence(spark: SparkSession, tables_dir: str, start="2026-06-30T00
     """Per incident, the series of a rule that start firing at the same time: when that was, up to five
     of them with their values, and up to twenty log lines of their namespaces from the ten minutes before.
 
-    Rules and evaluation times bound the number of incidents. The log scan reads only the time
-    between the first and the last of them. Alerts without a namespace label have no log lines.
+    Rules and evaluation times bound the number of incidents. The log scan reads only the ranges of time
+    before incidents. Alerts without a namespace label have no log lines. Without any alert there are no rows.
     """
-    samples = read_table(spark, tables_dir, "samples")
     grid = Grid.of(start, end, step)
     # The incidents feed three branches; checkpointing them evaluates the rule pack once.
     checkpoint_root(spark)
     before = F.lag("t").over(Window.partitionBy("alert", "labels").orderBy("t"))
-    began = (alert_ops.evaluate_alerts(samples, grid).where(F.col("state") == "firing").withColumn("_before", before)
+    began = (alerts_by_rule(spark, tables_dir, grid).where(F.col("state") == "firing").withColumn("_before", before)
              .where(F.col("_before").isNull() | (F.unix_micros("t") - F.unix_micros("_before") > grid.step_us)))
     w = Window.partitionBy("alert", "t").orderBy(F.col("value").desc_nulls_last(), "labels")
     instances = (began.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= EVIDENCE_INSTANCES)
                  .groupBy("alert", "t", "severity")
                  .agg(F.sort_array(F.collect_list(F.struct("labels", "value"))).alias("instances"),
                       F.collect_set(label("namespace")).alias("_ns"))).checkpoint()
-    first, last = instances.agg(F.min("t"), F.max("t")).first()
+    times = [dt.datetime.fromtimestamp(r[0], dt.timezone.utc) for r in instances.select(F.unix_seconds("t")).distinct().collect()]  # at most one per evaluation
+    near = reduce(lambda a, b: a | b, [(F.col("ts") > F.lit(lo)) & (F.col("ts") <= F.lit(hi + dt.timedelta(seconds=1))) for lo, hi in covering_ranges(times, EVIDENCE_TIME)], F.lit(False))
     # Ten minutes touch two buckets of that length, so a log line meets only incidents close to it.
     bucket = lambda time: F.floor(F.unix_seconds(time) / 600)
-    logs = read_table(spark, tables_dir, "log_lines").where(
-        (F.col("ts") > F.lit(first) - F.expr(EVIDENCE_LOOKBACK)) & (F.col("ts") <= F.lit(last))).select(
+    logs = read_table(spark, tables_dir, "log_lines").where(near).select(
         "ts", label("namespace").alias("namespace"), "labels", "line", bucket("ts").alias("bucket"))
-    ev = F.broadcast(instances.select("alert", "t", F.explode("_ns").alias("namespace"))
-                     .withColumn("bucket", F.explode(F.array(bucket("t") - 1, bucket("t")))))
+    ev = (instances.select("alert", "t", F.explode("_ns").alias("namespace"))
+          .withColumn("bucket", F.explode(F.array(bucket("t") - 1, bucket("t")))))
     recent = logs.join(ev, (logs.namespace == ev.namespace) & (logs.bucket == ev.bucket) & (logs.ts > ev.t - F.expr(EVIDENCE_LOOKBACK))
                        & (logs.ts <= ev.t)).select("alert", "t", logs.ts, "labels", "line")
     lw = Window.partitionBy("alert", "t").orderBy(F.col("ts").desc(), "line")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.operators import triage as ops
+from claimscope.plans.claims import claims_clean_sql, cleaned_claims
 from claimscope.session import new_work_dir
 from claimscope.sources.commits import append_new
 from claimscope.sources.tables import read_table
@@ -84,6 +85,11 @@ def decision_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.decision_drift(_t(spark, tables_dir, "claim_triage"))
 
 
+def triage_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How claims were settled after the model's decisions on them, by confidence."""
+    return ops.triage_calibration(_t(spark, tables_dir, "claim_triage"), cleaned_claims(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL
 
@@ -268,3 +274,13 @@ SELECT reply_id, alert_name,
        CASE WHEN text IS NULL THEN 'medium' WHEN j IS NOT NULL THEN {_str('severity')} ELSE 'medium' END AS severity
 FROM v
 """
+
+TRIAGE_CALIBRATION_SQL = f"""
+WITH t AS (SELECT *, row_number() OVER (PARTITION BY model, claim_id ORDER BY created_at DESC NULLS LAST, triage_id DESC NULLS LAST) AS rn
+           FROM claim_triage WHERE claim_id IS NOT NULL AND reason IS DISTINCT FROM 'circuit breaker trip — routed to manual review'),
+d AS (SELECT model, claim_id, confidence, CASE WHEN starts_with(reason, '[confidence gate] original=')
+             THEN split_part(substr(reason, 28), ' — ', 1) ELSE decision END AS decision FROM t WHERE rn = 1)
+SELECT model, decision, CAST(floor(confidence * 10) / 10 AS DECIMAL(3,1)) AS confidence_from, count(*) FILTER (WHERE status = 'approved') AS approved,
+       count(*) FILTER (WHERE status = 'rejected') AS rejected, count(*) FILTER (WHERE status = 'approved') / count(*) AS approved_share
+FROM d JOIN ({claims_clean_sql()}) c USING (claim_id) WHERE status IN ('approved', 'rejected') GROUP BY 1, 2, 3
+"""

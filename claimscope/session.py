@@ -18,6 +18,7 @@ SESSION_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",  # of a repeated key in JSON text, the last counts
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -38,26 +39,28 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Dates derived from instants are UTC calendar dates."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Dates derived from instants are UTC calendar dates, and JSON objects may repeat a key."""
+    for key in ("spark.sql.session.timeZone", "spark.sql.variant.allowDuplicateKeys"):
+        spark.conf.set(key, SESSION_CONF[key])
+
+
+#: Folders of local sessions that name none, by application.
+_local_roots: dict[str, str] = {}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, sinks and materialised steps.
 
     The cluster names it in ``spark.checkpoint.dir``. Only a local session
-    without that setting gets a fresh folder of its own, which is then
-    registered so later calls in the same session agree.
+    without that setting gets a fresh folder of its own, which is remembered
+    so later calls in the same session agree.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    application = spark.sparkContext.applicationId
+    root = spark.conf.get("spark.checkpoint.dir", None) or _local_roots.get(application)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="claimscope-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = _local_roots[application] = tempfile.mkdtemp(prefix="claimscope-")
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
