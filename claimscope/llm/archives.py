@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.llm.stages import file_at, stored
+from claimscope.llm.stages import stored
+from claimscope.sources.files import file_at
 
 #: Compressed bytes after which a task goes on in a new file, and bytes read at a time.
 ARCHIVE_BYTES, PIECE_BYTES = 1 << 30, 1 << 18

@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,10 @@ from claimscope.llm.stages import stored
 
 #: The codebooks are fitted on at most so many vectors; every vector is indexed.
 FITTED_VECTORS = 20_000
-#: Vectors for one cell of the whole grid, and rows on either side of one comparison.
-CELL_VECTORS, BLOCK_ROWS = 2048, 2000
+#: Vectors for one cell of the whole grid, the fewest for one centre, and rows on either side of one comparison.
+CELL_VECTORS, CENTRE_VECTORS, BLOCK_ROWS = 2048, 32, 2000
+#: Random neighbours by which the reach is measured, at least.
+DRAWS = 5000
 
 
 def _distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -54,9 +57,10 @@ class MultiIndex:
         random = np.random.default_rng(0)
         cut = vectors.shape[1] // 2
         index = cls((_centres(vectors[:, :cut], codebook_size, random), _centres(vectors[:, cut:], codebook_size, random)))
-        further, every = index.further(vectors), np.arange(len(vectors))
         centred = vectors - vectors.mean(0)
         spread, axes = np.linalg.eigh(centred.T @ centred / len(vectors))
+        vectors = np.tile(vectors, (-(-DRAWS // len(vectors)), 1))
+        further, every = index.further(vectors), np.arange(len(vectors))
         even = random.normal(size=vectors.shape)
         for aside in (even, even * np.sqrt(np.maximum(spread, 0)) @ axes.T):
             aside = aside - (aside * vectors).sum(1, keepdims=True) * vectors
@@ -139,24 +143,10 @@ def _compare(index: MultiIndex, similarity: float):
     return compare
 
 
-def link_vectors(vectors: DataFrame, similarity: float = 0.93, recall: float = 0.999, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
-    """(id, n_links, component) for each row: how many other rows of the same label have at least the given cosine
-    similarity (in double precision), and the smallest id reachable through such links.
-
-    Equal vectors are compared once and counted by their number. Null or zero vectors, vectors with null or
-    non-finite components or of an unusual length, and null labels link with nothing; ids are whole numbers.
-    Crowded cells are compared in blocks, and no pair leaves its block: only counts and a spanning forest do.
-    """
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector"))
-    usable = (F.col("label").isNotNull() & F.col("vector").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-              & F.exists("vector", lambda x: x != 0))
-    distinct = stored(rows.where(usable & F.col("id").isNotNull()).groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
-    common = distinct.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("rows")).orderBy(F.desc("rows"), "length").first()
-    if common is None or common["length"] < 2:
-        return rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
-    distinct = distinct.where(F.size("vector") == common["length"])
+def _links(distinct: DataFrame, count: int, similarity: float, recall: float) -> DataFrame:
+    """(id, links, root) for linked vectors among ``distinct`` (label, vector, id, copies), all of the same length."""
     sample = distinct.orderBy(F.xxhash64("id"), "id").limit(FITTED_VECTORS).select("vector").toArrow()["vector"].combine_chunks()
-    codebook_size = int(np.clip(np.sqrt(common["rows"] / CELL_VECTORS), 4, 256))
+    codebook_size = int(min(np.clip(np.sqrt(count / CELL_VECTORS), 4, 256), -(-count // CENTRE_VECTORS)))
     index = MultiIndex.fit(_unit(sample), codebook_size, similarity, recall)
 
     def place(batches):
@@ -183,8 +173,26 @@ def link_vectors(vectors: DataFrame, similarity: float = 0.93, recall: float = 0
                 .select("label", "cell", "member_part", "visitor_part", "id", "copies", "vector", F.lit(own == "visitor_part").alias("visitor")))
 
     both = dealt(members, "member_part", "visitor_part").unionByName(dealt(visitors, "visitor_part", "member_part"))
-    found = stored(both.groupBy("label", "cell", "member_part", "visitor_part")
+    return stored(both.groupBy("label", "cell", "member_part", "visitor_part")
                    .applyInArrow(_compare(index, similarity), "id long, links long, root long"), "links")
+
+
+def link_vectors(vectors: DataFrame, similarity: float = 0.93, recall: float = 0.999, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
+    """(id, n_links, component) for each row: how many other rows of the same label have at least the given cosine
+    similarity (in double precision), and the smallest id reachable through such links.
+
+    Equal vectors are compared once and counted by their number. Vectors of different lengths never link, so each length has an index of
+    its own. Null or zero vectors, vectors with null or non-finite components, and null labels link with nothing; ids are whole numbers.
+    Crowded cells are compared in blocks, and no pair leaves its block: only counts and a spanning forest do.
+    """
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector"))
+    usable = (F.col("label").isNotNull() & F.col("vector").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+              & F.exists("vector", lambda x: x != 0))
+    distinct = stored(rows.where(usable & F.col("id").isNotNull()).groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
+    lengths = distinct.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("rows")).orderBy("length").collect()
+    if not lengths:
+        return rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
+    found = reduce(DataFrame.unionByName, [_links(distinct.where(F.size("vector") == r["length"]), r["rows"], similarity, recall) for r in lengths])
     reach = smallest_reachable(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     linked = (distinct.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(reach, F.col("id") == F.col("node"), "left")
               .select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component")))

@@ -18,6 +18,8 @@ from claimscope.llm.words import NON_SPACE, split_words, text_slices, word_hashe
 
 #: Labelled texts that the classifier learns from at most, and that go to the executors.
 LABELLED_TEXTS = 4000
+#: Texts that are compared with all labelled ones at a time.
+COMPARED_ROWS = 1000
 BYTE_TERMS, LATENT, NEIGHBOURS = 1023, 48, 15
 _TERM = ((np.arange(1 << 16, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)).astype(np.int64) % BYTE_TERMS
 
@@ -85,12 +87,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
 
     def weigh(batches):
         for batch in batches:
-            for low, high, data, offsets in text_slices(batch.column(1)):
+            for low, high, data, offsets in text_slices(batch.column(1), max_rows=COMPARED_ROWS):
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, high - low), pa.array([w.tobytes() for w in term_weights(data, offsets).astype(np.float32)], pa.binary())],
                                                  names=["label", "weights"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id").select("label", "text")
-    found = texts.mapInArrow(weigh, "label double, weights binary").toArrow()
+    found = texts.mapInArrow(weigh, "label double, weights binary").limit(LABELLED_TEXTS).toArrow()  # ids may be repeated
     weights = np.frombuffer(b"".join(found["weights"].to_pylist()), np.float32).reshape(-1, BYTE_TERMS + 1).astype(float)
     return NeighbourVote.fit(weights, found["label"].to_numpy())
 
@@ -102,7 +104,7 @@ def score_quality(docs: DataFrame, model: NeighbourVote, id_col: str = "doc_id",
 
     def score(batches):
         for batch in batches:
-            for low, high, data, offsets in text_slices(batch.column(1)):
+            for low, high, data, offsets in text_slices(batch.column(1), max_rows=COMPARED_ROWS):
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, high - low), pa.array(shared.value.score(term_weights(data, offsets)))], names=["id", "score"])
 
     return rows.mapInArrow(score, f"id {rows.schema['id'].dataType.simpleString()}, score double")

@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimscope.llm.stages import file_at
 from claimscope.llm.tokens import encoder
 from claimscope.llm.words import text_slices
+from claimscope.sources.files import file_at
 
 MAGIC, NULL_ID = b"TOKENS01", -(1 << 63)
 _HEADER, _FOOTER = "<8s32sQ", "<QQ8s"
-#: The dictionary is trained on at most so many documents, none longer than so many characters.
-TRAINING_DOCUMENTS, TRAINING_CHARS, DICTIONARY_BYTES = 1000, 16_384, 64 << 10
+#: The dictionary is trained on texts of so many characters altogether, none longer than so many.
+TRAINING_CHARS, LONGEST_SAMPLE, DICTIONARY_BYTES = 3 << 20, 16_384, 64 << 10
 
 
 def _width(tokenizer_file: str) -> int:
@@ -35,15 +35,38 @@ def _width(tokenizer_file: str) -> int:
     return 2 if Tokenizer.from_file(tokenizer_file).get_vocab_size() <= 1 << 16 else 4
 
 
+def _sample(docs: DataFrame) -> list[str]:
+    """Texts of about ``TRAINING_CHARS`` characters, or all that are short enough. Each partition offers no more than that, and only as many are fetched as needed."""
+    def offer(batches):
+        left = TRAINING_CHARS
+        for batch in batches:
+            texts = []
+            for text in batch.column(0).to_pylist():
+                if left > 0:
+                    texts.append(text)
+                    left -= len(text)
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
+            if left <= 0:
+                return
+
+    texts, left = [], TRAINING_CHARS
+    for row in docs.where(F.length("text").between(1, LONGEST_SAMPLE)).select("text").mapInArrow(offer, "text string").toLocalIterator():
+        texts.append(row[0])
+        left -= len(row[0])
+        if left <= 0:
+            break
+    return texts
+
+
 def train_dictionary(docs: DataFrame, tokenizer_file: str, end_id: int, width: int) -> bytes:
-    """A dictionary from a bounded sample of short texts; too few of them give an empty one, which is no dictionary."""
+    """A dictionary from a bounded sample of short texts. Where they are too few to train on, their ids themselves serve as one."""
     import zstandard
 
-    texts = [r[0] for r in docs.where(F.length("text").between(1, TRAINING_CHARS)).select("text").limit(TRAINING_DOCUMENTS).toLocalIterator()]
-    samples = [np.append(np.frombuffer(x, "<u4"), end_id).astype(f"<u{width}").tobytes() for x in encoder(tokenizer_file).encode_all(texts)]
-    if sum(map(len, samples)) < 10 * DICTIONARY_BYTES:
-        return b""
-    return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
+    samples = [np.append(np.frombuffer(x, "<u4"), end_id).astype(f"<u{width}").tobytes() for x in encoder(tokenizer_file).encode_all(_sample(docs))]
+    try:
+        return zstandard.train_dictionary(min(DICTIONARY_BYTES, sum(map(len, samples)) // 10), samples).as_bytes()
+    except (zstandard.ZstdError, ValueError):
+        return b"".join(samples)[-DICTIONARY_BYTES:]
 
 
 def _codec(dictionary: bytes) -> dict:

@@ -56,8 +56,8 @@ class Words:
         return np.repeat(self.first[1:], self.counts) - np.arange(len(self))
 
 
-def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Row ranges of about ``max_bytes`` as (first row, end row, bytes, offsets); a longer text comes alone."""
+def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = 1 << 30) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Row ranges of about ``max_bytes`` and at most ``max_rows`` as (first row, end row, bytes, offsets); a longer text comes alone."""
     column = column.cast(pa.large_string()).fill_null("")
     if not len(column):
         return
@@ -66,7 +66,7 @@ def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tupl
     low = 0
     while low < len(column):
         high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + max_bytes, "right")) - 1)
-        high = min(high, len(column))
+        high = min(high, low + max_rows, len(column))
         yield low, high, data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
         low = high
 

@@ -1,5 +1,6 @@
 """The parts that carry the corpus operators, against brute force on small built input."""
 
+import os
 import random
 import re
 
@@ -190,3 +191,39 @@ def test_texts_with_very_many_matches(spark):
             at = max(at, s.end)
         assert masked[key] == out + text[at:]
     assert masked[-1] == "call <phone> today"
+
+
+@pytest.mark.parametrize("length, count", [(3, 2), (64, 2), (3, 6), (64, 6), (3, 20), (64, 20), (64, 150)])
+def test_few_near_but_unequal_vectors_link(spark, length, count):
+    rng = np.random.default_rng(length * count)
+    groups = rng.normal(size=(max(1, count // 10), length))
+    rows = []
+    for k in range(count):
+        base = groups[k % len(groups)] / np.linalg.norm(groups[k % len(groups)])
+        aside = rng.normal(size=length)
+        aside -= aside @ base * base
+        rows.append((k, (base + 0.13 * aside / np.linalg.norm(aside)).tolist(), 1))
+    rows += [(1000 + k, v[:2], 1) for k, v, _ in rows[:5]] + [(2000, [2.0], 1), (2001, [5.0], 1), (2002, [-5.0], 1)]  # further lengths
+    found = {r.id: (r.n_links, r.component) for r in near_vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    want = plain.vector_links(rows)
+    assert found == want and any(n for n, _ in want.values())
+
+
+def test_joined_words_have_the_ids_of_whole_texts():
+    from claimscope.llm.tokens import TextEncoder
+
+    rng = random.Random(9)
+    parts = ["hello", "World", "it's", "Ünï", "İ", "4,5", "a.b", "--", "...", "\n", "\t", " ", "  ", "<|endoftext|>", "x\ty", "中文", "🙂", "\r", ".", ",", "end.,", "\x00", "ß."]
+    texts = ["".join(rng.choice(parts) + rng.choice(["", " ", "\n"]) for _ in range(rng.randint(0, 12))) for _ in range(4000)]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+        assert encoder.encode_all(texts) == encoder._encode(texts)
+
+
+@pytest.mark.parametrize("count, words", [(0, 0), (1, 3), (5, 30), (3000, 12)])
+def test_every_table_gets_a_dictionary(spark, tmp_path, count, words):
+    docs = [(k, " ".join(f"w{(k * j) % 97}" for j in range(words))) for k in range(count)]
+    manifest = token_store.write_shards(spark.createDataFrame(docs, "doc_id long, text string"), f"{tmp_path}/{count}")
+    dictionary = token_store.read_dictionary(f"{tmp_path}/{count}")
+    assert bool(dictionary) == bool(count) and manifest.agg({"documents": "sum"}).first()[0] == (count or None)
+    assert token_store.read_shards(spark, f"{tmp_path}/{count}").count() == count

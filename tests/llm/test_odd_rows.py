@@ -56,8 +56,8 @@ def test_pipeline_takes_odd_tables(spark, docs, items, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     items.write.parquet(f"{tmp_path}/benchmark.parquet")
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
-    kept = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
-    assert kept == {None, 1, 3, 5}  # 2 and 6 have no words, like 1; 4 has a benchmark passage
+    kept = [r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).where("start = 0").collect()]
+    assert sorted(kept, key=str) == [1, 3, 5, None]  # 2 and 6 have no words, like 1; 4 has a benchmark passage; 5 is there twice
     empty = spark.read.parquet(f"{tmp_path}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, str(tmp_path)).count() == 0
