@@ -15,26 +15,36 @@ from claimscope.llm.queries import GOOD_SCORE
 from claimscope.llm.stages import stored
 from claimscope.sources.tables import read_table
 
+ROW = "_row_number"
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose doc_id is in ``rejected`` (id); rows without one stay."""
-    return docs.join(rejected.select(F.col("id").alias("_rejected_id")), F.col("doc_id") == F.col("_rejected_id"), "left_anti")
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, as ids may be null or repeated. It is stored, so that all readers see the same numbers."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def _kept(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose numbers are in ``rows`` (id)."""
+    return docs.join(rows.select(F.col("id").alias(ROW)), ROW, "left_semi").drop(ROW)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose quality score is low."""
-    model = quality.fit_quality(docs, read_table(spark, tables_dir, "labels"))
-    return _without(docs, quality.score_quality(docs, model).where(F.col("score") < GOOD_SCORE))
+    model, docs = quality.fit_quality(docs, read_table(spark, tables_dir, "labels")), _numbered(docs)
+    return _kept(docs, quality.score_quality(docs, model, id_col=ROW).where(F.col("score") >= GOOD_SCORE))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return _without(docs, simhash.near_copies(docs).where("id <> component"))
+    """Keep one document of each group of near copies: the one with the smallest id."""
+    docs = _numbered(docs)
+    ids = docs.select(F.col(ROW).alias("id"), F.struct(F.col("doc_id").isNull(), "doc_id", ROW).alias("place"))
+    return _kept(docs, simhash.near_copies(docs, id_col=ROW).join(ids, "id").groupBy("component").agg(F.min("place").alias("first")).select(F.col(f"first.{ROW}").alias("id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents with benchmark passages."""
-    return _without(docs, decontamination.find_passages(docs, read_table(spark, tables_dir, "benchmark")).where(F.size("hit_words") > 0))
+    docs = _numbered(docs)
+    return _kept(docs, decontamination.find_passages(docs, read_table(spark, tables_dir, "benchmark"), id_col=ROW).where(F.size("hit_words") == 0))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
