@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+
+import numpy as np
 
 #: Words whose ids one Python worker remembers (about 200 bytes each); then it starts over.
 REMEMBERED_WORDS = 1_600_000
@@ -27,49 +29,76 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._special = tuple(t.content for t in self._tokenizer.get_added_tokens_decoder().values())
+        special = self._tokenizer.get_added_tokens_decoder()
+        self._special = tuple(t.content for t in special.values())
+        self._divider, self._divider_id = next(((t.content, k) for k, t in special.items() if not (t.lstrip or t.rstrip or t.single_word)), (None, None))
         self._signs = dict(zip(".,", self._encode([".", ","]), strict=True))
-        self._known: dict[str, bytes | None] = {}
+        self._known: dict[str, bytes] = {}
+        self._bound: set[str] = set()
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
+    def _encode_short(self, texts: list[str]) -> list[bytes]:
+        """As ``_encode``, for many short texts without special tokens: one of these divides them, so that they are encoded in one go."""
+        if self._divider is None or not texts:
+            return self._encode(texts)
+        ids = np.frombuffer(self._encode([self._divider.join(texts)])[0], np.uint32)
+        cuts, data = (np.flatnonzero(ids == self._divider_id) * 4).tolist(), ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], [*cuts, len(data)], strict=True)]
+
     def _learn(self, words: set[str]) -> None:
-        """``None`` marks a word whose ids depend on its neighbours."""
+        """Adds each word to the known ones, or to the bound ones if its ids depend on its neighbours."""
         known, signs = self._known, self._signs
-        signed = [w for w in words if w[-1:] in signs and w[-2:-1].isalpha()]
+        signed = [w for w in words if w[-1:] in signs and w[-2:-1].lower()[-1:].isalpha()]
         stems = words.difference(signed)
         stems.update({w[:-1] for w in signed}.difference(known))
         plain = []
         for word in stems:
             body = word[1:] if word[:1] == "\n" else word
-            if body and not body[0].isspace() and not body[-1].isspace():
+            if body and not body[0].isspace() and not body[-1].isspace() and not any(s in word for s in self._special):
                 plain.append(word)
             else:
-                known[word] = None
-        known.update(zip(plain, self._encode([w if w[0] == "\n" else f" {w}" for w in plain]), strict=True))
+                self._bound.add(word)
+        known.update(zip(plain, self._encode_short([w if w[0] == "\n" else f" {w}" for w in plain]), strict=True))
         for word in signed:
-            stem = known[word[:-1]]
-            known[word] = None if stem is None else stem + signs[word[-1]]
+            if (stem := known.get(word[:-1])) is None:
+                self._bound.add(word)
+            else:
+                known[word] = stem + signs[word[-1]]
 
     def encode_all(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null counts as empty."""
         out: list[bytes] = []
         for low in range(0, len(texts), _BATCH):
+            if len(self._known) + len(self._bound) > REMEMBERED_WORDS:
+                self._known.clear()
+                self._bound.clear()
             batch = [t or "" for t in texts[low : low + _BATCH]]
             rows = [t.replace("\n", " \n").split(" ") for t in batch]
-            if len(self._known) > REMEMBERED_WORDS:
-                self._known.clear()
-            if missing := set().union(*(islice(r, 1, None) for r in rows)).difference(self._known):
-                self._learn(missing)
-            for text, row, first in zip(batch, rows, self._encode([r[0] for r in rows]), strict=True):
-                words = [self._known[w] for w in islice(row, 1, None)]
-                whole = None in words or not row[0] or row[0][-1].isspace() or any(s in text for s in self._special)
-                out.append(self._encode([text])[0] if whole else first + b"".join(words))
+            firsts = [row.pop(0) for row in rows]
+            found = [list(map(self._known.get, row)) for row in rows]
+            gaps = [(k, at) for k, ids in enumerate(found) for at in _places_of_none(ids)]
+            self._learn({rows[k][at] for k, at in gaps}.difference(self._bound))
+            whole = {k for k, (text, first) in enumerate(zip(batch, firsts, strict=True)) if not first or first[-1].isspace() or any(s in text for s in self._special)}
+            for k, at in gaps:
+                if (ids := self._known.get(rows[k][at])) is None:
+                    whole.add(k)
+                else:
+                    found[k][at] = ids
+            begins = self._encode_short(["" if k in whole else first for k, first in enumerate(firsts)])
+            out += [self._encode([text])[0] if k in whole else begins[k] + b"".join(found[k]) for k, text in enumerate(batch)]
         return out
 
 
+def _places_of_none(values: list) -> Iterator[int]:
+    at = -1
+    for _ in range(values.count(None)):
+        at = values.index(None, at + 1)
+        yield at
+
+
 @lru_cache(maxsize=2)
 def encoder(tokenizer_file: str) -> TextEncoder:
     """One encoder per file in each Python worker, kept between tasks."""
