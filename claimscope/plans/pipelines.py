@@ -292,11 +292,20 @@ def claim_term_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.claim_term_index(read_table(spark, tables_dir, "raw_claims"))
 
 
-def search_claims(spark: SparkSession, tables_dir: str, query: str = "follow-up consultations") -> DataFrame:
-    """Raw claims whose description holds every normalised term of ``query``."""
+def search_claims(spark: SparkSession, tables_dir: str, query: str = "follow-up consultations", index: str | None = None) -> DataFrame:
+    """Raw claims whose description holds every normalised term of ``query``.
+
+    ``index`` names a stored index of the claims (:func:`claimscope.operators.search.write_term_index`). Descriptions are then only
+    read of the claims found; claims without an id are in no index.
+    """
     raw = read_table(spark, tables_dir, "raw_claims")
-    return search.search_claims(raw, query).select("id", "member_id", "claim_type", "amount", "description",
-                                                   "status", "created_at")
+    if index:
+        found = raw.join(search.search_term_index(spark, index, query).withColumnRenamed("claim_id", "id"), "id", "left_semi")
+        # A claim id may have rows with other descriptions.
+        found = search.search_claims(found, query)
+    else:
+        found = search.search_claims(raw, query)
+    return found.select("id", "member_id", "claim_type", "amount", "description", "status", "created_at")
 
 
 # --- incident evidence ---------------------------------------------------------------

@@ -7,6 +7,7 @@ from decimal import Decimal as D
 import duckdb
 from pyspark.sql import functions as F
 
+from claimscope.operators import search
 from claimscope.operators.intake import ingest_claims
 from claimscope.operators.search import claim_term_index, search_claims
 from claimscope.plans import claims as claim_plans
@@ -132,6 +133,18 @@ def test_search_index_and_scan_agree(spark, tables):
     assert search_claims(raw, "insulin").count() > 0
 
 
+def test_stored_index_reads_only_the_folders_of_its_terms(spark, tables, odd_tables, tmp_path):
+    for number, folder in enumerate((tables, odd_tables)):
+        path = f"{tmp_path}/{number}"
+        search.write_term_index(read_table(spark, folder, "raw_claims"), path)
+        for query in ("follow-up consultations", "insulin", "dental cleaning", "the and of", "insulin unheardof"):
+            scan = pipelines.search_claims(spark, folder, query).where("id IS NOT NULL")
+            found = pipelines.search_claims(spark, folder, query, index=path)
+            assert sorted(map(str, found.collect())) == sorted(map(str, scan.collect()))
+        plan = search.search_term_index(spark, path, "insulin")._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(folder" in plan and "Exchange" not in plan
+
+
 def test_warm_cache_holds_top_members_documents(spark, tables):
     cache = pipelines.warm_member_cache(spark, tables, out=tempfile.mkdtemp(prefix="cache-"))
     docs = {r.member_id: r.claims_json for r in claim_plans.member_claims_json(spark, tables).collect()}
