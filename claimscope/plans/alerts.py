@@ -20,6 +20,10 @@ from claimscope.session import new_work_dir
 from claimscope.sources.tables import read_table
 
 
+#: Every rule reads all buckets of the stored samples, so there are no more than their size asks for.
+BUCKET_SAMPLES, LEAST_BUCKETS, MOST_BUCKETS = 2_000_000, 4, 20_000
+
+
 def _rule(spark: SparkSession, tables_dir: str, name: str, start, end, step) -> DataFrame:
     samples = read_table(spark, tables_dir, "samples")
     return ops.evaluate_rule(samples, default_grid(start, end, step), ops.RULES_BY_NAME[name])
@@ -71,8 +75,8 @@ ROUTED_RULES = ("PodCrashLooping", "HighMemoryUsage", "BackendDown", "VaultDown"
 
 def alerts_by_rule(spark: SparkSession, tables_dir: str, grid: Grid, rules=ops.RULES) -> DataFrame:
     """Alert rows of several rules. The samples are first stored by series, so that they are shuffled once and not for every rule."""
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     samples = read_table(spark, tables_dir, "samples").where(F.col("ts") <= grid.t_col(F.lit(grid.last_k).cast("long")))
+    buckets = min(max(LEAST_BUCKETS, samples.count() // BUCKET_SAMPLES), MOST_BUCKETS)
     return ops.evaluate_alerts(stored_by_series(samples, new_work_dir(spark, "series"), buckets), grid, rules)
 
 
