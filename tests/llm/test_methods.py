@@ -45,12 +45,33 @@ def test_split_buckets_give_the_same_repeats(spark, monkeypatch):
     assert {r.id: (r.n_words, r.n_removed, plain.digest(r.kept)) for r in found} == plain.without_repeats(docs, 9)
 
 
-def test_benchmark_in_several_blocks(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 40)
-    docs = [(1, "A b-c d e f g h i j k l"), (2, "x Short item y"), (3, "nothing here")]
-    items = [(1, "b c d e f g h i j k"), (2, "short ITEM"), (3, "c d e f g h i j k l"), (4, "...")]
-    found = decontamination.find_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id int, text string")).collect()
-    assert {r.id: (r.hit_words, r["items"]) for r in found} == {1: ([*range(1, 12)], ["1", "3"]), 2: ([1, 2], ["2"]), 3: ([], [])}
+@pytest.mark.parametrize("broadcast", ["10MB", "-1"])
+def test_benchmark_windows_of_all_lengths(spark, broadcast):
+    rng = random.Random(6)
+    some = lambda most: " ".join(rng.choice(["a", "B", "c-d", "é"]) for _ in range(rng.randint(0, most)))
+    docs = [(k, some(40)) for k in range(60)] + [(60, None), (61, "A b-c d e f g h i j k l"), (62, "x Short item y")]
+    docs += [(63 + k, docs[k % 3][1]) for k in range(20)]
+    items = [(k, some(14)) for k in range(12)] + [(20, "b c d e f g h i j k"), (21, "short ITEM"), (22, "c d e f g h i j k l"), (23, "..."), (24, None), (25, "y")]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        found = decontamination.find_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id int, text string")).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    split = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    want = {}
+    for key, text in docs:
+        words, hit, names = split(text), set(), set()
+        for name, item in items:
+            other = split(item)
+            n = min(10, len(other))
+            windows = {tuple(other[k : k + n]) for k in range(len(other) - n + 1)} if n else set()
+            for k in range(len(words) - n + 1):
+                if tuple(words[k : k + n]) in windows:
+                    hit.update(range(k, k + n))
+                    names.add(str(name))
+        want[key] = (len(words), sorted(hit), sorted(names))
+    assert {r.id: (r.n_words, r.hit_words, r["items"]) for r in found} == want and len(found) == len(docs)
+    assert want[61][1:] == ([*range(1, 12)], ["20", "22"])
 
 
 def test_best_fit_takes_the_tightest_window():
