@@ -6,6 +6,7 @@ Consecutive windows that share one occurrence of a minimiser form a
 super-k-mer. Only minimisers that occur again can belong to repeated windows:
 their super-k-mers travel, each as one packed string, to the minimiser's
 bucket, where sorting puts places in order and every window is compared in full.
+Where a bucket is split, each part keeps the earliest place of each window, and only these are compared across parts.
 """
 
 from __future__ import annotations
@@ -14,13 +15,13 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.llm.words import NON_SPACE, gram_hashes, sliding_minimum, split_words, text_slices, word_hashes
 
 GRAM_WORDS = 5
-#: Super-k-mers of one minimiser that one bucket takes; beyond that its windows are dealt out by their own words.
+#: Super-k-mers of one minimiser that one bucket takes. Beyond that they are dealt out to several, whose earliest places are compared afterwards.
 BUCKET_ROWS = 10_000
 _HIGH, _LOW = np.uint64(0xFFFFFFFF00000000), np.uint64(0xFFFFFFFF)
 #: Minimisers travel as 48 bits. Two that fall together only make a bucket fuller.
@@ -51,20 +52,16 @@ def _super_kmers(window: int):
 
 
 def _packed(window: int):
-    """The words of each listed super-k-mer; in a split bucket, of each window alone."""
+    """The words of each listed super-k-mer. Those of a split bucket go to any of its parts."""
     def pack(batches):
         for batch in batches:
             for row in range(len(batch)):
                 words = (batch.column(1)[row].as_py() or "").encode().split()
                 key, out = batch.column(0)[row].as_py(), []
                 for m in batch.column(2)[row].as_py():
-                    begin, count, parts = m["place"] >> _WINDOW_BITS, m["place"] & (1 << _WINDOW_BITS) - 1, m["parts"]
-                    if parts == 1:
-                        out.append((m["minimiser"], 0, begin, b" ".join(words[begin : begin + count + window - 1])))
-                        continue
-                    for at in range(begin, begin + count):
-                        text = b" ".join(words[at : at + window])
-                        out.append((m["minimiser"], zlib.crc32(text) % parts, at, text))
+                    begin, count = m["place"] >> _WINDOW_BITS, m["place"] & (1 << _WINDOW_BITS) - 1
+                    part = 1 + zlib.crc32(b"%d:%d" % (key, begin)) % m["parts"] if m["parts"] > 1 else 0
+                    out.append((m["minimiser"], part, begin, b" ".join(words[begin : begin + count + window - 1])))
                 minimisers, parts, starts, texts = zip(*out, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(minimisers, pa.int64()), pa.array(parts, pa.int32()), pa.array([key] * len(out), pa.int64()),
                                                   pa.array(starts, pa.int32()), pa.array(texts, pa.binary())], names=["minimiser", "part", "id", "start", "words"])
@@ -72,24 +69,39 @@ def _packed(window: int):
 
 
 def _repeats(window: int):
-    """Word ranges covered by windows that come later than an equal one; rows arrive sorted by bucket and place."""
+    """Word ranges covered by windows that come later than an equal one; rows arrive sorted by bucket and place.
+
+    Part 0 is a whole bucket. Another part also returns the earliest place of each of its windows, with the window's words: an equal one
+    may come earlier in the bucket's other parts. Rows without words are ranges found before."""
     def find(batches):
         bucket, first = None, {}
+        out: list[tuple[int, int, int, bytes | None]] = []
+
+        def earliest():
+            return [(key, start, start + window, words) for words, (key, start) in first.items()] if bucket and bucket[1] else []
+
+        def batch_of(rows):
+            keys, begins, ends, texts = zip(*rows, strict=True) if rows else ((), (), (), ())
+            return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(begins, pa.int32()), pa.array(ends, pa.int32()), pa.array(texts, pa.binary())],
+                                              names=["id", "begin", "end", "words"])
+
         for batch in batches:
-            out: list[tuple[int, int, int]] = []
             for minimiser, part, key, start, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if bucket != (minimiser, part):
+                    if bucket and bucket[1]:
+                        yield batch_of(earliest())
                     bucket, first = (minimiser, part), {}
                 words = text.split(b" ")
                 for k in range(len(words) - window + 1):
                     place = (key, start + k)
                     if first.setdefault(b" ".join(words[k : k + window]), place) < place:
                         if out and out[-1][0] == key and out[-1][1] <= start + k <= out[-1][2]:
-                            out[-1] = (key, out[-1][1], max(out[-1][2], start + k + window))
+                            out[-1] = (key, out[-1][1], max(out[-1][2], start + k + window), None)
                         else:
-                            out.append((key, start + k, start + k + window))
-            keys, begins, ends = zip(*out, strict=True) if out else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(begins, pa.int32()), pa.array(ends, pa.int32())], names=["id", "begin", "end"])
+                            out.append((key, start + k, start + k + window, None))
+            yield batch_of(out)
+            out = []
+        yield batch_of(earliest())
     return find
 
 
@@ -132,8 +144,11 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
               .repartition("id")  # flat rows take less room on the way than lists of a few
               .groupBy("id").agg(F.collect_list(F.struct("minimiser", "place", "parts")).alias("wanted")))
     packed = texts.join(wanted, "id").select("id", "text", "wanted").mapInArrow(_packed(window), "minimiser long, part int, id long, start int, words binary")
-    repeats = (packed.repartition("minimiser", "part").sortWithinPartitions("minimiser", "part", "id", "start")
-               .mapInArrow(_repeats(window), "id long, begin int, end int")
+    ranges = (packed.repartition("minimiser", "part").sortWithinPartitions("minimiser", "part", "id", "start")
+              .mapInArrow(_repeats(window), "id long, begin int, end int, words binary"))
+    place = F.struct("id", "begin")
+    equal = Window.partitionBy(F.col("words").isNull(), F.coalesce("words", F.encode(F.concat_ws(":", "id", "begin"), "utf-8")))
+    repeats = (ranges.withColumn("earliest", F.min(place).over(equal)).where(F.col("words").isNull() | (place > F.col("earliest")))
                .groupBy("id").agg(F.collect_list(F.struct("begin", "end")).alias("ranges")))
     return (texts.join(first.withColumn("first", F.lit(True)), "id", "left").join(repeats, "id", "left")
             .select("id", "text", (F.coalesce("first", F.lit(False)) | F.col("id").isNull()).alias("first"), "ranges")
