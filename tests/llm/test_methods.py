@@ -45,6 +45,16 @@ def test_split_buckets_give_the_same_repeats(spark, monkeypatch):
     assert {r.id: (r.n_words, r.n_removed, plain.digest(r.kept)) for r in found} == plain.without_repeats(docs, 9)
 
 
+def test_no_part_of_a_split_bucket_holds_a_common_passage():
+    passage = b" ".join(b"w%d" % k for k in range(12))
+    rows = [(7, part, key, 0, passage) for part in (1, 2, 3) for key in range(part, 3000, 3)]
+    batch = pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary()))], names=["minimiser", "part", "id", "start", "words"])
+    found = [r for b in substrings._repeats(9)([batch.slice(0, 1500), batch.slice(1500)]) for r in b.to_pylist()]
+    across = [r for r in found if r["words"] is not None]
+    assert len(across) == 3 * 4 and {r["id"] for r in across} == {1, 2, 3}
+    assert {r["id"] for r in found if r["words"] is None} == {*range(4, 3000)}
+
+
 @pytest.mark.parametrize("broadcast", ["10MB", "-1"])
 def test_benchmark_windows_of_all_lengths(spark, broadcast):
     rng = random.Random(6)
@@ -117,7 +127,7 @@ def test_shards_fit_and_cover(spark, tmp_path):
     rows = sharding.assign_shards(docs, 2000).collect()
     shards = {r.shard: r for r in rows}
     assert len(rows) == 504 and len(shards) > 50
-    assert {s for s, r in shards.items() if r.oversized} == {r.shard for r in rows if r.id in (900, 901)}
+    assert {s for s, r in shards.items() if r.oversized} == {r.shard for r in rows if r.id == 900}
     assert all(r.shard_bytes <= 2000 or r.oversized for r in rows)
     assert not any(a != b and b.startswith(a) for a in shards for b in shards)
     assert all(shards[s].shard_bytes == sum(r.n_bytes for r in rows if r.shard == s) for s in shards)
