@@ -12,10 +12,11 @@ Where a bucket is split, each part keeps the earliest place of each window, and
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.llm.words import NON_SPACE, gram_hashes, sliding_minimum, split_words, text_slices, word_hashes
@@ -143,12 +144,17 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     wanted = (found.join(again, "minimiser").select("id", "minimiser", "place", F.ceil(F.col("rows") / BUCKET_ROWS).cast("int").alias("parts"))
               .repartition("id")  # flat rows take less room on the way than lists of a few
               .groupBy("id").agg(F.collect_list(F.struct("minimiser", "place", "parts")).alias("wanted")))
-    packed = texts.join(wanted, "id").select("id", "text", "wanted").mapInArrow(_packed(window), "minimiser long, part int, id long, start int, words binary")
-    ranges = (packed.repartition("minimiser", "part").sortWithinPartitions("minimiser", "part", "id", "start")
-              .mapInArrow(_repeats(window), "id long, begin int, end int, words binary"))
-    place = F.struct("id", "begin")
-    equal = Window.partitionBy(F.col("words").isNull(), F.coalesce("words", F.encode(F.concat_ws(":", "id", "begin"), "utf-8")))
-    repeats = (ranges.withColumn("earliest", F.min(place).over(equal)).where(F.col("words").isNull() | (place > F.col("earliest")))
+
+    def ranges(chosen: Callable[[Column], Column]) -> DataFrame:
+        some = wanted.withColumn("wanted", F.filter("wanted", chosen)).where(F.size("wanted") > 0)
+        packed = texts.join(some, "id").select("id", "text", "wanted").mapInArrow(_packed(window), "minimiser long, part int, id long, start int, words binary")
+        return (packed.repartition("minimiser", "part").sortWithinPartitions("minimiser", "part", "id", "start")
+                .mapInArrow(_repeats(window), "id long, begin int, end int, words binary"))
+
+    split, place = ranges(lambda m: m["parts"] > 1), F.struct("id", "begin")
+    equal = Window.partitionBy("words", F.when(F.col("words").isNull(), F.col("id")))
+    split = split.withColumn("earliest", F.min(place).over(equal)).where(F.col("words").isNull() | (place > F.col("earliest")))
+    repeats = (ranges(lambda m: m["parts"] == 1).drop("words").unionByName(split.drop("words", "earliest"))
                .groupBy("id").agg(F.collect_list(F.struct("begin", "end")).alias("ranges")))
     return (texts.join(first.withColumn("first", F.lit(True)), "id", "left").join(repeats, "id", "left")
             .select("id", "text", (F.coalesce("first", F.lit(False)) | F.col("id").isNull()).alias("first"), "ranges")
