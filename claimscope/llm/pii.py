@@ -30,8 +30,8 @@ IDENTIFIER = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{6,}+"
 CONTEXT_CHARS = 48
 ROUNDS, LEAST_SEEDS, TRUSTED = 3, 3, 0.8
 _NO_SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
-#: Matches that are dealt with at once in a long text.
-BLOCK_ITEMS = 512
+#: Matches that are added up, and cut out, at once in a long text.
+SUM_ITEMS, CUT_ITEMS = 64, 512
 
 
 def _luhn(digits: Column) -> Column:
@@ -56,19 +56,25 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _blocks(items: Column) -> Column:
-    return _with(items, lambda all_items: F.transform(F.sequence(F.lit(0), F.floor(F.size(all_items) / BLOCK_ITEMS).cast("int")),
-                                                      lambda k: F.slice(all_items, k * BLOCK_ITEMS + 1, BLOCK_ITEMS)))
+def _blocks(items: Column, length: int) -> Column:
+    """``items`` in blocks of ``length``. Each slice reads the whole array that it is taken from, so large blocks are cut out first."""
+    def cut(part: Column, size: int) -> Column:
+        return _with(part, lambda x: F.transform(F.sequence(F.lit(0), F.floor(F.size(x) / size).cast("int")), lambda k: F.slice(x, k * size + 1, size)))
 
+    return F.flatten(F.transform(cut(items, 128 * length), lambda part: cut(part, length)))
 
-def _running(items: Column, step: Callable[[Column, Column], Column]) -> Column:
-    """The number that ``step`` has reached, from 0, after each item. Each step copies the numbers so far, so they are
-    gathered in blocks: texts can have very many matches."""
-    def block(done: Column, part: Column) -> Column:
-        last = F.element_at(F.element_at(done, -1), -1)
-        return F.concat(done, F.array(F.aggregate(part, F.array(last), lambda numbers, x: F.concat(numbers, F.array(step(F.element_at(numbers, -1), x))))))
 
-    return F.flatten(F.transform(F.aggregate(_blocks(items), F.array(F.array(F.lit(0))), block), lambda part: F.slice(part, 2, BLOCK_ITEMS)))
+def _running(numbers: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of ``numbers`` under ``add``, such as a sum or a maximum, from 0. Each step copies the totals so far, so blocks are
+    added up by themselves first, and then their last totals: texts can have very many matches."""
+    def totals(part: Column) -> Column:
+        return F.slice(F.aggregate(part, F.array(F.lit(0)), lambda done, x: F.concat(done, F.array(add(F.element_at(done, -1), x)))), 2, F.size(part))
+
+    def moved(blocks: Column, before: Column) -> Column:
+        return F.flatten(F.transform(blocks, lambda part, k: F.transform(part, lambda x: add(F.coalesce(F.get(before, k - 1), F.lit(0)), x))))
+
+    return _with(F.transform(_blocks(numbers, SUM_ITEMS), totals), lambda blocks: _with(
+        totals(F.transform(blocks, lambda part: F.coalesce(F.get(part, F.size(part) - 1), F.lit(0)))), lambda before: moved(blocks, before)))
 
 
 def _cuttings(text: Column, places: Column) -> Column:
@@ -79,13 +85,13 @@ def _cuttings(text: Column, places: Column) -> Column:
         return _with(F.substring(text, begin + 1, F.element_at(part, -1)["end"] - begin),
                      lambda stretch: F.transform(part, lambda x: F.substring(stretch, x["begin"] - begin + 1, x["end"] - x["begin"])))
 
-    return F.flatten(F.transform(F.filter(_blocks(places), lambda part: F.size(part) > 0), cut))
+    return F.flatten(F.transform(F.filter(_blocks(places, CUT_ITEMS), lambda part: F.size(part) > 0), cut))
 
 
 def _spans(text: Column, kind: str, rank: int, sign: str, pattern: str) -> Column:
     """Leftmost non-overlapping matches with their places, from the lengths of the matches and of what lies between them."""
     def placed(pieces: Column) -> Column:
-        ends = _running(pieces, lambda last, x: last + F.length(x["before"]) + F.length(x["value"]))
+        ends = _running(F.transform(pieces, lambda x: F.length(x["before"]) + F.length(x["value"])), lambda a, b: a + b)
         return F.transform(F.arrays_zip(pieces.alias("piece"), ends.alias("end")), lambda x: F.struct(
             (x["end"] - F.length(x["piece"]["value"])).alias("start"), F.lit(rank).alias("rank"), x["end"].alias("end"), F.lit(kind).alias("kind"), x["piece"]["value"].alias("value")))
 
@@ -114,7 +120,7 @@ def _apart(others: Column, known: Column) -> Column:
     is_known = lambda x: x["rank"] < len(KINDS)
 
     def free(spans: Column) -> Column:
-        reach = _running(spans, lambda last, x: F.when(is_known(x), F.greatest(last, x["end"])).otherwise(last))
+        reach = _running(F.transform(spans, lambda x: F.when(is_known(x), x["end"]).otherwise(0)), F.greatest)
         rows = F.arrays_zip(spans.alias("span"), reach.alias("reach"), F.slice(spans, 2, F.greatest(F.size(spans), F.lit(1))).alias("next"))
         return F.filter(rows, lambda x: ~is_known(x["span"]) & (x["reach"] <= x["span"]["start"])
                         & ~F.coalesce(is_known(x["next"]) & (x["next"]["start"] < x["span"]["end"]), F.lit(False)))
@@ -151,12 +157,12 @@ def _discovered(rows: DataFrame) -> DataFrame:
             .groupBy("key").agg(F.collect_list("x").alias("extra")))
 
 
-def _analysed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    text = F.coalesce(F.col(text_col), F.lit(""))
+def _analysed(docs: DataFrame) -> DataFrame:
+    text = F.coalesce("text", F.lit(""))
     others = _spans(text, "id", len(KINDS), "", IDENTIFIER)
     # The one-row generators keep the optimizer from copying a search into every expression that uses its result.
     found = F.inline(F.array(F.struct(text.alias("text"), known_spans(text).alias("places"), others.alias("words"))))
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.lit(0), text).alias("key"), found)
+    rows = docs.select("id", F.xxhash64(F.lit(0), text).alias("key"), found)
     numbered = F.filter("words", lambda x: F.length(F.regexp_replace(x["value"], "[^0-9]", "")) >= 3)
     rows = rows.select("id", "key", "text", "places", F.explode(F.array(_apart(numbered, F.col("places")))).alias("free"))
     return rows.select("id", "key", _with_context(F.col("text"), F.col("places")).alias("known"), _with_context(F.col("text"), F.col("free")).alias("others"))
@@ -165,7 +171,7 @@ def _analysed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _masked(text: Column, spans: Column) -> Column:
     """``text`` with the spans, sorted by start, replaced by their kinds; spans that overlap are replaced together, by the first one's kind."""
     def cuts(found: Column) -> Column:
-        reach = _running(found, lambda last, x: F.greatest(last, x["end"]))
+        reach = _running(F.transform(found, lambda x: x["end"]), F.greatest)
         rows = F.arrays_zip(found.alias("span"), F.slice(F.concat(F.array(F.lit(0)), reach), 1, F.size(found)).alias("begin"))
         return F.transform(F.filter(rows, lambda x: x["span"]["start"] >= x["begin"]),
                            lambda x: F.struct(x["begin"].alias("begin"), x["span"]["start"].alias("end"), x["span"]["kind"].alias("kind")))
@@ -178,6 +184,15 @@ def _masked(text: Column, spans: Column) -> Column:
     return _with(spans, lambda found: _with(cuts(found), lambda places: joined(found, places)))
 
 
+def _searched(docs: DataFrame) -> DataFrame:
+    """(id, key, known, spans) for each row of ``docs`` (id, text). What contexts add is stored first, so that Spark sees its size before it joins the texts."""
+    rows = stored(_analysed(docs), "private")
+    found = stored(_discovered(rows), "discovered")
+    plain = F.transform("known", lambda x: x.dropFields("context"))
+    extra = F.coalesce("extra", F.array().cast(_NO_SPANS))
+    return rows.join(found, "key", "left").select("id", "key", plain.alias("known"), F.array_sort(F.concat(plain, extra)).alias("spans"))
+
+
 def find_private(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, key, known, spans) for each row of ``docs``.
 
@@ -186,20 +201,16 @@ def find_private(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     at least ``LEAST_SEEDS`` different values that are known or were discovered before, and hardly anything else. ``key`` is a hash
     of the text. Null texts are empty.
     """
-    rows = stored(_analysed(docs, id_col, text_col), "private")
-    plain = F.transform("known", lambda x: x.dropFields("context"))
-    extra = F.coalesce("extra", F.array().cast(_NO_SPANS))
-    return rows.join(_discovered(rows), "key", "left").select("id", "key", plain.alias("known"), F.array_sort(F.concat(plain, extra)).alias("spans"))
+    return _searched(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
 
 
 def mask_private(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with every span of personal data replaced by its kind, such as ``<email>``; spans that overlap are replaced together, by the first one's kind. Other columns, and null texts, stay as they are."""
-    rows = stored(_analysed(docs, id_col, text_col), "private")
-    extra = _discovered(rows).select(F.col("key").alias("_key"), F.col("extra").alias("_extra"))
-    text = F.col(text_col)
-    joined = docs.join(extra, F.xxhash64(F.lit(0), F.coalesce(text, F.lit(""))) == F.col("_key"), "left")
-    spans = F.array_sort(F.concat(known_spans(text), F.coalesce("_extra", F.array().cast(_NO_SPANS))))
-    return joined.withColumn(text_col, F.when(text.isNotNull(), _masked(text, spans))).select(*[F.col(f"`{c}`") for c in docs.columns])
+    # Whole rows go through the search in place of ids, so that each text is searched once.
+    found = _searched(docs.select(F.struct("*").alias("id"), F.col(text_col).alias("text")))
+    text = F.col("id")[text_col]
+    masked = F.when(text.isNotNull(), _masked(text, F.col("spans")))
+    return found.select(*[(masked if name == text_col else F.col("id")[name]).alias(name) for name in docs.columns])
 
 
 def span_list(spans: Column) -> Column:
