@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 
 SERIES = ("metric", "labels")
 MICROS = 1_000_000
+#: Samples that one task sorts into series; it holds about 1.4 KB for each.
+TASK_SAMPLES = 200_000
 
 
 def _micros(value) -> int:
@@ -122,34 +124,44 @@ def select_series(samples: DataFrame, metric: str | None = None, equal: dict | N
     return samples.where(cond)
 
 
-def with_neighbours(samples: DataFrame) -> DataFrame:
+def series_tasks(rows: int, buckets: int = 1) -> int:
+    """How many tasks sort ``rows`` samples into series: as many as their number asks for, and as many for each of ``buckets``."""
+    return buckets * (1 + rows // (TASK_SAMPLES * buckets))
+
+
+def with_neighbours(samples: DataFrame, tasks: int | None = None) -> DataFrame:
     """De-duplicated samples with their series' previous and next sample.
 
     Every later step (instant values, range functions) starts from this one
     window over the series key. Label matchers select whole series, so they
     may be applied before or after it; jobs that evaluate many expressions
     over the same samples prepare them once and filter afterwards.
+
+    The samples are counted first unless ``tasks`` is given, so that a task's memory
+    doesn't grow with them (see :func:`series_tasks`).
     """
     if "next_us" in samples.columns:
         return samples
     w = Window.partitionBy(*SERIES).orderBy("ts_us")
     # Hash-partitioning on the series once serves both the de-duplication
     # (its keys include the series) and the window: one shuffle, not two.
-    return (distinct_samples(samples.repartition(*SERIES))
+    return (distinct_samples(samples.repartition(tasks or series_tasks(samples.count()), *SERIES))
             .withColumn("ts_us", F.unix_micros("ts"))
             .withColumn("prev_us", F.lag("ts_us").over(w))
             .withColumn("prev_value", F.lag("value").over(w))
             .withColumn("next_us", F.lead("ts_us").over(w)))
 
 
-def stored_by_series(samples: DataFrame, path: str, buckets: int) -> DataFrame:
+def stored_by_series(samples: DataFrame, path: str, buckets: int, rows: int | None = None) -> DataFrame:
     """Write prepared samples (see :func:`with_neighbours`) to ``path``, bucketed by series and sorted by metric, and read them back.
 
     Whatever groups, joins or windows them by series later needs no shuffle. The catalogue entry has a name of its own;
-    to drop it leaves the files.
+    to drop it leaves the files. ``rows`` is the number of samples, if known. Each task writes to one bucket only, as the number of tasks is
+    a multiple of ``buckets``.
     """
     name = f"series_{uuid.uuid4().hex}"
-    (with_neighbours(samples).write.bucketBy(buckets, *SERIES).sortBy(*SERIES, "ts_us").option("path", path).saveAsTable(name))
+    tasks = series_tasks(samples.count() if rows is None else rows, buckets)
+    (with_neighbours(samples, tasks).write.bucketBy(buckets, *SERIES).sortBy(*SERIES, "ts_us").option("path", path).saveAsTable(name))
     return samples.sparkSession.table(name)
 
 

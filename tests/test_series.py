@@ -99,3 +99,13 @@ def test_rule_pack_equals_rules_one_by_one(spark, tables):
         for a, b in zip(got, want):
             assert a[:3] == b[:3] and a[4:] == b[4:], rule.name
             assert a[3] == b[3] or math.isclose(a[3], b[3], rel_tol=1e-9), rule.name
+
+
+def test_tasks_that_sort_series_grow_with_the_samples(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(ts, "TASK_SAMPLES", 10)
+    rows = [("m", f'{{"i":"{k % 50}"}}', N0 + dt.timedelta(seconds=k), float(k)) for k in range(100)]
+    df = spark.createDataFrame(rows, "metric string, labels string, ts timestamp, value double")
+    assert ts.with_neighbours(df).rdd.getNumPartitions() == 11
+    stored = ts.stored_by_series(df, f"{tmp_path}/series", 4)
+    assert stored.count() == 100
+    assert len(list((tmp_path / "series").glob("part-*"))) <= ts.series_tasks(100, 4) == 12  # no task writes to two buckets
