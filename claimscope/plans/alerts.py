@@ -76,8 +76,9 @@ ROUTED_RULES = ("PodCrashLooping", "HighMemoryUsage", "BackendDown", "VaultDown"
 def alerts_by_rule(spark: SparkSession, tables_dir: str, grid: Grid, rules=ops.RULES) -> DataFrame:
     """Alert rows of several rules. The samples are first stored by series, so that they are shuffled once and not for every rule."""
     samples = read_table(spark, tables_dir, "samples").where(F.col("ts") <= grid.t_col(F.lit(grid.last_k).cast("long")))
-    buckets = min(max(LEAST_BUCKETS, samples.count() // BUCKET_SAMPLES), MOST_BUCKETS)
-    return ops.evaluate_alerts(stored_by_series(samples, new_work_dir(spark, "series"), buckets), grid, rules)
+    rows = samples.count()
+    buckets = min(max(LEAST_BUCKETS, rows // BUCKET_SAMPLES), MOST_BUCKETS)
+    return ops.evaluate_alerts(stored_by_series(samples, new_work_dir(spark, "series"), buckets, rows), grid, rules)
 
 
 def evaluate_alerts(spark: SparkSession, tables_dir: str, start=GRID_START, end=GRID_END,
