@@ -16,6 +16,8 @@ from claimscope.llm.words import text_slices
 
 #: Tokens that one task packs at a time; its memory depends on this, not on the size of a partition.
 PACKED_TOKENS = 8 << 20
+#: Words whose ids a task remembers beside the tokens that it packs.
+PACKED_WORDS = 500_000
 
 
 class OpenWindows:
@@ -100,7 +102,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, end_id: i
             id_type = batch.schema.types[0]
             keys, base = batch.column(0).to_pylist(), batch.column(2)[0].as_py() << 40 if len(batch) else 0
             for low, high, _, _ in text_slices(batch.column(1)):
-                for key, ids in zip(keys[low:high], encoder(path).encode_all(batch.column(1).slice(low, high - low).to_pylist()), strict=True):
+                for key, ids in zip(keys[low:high], encoder(path, PACKED_WORDS).encode_all(batch.column(1).slice(low, high - low).to_pylist()), strict=True):
                     ids += end
                     count = len(ids) // 4
                     pieces += [(key, base, at, ids[4 * at : 4 * (at + capacity)], count) for at in range(0, count, capacity)]

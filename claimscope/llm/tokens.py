@@ -24,7 +24,7 @@ class TextEncoder:
     it, is encoded as a whole.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, remembered_words: int = REMEMBERED_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -33,6 +33,7 @@ class TextEncoder:
         self._special = tuple(t.content for t in special.values())
         self._divider, self._divider_id = next(((t.content, k) for k, t in special.items() if not (t.lstrip or t.rstrip or t.single_word)), (None, None))
         self._signs = dict(zip(".,", self._encode([".", ","]), strict=True))
+        self._most = remembered_words
         self._known: dict[str, bytes] = {}
         self._bound: set[str] = set()
 
@@ -72,7 +73,7 @@ class TextEncoder:
         """The ids of each text; null counts as empty."""
         out: list[bytes] = []
         for low in range(0, len(texts), _BATCH):
-            if len(self._known) + len(self._bound) > REMEMBERED_WORDS:
+            if len(self._known) + len(self._bound) > self._most:
                 self._known.clear()
                 self._bound.clear()
             batch = [t or "" for t in texts[low : low + _BATCH]]
@@ -100,6 +101,6 @@ def _places_of_none(values: list) -> Iterator[int]:
 
 
 @lru_cache(maxsize=2)
-def encoder(tokenizer_file: str) -> TextEncoder:
+def encoder(tokenizer_file: str, remembered_words: int = REMEMBERED_WORDS) -> TextEncoder:
     """One encoder per file in each Python worker, kept between tasks."""
-    return TextEncoder(tokenizer_file)
+    return TextEncoder(tokenizer_file, remembered_words)

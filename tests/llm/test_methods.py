@@ -258,3 +258,25 @@ def test_every_table_gets_a_dictionary(spark, tmp_path, count, words):
     dictionary = token_store.read_dictionary(f"{tmp_path}/{count}")
     assert bool(dictionary) == bool(count) and manifest.agg({"documents": "sum"}).first()[0] == (count or None)
     assert token_store.read_shards(spark, f"{tmp_path}/{count}").count() == count
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    from claimscope.session import ensure_utc
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    ensure_utc(spark)
+    texts = spark.range(0, 400, 1, 1).selectExpr("repeat(cast(id % 10 as string), 50000) as text")
+    found = [r.size for r in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 400 * 50_000 and max(found) < 5 << 20
+
+
+def test_ids_are_the_same_however_few_words_are_remembered():
+    from claimscope.llm.tokens import TextEncoder
+
+    texts = [f"one {k} two, three{k % 7}." for k in range(900)]
+    encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 50)
+    assert encoder.encode_all(texts) == encoder._encode(texts)
+    assert len(encoder._known) < 700  # what one batch has at most
