@@ -31,8 +31,11 @@ from pyspark.sql import functions as F
 
 SERIES = ("metric", "labels")
 MICROS = 1_000_000
-#: Samples that one task sorts into series; it holds about 1.4 KB for each.
+#: Samples that one task sorts into series.
 TASK_SAMPLES = 200_000
+#: Tasks that read samples hand them on to so many others without holding them; for more, Spark sorts all that one task
+#: reads. So there are no more, until each would sort over ``MOST_TASK_SAMPLES``.
+DIRECT_TASKS, MOST_TASK_SAMPLES = 200, 4_000_000
 
 
 def _micros(value) -> int:
@@ -125,8 +128,9 @@ def select_series(samples: DataFrame, metric: str | None = None, equal: dict | N
 
 
 def series_tasks(rows: int, buckets: int = 1) -> int:
-    """How many tasks sort ``rows`` samples into series: as many as their number asks for, and as many for each of ``buckets``."""
-    return buckets * (1 + rows // (TASK_SAMPLES * buckets))
+    """How many tasks sort ``rows`` samples into series: as many as their number asks for, up to ``DIRECT_TASKS``, and as many for each of ``buckets``."""
+    tasks = lambda most: 1 + rows // (most * buckets)
+    return buckets * min(tasks(TASK_SAMPLES), max(DIRECT_TASKS // buckets, tasks(MOST_TASK_SAMPLES)))
 
 
 def with_neighbours(samples: DataFrame, tasks: int | None = None) -> DataFrame:
@@ -143,10 +147,12 @@ def with_neighbours(samples: DataFrame, tasks: int | None = None) -> DataFrame:
     if "next_us" in samples.columns:
         return samples
     w = Window.partitionBy(*SERIES).orderBy("ts_us")
-    # Hash-partitioning on the series once serves both the de-duplication
-    # (its keys include the series) and the window: one shuffle, not two.
-    return (distinct_samples(samples.repartition(tasks or series_tasks(samples.count()), *SERIES))
+    # Hash-partitioning and sorting by series and time once serves both the
+    # de-duplication and the neighbours, and holds each sample only once.
+    copy = F.row_number().over(Window.partitionBy(*SERIES, "ts_us").orderBy("value"))
+    return (samples.repartition(tasks or series_tasks(samples.count()), *SERIES)
             .withColumn("ts_us", F.unix_micros("ts"))
+            .withColumn("_copy", copy).where(F.col("_copy") == 1).drop("_copy")
             .withColumn("prev_us", F.lag("ts_us").over(w))
             .withColumn("prev_value", F.lag("value").over(w))
             .withColumn("next_us", F.lead("ts_us").over(w)))

@@ -109,3 +109,17 @@ def test_tasks_that_sort_series_grow_with_the_samples(spark, monkeypatch, tmp_pa
     stored = ts.stored_by_series(df, f"{tmp_path}/series", 4)
     assert stored.count() == 100
     assert len(list((tmp_path / "series").glob("part-*"))) <= ts.series_tasks(100, 4) == 12  # no task writes to two buckets
+
+
+def test_samples_are_handed_on_to_few_enough_tasks_not_to_be_sorted_first():
+    assert [ts.series_tasks(n) for n in (0, 7_000_000, 69_000_000, 416_000_000)] == [1, 36, 200, 200]
+    assert [ts.series_tasks(n, buckets) for n, buckets in ((7_000_000, 4), (69_000_000, 34), (416_000_000, 200))] == [36, 170, 200]
+    assert ts.series_tasks(4_000_000_000) == 1001  # none sorts more than MOST_TASK_SAMPLES
+
+
+def test_neighbours_pass_over_repeated_samples(spark):
+    at = lambda k: N0 + dt.timedelta(seconds=k)
+    rows = [("m", "{}", at(k), float(k)) for k in (0, 1, 1, 1, 2, 2)] + [("n", "{}", at(1), 1.0)] * 2
+    got = ts.with_neighbours(spark.createDataFrame(rows, "metric string, labels string, ts timestamp, value double"), 3)
+    assert sorted((r.metric, r.value, r.prev_value, r.next_us and r.next_us - r.ts_us) for r in got.collect()) == [
+        ("m", 0.0, None, 1_000_000), ("m", 1.0, 0.0, 1_000_000), ("m", 2.0, 1.0, None), ("n", 1.0, None, None)]
