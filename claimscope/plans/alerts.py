@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.operators import alerts as ops
-from claimscope.operators.series import Grid, stored_by_series
+from claimscope.operators.series import Grid, series_tasks, stored_by_series
 from claimscope.plans.metrics import (
     GRID_END, GRID_START, GRID_STEP, grid_sql, counter_rates_sql, default_grid, instant_values_sql, label_sql,
     value_changes_sql,
@@ -77,7 +77,7 @@ def alerts_by_rule(spark: SparkSession, tables_dir: str, grid: Grid, rules=ops.R
     """Alert rows of several rules. The samples are first stored by series, so that they are shuffled once and not for every rule."""
     samples = read_table(spark, tables_dir, "samples").where(F.col("ts") <= grid.t_col(F.lit(grid.last_k).cast("long")))
     rows = samples.count()
-    buckets = min(max(LEAST_BUCKETS, rows // BUCKET_SAMPLES), MOST_BUCKETS)
+    buckets = min(max(LEAST_BUCKETS, min(rows // BUCKET_SAMPLES, series_tasks(rows))), MOST_BUCKETS)
     return ops.evaluate_alerts(stored_by_series(samples, new_work_dir(spark, "series"), buckets, rows), grid, rules)
 
 
