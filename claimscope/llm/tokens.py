@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
-from collections.abc import Iterator
+from contextlib import suppress
 from functools import lru_cache
 
 import numpy as np
@@ -12,6 +13,7 @@ import numpy as np
 #: Words whose ids one Python worker remembers (about 200 bytes each); then it starts over.
 REMEMBERED_WORDS = 1_600_000
 _BATCH = 256
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 
 
 class TextEncoder:
@@ -33,6 +35,12 @@ class TextEncoder:
         self._special = tuple(t.content for t in special.values())
         self._divider, self._divider_id = next(((t.content, k) for k, t in special.items() if not (t.lstrip or t.rstrip or t.single_word)), (None, None))
         self._signs = dict(zip(".,", self._encode([".", ","]), strict=True))
+        #: Which ids end a word, or begin one after a space. None where a special token could hide among letters and spaces.
+        self._suffix, self._bounds = getattr(self._tokenizer.model, "end_of_word_suffix", None), None
+        if not any(_LETTERS(s.replace(" ", "a")) for s in self._special):
+            vocabulary = self._tokenizer.get_vocab()
+            self._bounds = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._bounds[[k for t, k in vocabulary.items() if (t.endswith(self._suffix) if self._suffix else t[0] == "Ġ")]] = True
         self._most = remembered_words
         self._known: dict[str, bytes] = {}
         self._bound: set[str] = set()
@@ -49,14 +57,26 @@ class TextEncoder:
         cuts, data = (np.flatnonzero(ids == self._divider_id) * 4).tolist(), ids.tobytes()
         return [data[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], [*cuts, len(data)], strict=True)]
 
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """The ids of each word after a space. Words of letters alone are encoded as one text, which is cut where the ids themselves show a word's end or beginning."""
+        if self._bounds is not None and words:
+            data = self._encode([" " + " ".join(words)])[0]
+            cuts = (np.flatnonzero(self._bounds[np.frombuffer(data, np.uint32)]) * 4).tolist()
+            if len(cuts) == len(words):
+                cuts = [0, *(c + 4 for c in cuts)] if self._suffix else [*cuts, len(data)]
+                return [data[a:b] for a, b in zip(cuts, cuts[1:])]
+        return self._encode_short([f" {w}" for w in words])
+
     def _learn(self, words: set[str]) -> None:
         """Adds each word to the known ones, or to the bound ones if its ids depend on its neighbours."""
         known, signs = self._known, self._signs
         signed = [w for w in words if w[-1:] in signs and w[-2:-1].lower()[-1:].isalpha()]
         stems = words.difference(signed)
         stems.update({w[:-1] for w in signed}.difference(known))
+        letters = list(filter(_LETTERS, stems))
+        known.update(zip(letters, self._encode_letters(letters), strict=True))
         plain = []
-        for word in stems:
+        for word in stems.difference(letters):
             body = word[1:] if word[:1] == "\n" else word
             if body and not body[0].isspace() and not body[-1].isspace() and not any(s in word for s in self._special):
                 plain.append(word)
@@ -79,27 +99,19 @@ class TextEncoder:
             batch = [t or "" for t in texts[low : low + _BATCH]]
             rows = [t.replace("\n", " \n").split(" ") for t in batch]
             firsts = [row.pop(0) for row in rows]
-            found = [list(map(self._known.get, row)) for row in rows]
-            gaps = [(k, at) for k, ids in enumerate(found) for at in _places_of_none(ids)]
-            self._learn({rows[k][at] for k, at in gaps}.difference(self._bound))
-            whole = {k for k, (text, first) in enumerate(zip(batch, firsts, strict=True)) if not first or first[-1].isspace() or any(s in text for s in self._special)}
-            for k, at in gaps:
-                if (ids := self._known.get(rows[k][at])) is None:
-                    whole.add(k)
-                else:
-                    found[k][at] = ids
-            begins = self._encode_short(["" if k in whole else first for k, first in enumerate(firsts)])
-            out += [self._encode([text])[0] if k in whole else begins[k] + b"".join(found[k]) for k, text in enumerate(batch)]
+            self._learn(set().union(*rows).difference(self._known).difference(self._bound))
+            found: list[bytes | None] = []
+            for text, first, row in zip(batch, firsts, rows, strict=True):
+                ids = None
+                if first and not first[-1].isspace() and not any(s in text for s in self._special):
+                    with suppress(TypeError):  # a bound word has no ids of its own
+                        ids = b"".join(map(self._known.get, row))
+                found.append(ids)
+            begins = self._encode_short(["" if ids is None else first for first, ids in zip(firsts, found, strict=True)])
+            out += [self._encode([text])[0] if ids is None else begin + ids for text, begin, ids in zip(batch, begins, found, strict=True)]
         return out
 
 
-def _places_of_none(values: list) -> Iterator[int]:
-    at = -1
-    for _ in range(values.count(None)):
-        at = values.index(None, at + 1)
-        yield at
-
-
 @lru_cache(maxsize=2)
 def encoder(tokenizer_file: str, remembered_words: int = REMEMBERED_WORDS) -> TextEncoder:
     """One encoder per file in each Python worker, kept between tasks."""

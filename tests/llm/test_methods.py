@@ -280,3 +280,15 @@ def test_ids_are_the_same_however_few_words_are_remembered():
     encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 50)
     assert encoder.encode_all(texts) == encoder._encode(texts)
     assert len(encoder._known) < 700  # what one batch has at most
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_new_words_of_letters_reach_the_tokenizer_as_one_text(name, monkeypatch):
+    from claimscope.llm.tokens import TextEncoder
+
+    encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    words = ["zorblat", "ÀÉÎ", "straße", "s", "Xyzzyxy", "don", "ré", "ll", "µ", "7up", "İx"]
+    want, plain, given = encoder._encode(["One " + " ".join(words)]), encoder._encode, []
+    monkeypatch.setattr(encoder, "_encode", lambda texts: given.extend(texts) or plain(texts))
+    assert encoder.encode_all(["One " + " ".join(words)]) == want
+    assert any(sorted(text.split()) == sorted(words[:8]) for text in given)  # nothing but spaces between them
