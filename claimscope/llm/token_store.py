@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimscope.llm.tokens import encoder
+from claimscope.llm.tokens import REMEMBERED_WORDS, encoder
 from claimscope.llm.words import text_slices
 from claimscope.sources.files import file_at
 
@@ -27,6 +27,8 @@ MAGIC, NULL_ID = b"TOKENS01", -(1 << 63)
 _HEADER, _FOOTER = "<8s32sQ", "<QQ8s"
 #: The dictionary is trained on texts of so many characters altogether, none longer than so many.
 TRAINING_CHARS, LONGEST_SAMPLE, DICTIONARY_BYTES = 3 << 20, 16_384, 64 << 10
+#: Texts are encoded in slices of so many bytes and at most so many texts, as each slice looks up its distinct words once.
+SLICE_BYTES, SLICE_TEXTS = 4 << 20, 2048
 
 
 def _width(tokenizer_file: str) -> int:
@@ -106,8 +108,8 @@ def write_shards(docs: DataFrame, folder: str, tokenizer_file: str | None = None
                 shard, out = batch.column(2)[0].as_py(), system.open_output_stream(f"{root}/{name}")
                 out.write(struct.pack(_HEADER, MAGIC, digest, width))
             keys += [NULL_ID if k is None else k for k in batch.column(0).to_pylist()]
-            for low, high, _, _ in text_slices(batch.column(1)):
-                for ids in encoder(path).encode_all(batch.column(1).slice(low, high - low).to_pylist()):
+            for low, high, _, _ in text_slices(batch.column(1), SLICE_BYTES, SLICE_TEXTS):
+                for ids in encoder(path, REMEMBERED_WORDS, SLICE_TEXTS).encode_all(batch.column(1).slice(low, high - low).to_pylist()):
                     frame = compressor.compress(np.frombuffer(ids + end, "<u4").astype(f"<u{width}").tobytes())
                     out.write(frame)
                     sizes.append(len(frame))

@@ -12,6 +12,7 @@ import numpy as np
 
 #: Words whose ids one Python worker remembers (about 200 bytes each); then it starts over.
 REMEMBERED_WORDS = 1_600_000
+#: Texts whose words are looked up together. More of them share more words, and hold more memory.
 _BATCH = 256
 _LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 
@@ -26,7 +27,7 @@ class TextEncoder:
     it, is encoded as a whole.
     """
 
-    def __init__(self, tokenizer_file: str, remembered_words: int = REMEMBERED_WORDS):
+    def __init__(self, tokenizer_file: str, remembered_words: int = REMEMBERED_WORDS, batch: int = _BATCH):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -41,7 +42,7 @@ class TextEncoder:
             vocabulary = self._tokenizer.get_vocab()
             self._bounds = np.zeros(max(vocabulary.values()) + 1, bool)
             self._bounds[[k for t, k in vocabulary.items() if (t.endswith(self._suffix) if self._suffix else t[0] == "Ġ")]] = True
-        self._most = remembered_words
+        self._most, self._batch = remembered_words, batch
         self._known: dict[str, bytes] = {}
         self._bound: set[str] = set()
 
@@ -92,11 +93,11 @@ class TextEncoder:
     def encode_all(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null counts as empty."""
         out: list[bytes] = []
-        for low in range(0, len(texts), _BATCH):
+        for low in range(0, len(texts), self._batch):
             if len(self._known) + len(self._bound) > self._most:
                 self._known.clear()
                 self._bound.clear()
-            batch = [t or "" for t in texts[low : low + _BATCH]]
+            batch = [t or "" for t in texts[low : low + self._batch]]
             rows = [t.replace("\n", " \n").split(" ") for t in batch]
             firsts = [row.pop(0) for row in rows]
             self._learn(set().union(*rows).difference(self._known).difference(self._bound))
@@ -113,6 +114,6 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(tokenizer_file: str, remembered_words: int = REMEMBERED_WORDS) -> TextEncoder:
+def encoder(tokenizer_file: str, remembered_words: int = REMEMBERED_WORDS, batch: int = _BATCH) -> TextEncoder:
     """One encoder per file in each Python worker, kept between tasks."""
-    return TextEncoder(tokenizer_file, remembered_words)
+    return TextEncoder(tokenizer_file, remembered_words, batch)

@@ -292,3 +292,14 @@ def test_new_words_of_letters_reach_the_tokenizer_as_one_text(name, monkeypatch)
     monkeypatch.setattr(encoder, "_encode", lambda texts: given.extend(texts) or plain(texts))
     assert encoder.encode_all(["One " + " ".join(words)]) == want
     assert any(sorted(text.split()) == sorted(words[:8]) for text in given)  # nothing but spaces between them
+
+
+def test_texts_of_a_slice_look_up_their_words_together(monkeypatch):
+    from claimscope.llm.tokens import TextEncoder
+
+    encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), batch=1000)
+    texts = [f"One word{'abcdefghij'[k % 10]} two{k}, three." for k in range(1000)]
+    want, learn, asked = encoder._encode(texts), encoder._learn, []
+    monkeypatch.setattr(encoder, "_learn", lambda words: asked.append(len(words)) or learn(words))
+    assert encoder.encode_all(texts) == want
+    assert asked == [1011]
